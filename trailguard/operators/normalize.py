@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailguard.functions import (
     date_parts,
+    is_iso_time,
     format_event_time,
     parse_event_time,
     principal_id,
@@ -31,6 +32,14 @@ def log_files_only(df: DataFrame, column: str = "file_name") -> DataFrame:
     return df.where(F.col(column).endswith(LOG_FILE_SUFFIX))
 
 
+def assert_iso_times(raw: DataFrame) -> None:
+    """Raise a clear error, before anything is written, if an event time is not ISO-8601."""
+    text = F.col("eventTime")
+    bad = raw.where(text.isNotNull() & ~is_iso_time(text)).select("eventTime").limit(1).collect()
+    if bad:
+        raise ValueError(f"eventTime is not an ISO-8601 time: {bad[0][0]!r}")
+
+
 def flatten_identity(raw: DataFrame) -> DataFrame:
     """Lift the user and account out of the identity struct."""
     return raw.withColumns(
