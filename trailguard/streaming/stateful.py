@@ -177,42 +177,51 @@ class TravelStream(BatchJob):
         seen_before = max_of_earlier(timed, "received_at", "event_time", "_before")
         carried = F.lit(prev_max).cast("timestamp_ntz") if prev_max is not None else None
         mark = F.greatest(F.col("_before"), carried) if carried is not None else F.col("_before")
-        with_mark = seen_before.withColumn("watermark", mark - allowance)
         is_late = F.col("watermark").isNotNull() & (F.col("event_time") < F.col("watermark"))
-        late = with_mark.where(is_late)
-        write_batch(
-            late.select(
-                F.col("event_id").alias("eventID"), "file_name", "received_at", "event_time",
-                "watermark",
-            ),
-            self.path("late"),
-            batch_id,
+        # The watermark plan feeds two outputs; compute it once per batch.
+        marked = (
+            seen_before.withColumn("watermark", mark - allowance)
+            .withColumn("_late", is_late)
+            .persist()
         )
-
-        on_time = with_mark.where(~is_late).select(*EVENT_COLUMNS)
-        logins = select_logins(on_time).select(*LOGIN_BUFFER.fieldNames())
         buffer = (
             read_batch(spark, self.path("buffer"), LOGIN_BUFFER, prev_id)
             if prev_id is not None
             else spark.createDataFrame([], LOGIN_BUFFER)
         )
-        both = buffer.withColumn("_new", F.lit(False)).unionByName(
-            logins.withColumn("_new", F.lit(True))
+        logins = select_logins(marked.where(~F.col("_late"))).select(*LOGIN_BUFFER.fieldNames())
+        both = (
+            buffer.withColumn("_new", F.lit(False))
+            .unionByName(logins.withColumn("_new", F.lit(True)))
+            .persist()
         )
-        pairs = travel_pairs(both, self.max_minutes, carry=("_new",))
-        alerts = label_alerts(pairs.where(F.col("_new_1") | F.col("_new_2")))
-        write_batch(alerts, self.path("alerts"), batch_id)
-
-        stats = events.agg(
-            F.max("event_time").alias("_mx"), F.count(F.lit(1)).alias("_n")
-        ).first()
-        new_max = max([t for t in (prev_max, stats["_mx"]) if t is not None], default=None)
-        if new_max is not None:
-            keep_from = F.lit(new_max).cast("timestamp_ntz") - F.expr(
-                f"INTERVAL {int(self.allowance_minutes + self.max_minutes + 1)} MINUTES"
+        try:
+            write_batch(
+                marked.where(F.col("_late")).select(
+                    F.col("event_id").alias("eventID"), "file_name", "received_at",
+                    "event_time", "watermark",
+                ),
+                self.path("late"),
+                batch_id,
             )
-            both = both.where(F.col("event_time") >= keep_from)
-        write_batch(both.drop("_new"), self.path("buffer"), batch_id)
+            pairs = travel_pairs(both, self.max_minutes, carry=("_new",))
+            alerts = label_alerts(pairs.where(F.col("_new_1") | F.col("_new_2")))
+            write_batch(alerts, self.path("alerts"), batch_id)
+
+            stats = events.agg(
+                F.max("event_time").alias("_mx"), F.count(F.lit(1)).alias("_n")
+            ).first()
+            new_max = max([t for t in (prev_max, stats["_mx"]) if t is not None], default=None)
+            kept = both
+            if new_max is not None:
+                keep_from = F.lit(new_max).cast("timestamp_ntz") - F.expr(
+                    f"INTERVAL {int(self.allowance_minutes + self.max_minutes + 1)} MINUTES"
+                )
+                kept = both.where(F.col("event_time") >= keep_from)
+            write_batch(kept.drop("_new"), self.path("buffer"), batch_id)
+        finally:
+            both.unpersist()
+            marked.unpersist()
         alerts_n = spark.read.parquet(self.path("alerts")).where(
             F.col(BATCH_COLUMN) == F.lit(batch_id)
         ).count()
