@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailguard import session
 from trailguard.functions import minute_index
-from trailguard.operators import graph, timeline
+from trailguard.operators import graph, journeys, timeline
 from trailguard.operators.normalize import log_files_only, normalize_records
 from trailguard.operators.travel import (
     DEFAULT_WINDOW_MINUTES,
@@ -487,3 +487,10 @@ def shared_ip_user_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users grouped into components linked by shared source addresses."""
     session.prepare(spark)
     return graph.user_groups(lake_events(spark, tables_dir))
+
+
+def travel_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user's overlapping impossible-travel alerts linked into journeys."""
+    session.prepare(spark)
+    pairs = travel_pairs(lake_events(spark, tables_dir))
+    return journeys.travel_journeys(pairs).orderBy("user_name", "journey_start")
