@@ -165,3 +165,17 @@ def test_address_groups_match_union_find(spark, data_root, folder):
     got = {r.user_name: (r.group_id, r.group_size)
            for r in detection.shared_ip_user_groups(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_address_groups_on_a_long_chain(spark):
+    # Made-up users: u000 - u001 - ... - u099 linked through one shared address
+    # per neighbour pair, listed from the far end so labels must travel far.
+    from trailguard.operators import graph
+
+    n = 100
+    rows = [(f"u{i:03d}", f"10.0.{i // 256}.{i % 256}") for i in range(n - 1)]
+    rows += [(f"u{i + 1:03d}", f"10.0.{i // 256}.{i % 256}") for i in range(n - 1)]
+    rows.append(("lonely", "192.0.2.1"))
+    edges = spark.createDataFrame(rows, "user_name string, ip_address string")
+    got = {r.user_name: r.group_id for r in graph.connected_users(edges).collect()}
+    assert got == {**{f"u{i:03d}": "u000" for i in range(n)}, "lonely": "lonely"}

@@ -6,9 +6,11 @@ costs one edge per user rather than one per pair of users. Components are
 found by min-label propagation: every round each address takes the smallest
 label among its users and each user the smallest label among its addresses.
 Both steps are grouped aggregates (combined map-side, so a busy address is
-no hot task), and the loop ends when no label changes. The number of rounds
-grows with the graph's diameter, not its size; the labels are checkpointed
-each round so the plan stays short and a lost executor recomputes one round.
+no hot task), and the loop ends when no label changes. Each round also shortcuts labels
+(a user takes the label of the user its label names), so the number of
+rounds grows with the logarithm of the graph's diameter, not its size; the
+labels are checkpointed each round so the plan stays short and a lost
+executor recomputes one round.
 """
 
 from __future__ import annotations
@@ -16,9 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
-
 def user_address_edges(events: DataFrame) -> DataFrame:
     """Distinct (user_name, ip_address) of rows with both present."""
     return (
@@ -28,16 +27,18 @@ def user_address_edges(events: DataFrame) -> DataFrame:
     )
 
 
-def connected_users(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_users(edges: DataFrame) -> DataFrame:
     """Per user of ``edges``: ``group_id`` (smallest user name of its component).
 
-    Raises if the labels have not settled after ``max_rounds`` rounds, rather
-    than returning components that are not final.
+    Labels are user names and only ever decrease, so the loop ends. Each
+    round also shortcuts every label to the label of the user it names,
+    which halves long chains and keeps the round count near the logarithm
+    of the diameter.
     """
     edges = edges.checkpoint(eager=True)
     labels = edges.select("user_name").distinct().withColumn("label", F.col("user_name"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         per_address = (
             edges.join(labels, "user_name")
             .groupBy("ip_address")
@@ -48,21 +49,26 @@ def connected_users(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
             .groupBy("user_name")
             .agg(F.min("address_label").alias("offered"))
         )
-        updated = labels.join(offered, "user_name", "left").select(
+        propagated = labels.join(offered, "user_name", "left").select(
             "user_name",
+            F.col("label").alias("_old"),
             F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("_changed"),
+        )
+        named = labels.select(F.col("user_name").alias("label"), F.col("label").alias("_named"))
+        updated = propagated.join(named, "label", "left").select(
+            "user_name",
+            "_old",
+            F.least(F.col("label"), F.coalesce(F.col("_named"), F.col("label"))).alias("label"),
         )
         updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
+        changed = updated.where(F.col("label") < F.col("_old")).limit(1).count()
+        labels = updated.drop("_old")
         if not changed:
             return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
-def user_groups(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def user_groups(events: DataFrame) -> DataFrame:
     """Every user with an address: its component's smallest user name and size."""
-    groups = connected_users(user_address_edges(events), max_rounds)
+    groups = connected_users(user_address_edges(events))
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("user_name", "group_id", "group_size")

@@ -14,7 +14,8 @@ the latest island start at or before its own start. Both steps are running
 maxima over time, done in two levels (time bucket, then buckets) so a hot
 account is spread over many tasks. The per-journey figures are aggregates
 with map-side combining; ``countries`` is a set of country codes, bounded
-by the number of countries, whatever the journey's length.
+by the number of countries, whatever the journey's length. The
+intermediate spans are stored in the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -86,7 +87,10 @@ def travel_journeys(pairs: DataFrame) -> DataFrame:
     broken by the smallest and the largest country code), and
     ``span_minutes`` the minute boundaries between its first and last login.
     """
-    spans = journey_of_spans(arrivals(pairs))
+    # The arrivals and the spans are each read several times below; storing
+    # them in the checkpoint folder runs the pair join once and cuts the
+    # lineage a lost executor would otherwise replay.
+    spans = journey_of_spans(arrivals(pairs).checkpoint(eager=True)).checkpoint(eager=True)
     per_journey = spans.groupBy("user_name", "journey_start").agg(
         F.max("span_end").alias("journey_end"),
         F.sum("_alerts").alias("alerts"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailguard import session
 from trailguard.functions import minute_index
-from trailguard.operators import graph, journeys, timeline
+from trailguard.operators import graph, journeys, risk, timeline
 from trailguard.operators.normalize import log_files_only, normalize_records
 from trailguard.operators.travel import (
     DEFAULT_WINDOW_MINUTES,
@@ -494,3 +494,9 @@ def travel_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
     pairs = travel_pairs(lake_events(spark, tables_dir))
     return journeys.travel_journeys(pairs).orderBy("user_name", "journey_start")
+
+
+def login_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every console login scored by a model of the user's earlier countries, addresses and hours."""
+    session.prepare(spark)
+    return risk.score_logins(select_logins(lake_events(spark, tables_dir)))
