@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,12 +35,18 @@ def read_batches(
     return df
 
 
-def latest_batch(spark: SparkSession, path: str, schema: T.StructType, before: int) -> int | None:
-    """The largest stored batch id below ``before``, or None."""
-    ids = read_batches(spark, path, schema, before)
-    if BATCH_COLUMN not in ids.columns:
-        return None
-    return ids.agg(F.max(BATCH_COLUMN)).first()[0]
+def latest_batch(
+    spark: SparkSession, path: str, schema: T.StructType, before: int
+) -> tuple[int | None, Row | None]:
+    """(id, row) of the stored batch with the largest id below ``before``, in one read.
+
+    Meant for one-row-per-batch tables such as a job's meta entries.
+    """
+    rows = read_batches(spark, path, schema, before)
+    if BATCH_COLUMN not in rows.columns:
+        return None, None
+    row = rows.orderBy(F.desc(BATCH_COLUMN)).limit(1).first()
+    return (None, None) if row is None else (row[BATCH_COLUMN], row)
 
 
 def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:

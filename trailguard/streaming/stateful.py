@@ -103,10 +103,7 @@ class BatchJob:
 
     def previous(self, spark: SparkSession, batch_id: int):
         """(batch id, meta row) of the latest done batch before ``batch_id``."""
-        prev = latest_batch(spark, self.path("meta"), self.meta_schema, batch_id)
-        if prev is None:
-            return None, None
-        return prev, read_batch(spark, self.path("meta"), self.meta_schema, prev).first()
+        return latest_batch(spark, self.path("meta"), self.meta_schema, batch_id)
 
     def done(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         """Rows of output ``name`` from done batches."""
