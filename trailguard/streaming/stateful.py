@@ -219,9 +219,8 @@ class TravelStream(BatchJob):
         finally:
             both.unpersist()
             marked.unpersist()
-        alerts_n = spark.read.parquet(self.path("alerts")).where(
-            F.col(BATCH_COLUMN) == F.lit(batch_id)
-        ).count()
+        # Read with the declared schema: a batch without alerts writes no data file.
+        alerts_n = read_batch(spark, self.path("alerts"), ALERTS, batch_id).count()
         meta = spark.createDataFrame([(new_max, int(stats["_n"]), alerts_n)], TRAVEL_META)
         write_batch(meta, self.path("meta"), batch_id)
 
@@ -286,9 +285,7 @@ class DedupStream(BatchJob):
             write_batch(first.select("eventID"), self.path("seen"), batch_id)
             passed = first.unionByName(records.where(F.col("eventID").isNull()))
             write_batch(passed, self.path("records"), batch_id)
-            n = spark.read.parquet(self.path("records")).where(
-                F.col(BATCH_COLUMN) == F.lit(batch_id)
-            ).count()
+            n = read_batch(spark, self.path("records"), TRAIL_RECORDS, batch_id).count()
             write_batch(spark.createDataFrame([(n,)], DEDUP_META), self.path("meta"), batch_id)
         finally:
             first.unpersist()
