@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import bag, duckdb_rows
-from trailguard.plans import detection, lake_jobs, records_jobs, reports
+from trailguard.plans import detection, lake_jobs, records_jobs, reports, steps
 
 CASES = {
     "impossible_travel": (detection.impossible_travel, detection.IMPOSSIBLE_TRAVEL_SQL),
@@ -78,6 +78,11 @@ CASES = {
     ),
     "ip_country_conflicts": (reports.ip_country_conflicts, reports.IP_COUNTRY_CONFLICTS_SQL),
     "account_summary": (reports.account_summary, reports.ACCOUNT_SUMMARY_SQL),
+    "flatten_identity": (steps.flatten_identity, steps.FLATTEN_IDENTITY_SQL),
+    "filter_logins": (steps.filter_logins, steps.FILTER_LOGINS_SQL),
+    "add_date_parts": (steps.add_date_parts, steps.ADD_DATE_PARTS_SQL),
+    "count_events": (steps.count_events, steps.COUNT_EVENTS_SQL),
+    "count_alerts": (steps.count_alerts, steps.COUNT_ALERTS_SQL),
 }
 
 
