@@ -59,6 +59,7 @@ CASES = {
     ),
     "threat_summary": (reports.threat_summary, reports.THREAT_SUMMARY_SQL),
     "dashboard_report": (reports.dashboard_report, reports.INCIDENTS_BY_ORIGIN_SQL),
+    "active_alerts": (reports.active_alerts, reports.ACTIVE_ALERTS_SQL),
     "alerts_per_user": (reports.alerts_per_user, reports.ALERTS_PER_USER_SQL),
     "top_alerted_users": (reports.top_alerted_users, reports.TOP_ALERTED_USERS_SQL),
     "country_pair_counts": (reports.country_pair_counts, reports.COUNTRY_PAIR_COUNTS_SQL),
@@ -113,3 +114,8 @@ def test_top_users_order(spark, sf_dir):
     rows = reports.top_alerted_users(spark, sf_dir).collect()
     keys = [(-r.alerts, r.user_name) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_active_alerts_order(spark, sf_dir):
+    gaps = [r["Δ Mins"] for r in reports.active_alerts(spark, sf_dir).collect()]
+    assert gaps == sorted(gaps)

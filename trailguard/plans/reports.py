@@ -25,6 +25,12 @@ SELECT country_1 AS Country, count(*) AS Incidents FROM ({TRAVEL_PAIRS_SQL}) p
 GROUP BY country_1 ORDER BY Incidents DESC
 """
 
+ACTIVE_ALERTS_SQL = f"""
+SELECT user_name AS "Target User", country_1 AS "Location A", country_2 AS "Location B",
+       minutes_between AS "Δ Mins"
+FROM ({TRAVEL_PAIRS_SQL}) p ORDER BY minutes_between
+"""
+
 ALERTS_PER_USER_SQL = f"""
 WITH p AS ({TRAVEL_PAIRS_SQL}),
 c AS (SELECT user_name, country_1 AS c FROM p UNION SELECT user_name, country_2 FROM p)
@@ -181,6 +187,12 @@ def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_dashboard(lake_events(spark, tables_dir)).origins
 
 
+def active_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's alert table: user, both countries and the gap, smallest gap first."""
+    session.prepare(spark)
+    return build_dashboard(lake_events(spark, tables_dir)).active_alerts
+
+
 def alerts_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.alerts_per_user(_alerts(spark, tables_dir)[1])
 
