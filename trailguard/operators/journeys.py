@@ -65,7 +65,8 @@ def journey_of_spans(spans: DataFrame) -> DataFrame:
     # it (not at it) opens a new island.
     starts = max_of_earlier(starts, "span_start", "_reach", "_prev_reach", keys=("user_name",))
     opens = F.col("_prev_reach").isNull() | (F.col("span_start") > F.col("_prev_reach"))
-    starts = starts.withColumn("_opens", F.when(opens, F.col("span_start")))
+    # The second pass reads this result twice; store it once.
+    starts = starts.withColumn("_opens", F.when(opens, F.col("span_start"))).checkpoint(eager=True)
     starts = max_of_earlier(starts, "span_start", "_opens", "_prev_open", keys=("user_name",))
     islands = starts.select(
         "user_name",
