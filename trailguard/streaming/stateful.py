@@ -28,7 +28,7 @@ from trailguard.operators.travel import (
     select_logins,
     travel_pairs,
 )
-from trailguard.schemas import ALERT_COLUMNS, EVENT_COLUMNS, TRAIL_RECORDS
+from trailguard.schemas import ALERT_COLUMNS, TRAIL_RECORDS
 from trailguard.streaming.batches import (
     BATCH_COLUMN,
     latest_batch,
