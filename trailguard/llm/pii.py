@@ -110,7 +110,11 @@ def nearby_terms(values: DataFrame) -> DataFrame:
 
     A word cut by the edge of the surroundings is left out.
     """
-    spans = F.flatten(F.array(*[F.transform(F.col("pii")[kind], lambda m, k=kind: m.withField("kind", F.lit(k))) for kind in KINDS]))
+
+    def of_kind(kind: str) -> Column:
+        return F.transform(F.col("pii")[kind], lambda m: m.withField("kind", F.lit(kind)))
+
+    spans = F.concat(*map(of_kind, KINDS))
     each = values.withColumn("spans", spans).where(F.size("spans") > 0).withColumn("span", F.explode("spans"))
     from_ = F.greatest(F.col("span.start") - NEAR, F.lit(0))
     before = F.substring("text", from_ + 1, F.col("span.start") - from_)
@@ -185,8 +189,11 @@ def masked_text(text: Column, pii: Column, terms: Column) -> Column:
     def term(m: Column) -> Column:
         return span(m, F.when(m["disclosure"] >= REMOVE, "").otherwise("[TERM]"))
 
-    values = [F.transform(pii[kind], lambda m, k=kind: span(m, f"[{k.upper()}]")) for kind in KINDS]
-    spans = F.array_sort(F.concat(*values, F.coalesce(F.transform(terms, term), F.array())))
+    def values(kind: str) -> Column:
+        return F.transform(pii[kind], lambda m: span(m, f"[{kind.upper()}]"))
+
+    none = F.array().cast("array<struct<start:int,end:int,label:string>>")
+    spans = F.array_sort(F.concat(*map(values, KINDS), F.coalesce(F.transform(terms, term), none)))
     begun = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def replaced(so_far: Column, s: Column) -> Column:

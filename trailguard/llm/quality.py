@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailguard.llm.samples import labelled_texts
 from trailguard.llm.text import Texts, texts
 from trailguard.sources.tables import read_table
 
@@ -160,17 +161,9 @@ def fit(samples: list[str], labels: list[int], epochs: int = EPOCHS, batch: int
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Model | None:
-    """Fit the network to ``rows`` labelled texts of each label, picked by a hash of their id."""
-    pick = F.xxhash64("doc_id", F.lit("fit"))
-    picked: dict = {}
-    for label in (0, 1):
-        chosen = labels.where((F.col("quality") == label) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-        picked |= {r.doc_id: label for r in chosen.orderBy(pick, "doc_id").limit(rows).collect()}
-    if len(set(picked.values())) < 2:
-        return None
-    found = docs.where(F.col("doc_id").isin(list(picked)) & (F.length("text") <= FIT_CHARS)).select("doc_id", "text").distinct()
-    sample = sorted((r.doc_id, r.text) for r in found.collect())
-    return fit([text for _, text in sample], [picked[i] for i, _ in sample])
+    """Fit the network to ``rows`` labelled texts of each label."""
+    sample = labelled_texts(docs, labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").alias("label")), rows, FIT_CHARS)
+    return fit([text for text, _ in sample], [label for _, label in sample])
 
 
 def with_quality(docs: DataFrame, model: Model | None, column: str = "quality_score") -> DataFrame:

@@ -9,7 +9,6 @@ A word is a run of bytes other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -108,6 +107,12 @@ class Texts:
         np.cumsum(values, out=total[1:])
         return np.diff(total[self.offsets])
 
+    def sums_of(self, values: np.ndarray) -> np.ndarray:
+        """The same for fractions."""
+        total = np.zeros(len(self.data) + 1)
+        np.cumsum(values, out=total[1:], dtype=np.float64)
+        return np.diff(total[self.offsets])
+
     def text(self, row: int) -> bytes:
         return self.data[self.offsets[row] : self.offsets[row + 1]].tobytes()
 
@@ -138,7 +143,3 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
         total = total * BASE + words[k : k + last]
     return mixed(total)
 
-
-def folds(ids: pa.Array, n: int) -> np.ndarray:
-    """crc32 of each id's decimal text modulo n; a null id falls into fold 0."""
-    return np.array([0 if i is None else zlib.crc32(str(i).encode()) % n for i in ids.to_pylist()], np.int64)
