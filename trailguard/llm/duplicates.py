@@ -8,8 +8,8 @@ Two texts link if their sets of shingles have a Jaccard similarity of at least
    fixed order. The sets that have such a shingle in common form a tile. The
    order puts shingles that many texts share last, so a passage quoted
    everywhere makes no tile.
-3. In a tile, every set is compared with the tile's first one. A group of many
-   copies is connected after that, at one comparison a member and tile.
+3. Every set is compared with the first set of most of its tiles. That connects
+   nearly all of a large group of copies, at one comparison a member.
 4. Sets of a tile that are still apart are compared with each other.
 
 A comparison looks at sizes first, then at hashed bitmaps, whose bit counts
@@ -86,26 +86,32 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, name) of each row, and rows (cell, n) that count shingles by cell."""
+    """(doc_id, n_shingles, name, bits) of each row, and rows (cell, n) that count shingles by cell."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.int64)
         for batch in batches:
             sizes, names = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            bits: list[bytes | None] = [None] * len(batch)
             for part in texts(batch["text"]):
+                found = [np.empty(0, np.uint64)]
                 for row, shingles in shingle_sets(part):
                     sizes[row + part.first_row], names[row + part.first_row] = len(shingles), set_name(shingles)
-                    np.add.at(counts, (shingles >> np.uint64(46)).astype(np.int64), 1)
+                    bits[row + part.first_row] = bitmap(shingles).tobytes()
+                    found.append(shingles)
+                counts += np.bincount((np.concatenate(found) >> np.uint64(46)).astype(np.int64), minlength=CELLS)
             none = pa.nulls(len(batch), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), pa.array(names, mask=sizes == 0), none, none], names=names_)
+            columns = [batch["doc_id"], pa.array(sizes), pa.array(names, mask=sizes == 0), pa.array(bits, pa.binary()), none, none]
+            yield pa.RecordBatch.from_arrays(columns, names=fields)
         held = np.flatnonzero(counts)
         none = pa.nulls(len(held), pa.int64())
-        yield pa.RecordBatch.from_arrays([none.cast(id_type), none, none, pa.array(held), pa.array(counts[held])], names=names_)
+        columns = [pa.nulls(len(held), id_type), none, none, pa.nulls(len(held), pa.binary()), pa.array(held), pa.array(counts[held])]
+        yield pa.RecordBatch.from_arrays(columns, names=fields)
 
-    names_ = ["doc_id", "n_shingles", "name", "cell", "n"]
+    fields = ["doc_id", "n_shingles", "name", "bits", "cell", "n"]
     id_type = to_arrow_type(docs.schema["doc_id"].dataType)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, n_shingles long, name long, cell long, n long")
+    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, n_shingles long, name long, bits binary, cell long, n long")
 
 
 def crowded_cells(cells: DataFrame) -> np.ndarray:
@@ -163,52 +169,72 @@ def tiles(docs: DataFrame, crowded: np.ndarray) -> DataFrame:
 
 
 def set_contents(docs: DataFrame) -> DataFrame:
-    """(name, n, bits, shingles) of every text's set."""
+    """(name, shingles) of every text's set, once for each task that meets it."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for part in texts(batch["text"]):
-                found = [(set_name(s), len(s), bitmap(s).tobytes(), s.tobytes()) for _, s in shingle_sets(part)]
-                columns = list(zip(*found)) or [[]] * 4
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["name", "n", "bits", "shingles"])
+                found = {name: shingles for _, shingles in shingle_sets(part) if (name := set_name(shingles)) not in seen}
+                seen.update(found)
+                columns = [pa.array(found.keys(), pa.int64()), pa.array([x.tobytes() for x in found.values()], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["name", "shingles"])
+
+    return docs.select("text").mapInArrow(rows, "name long, shingles binary")
 
-    return docs.select("text").mapInArrow(rows, "name long, n long, bits binary, shingles binary")
 
+def both_sides(pairs: DataFrame, sets: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``pairs`` (a, b) with the columns of either set, named with _a and _b."""
+    for end in ("b", "a"):
+        pairs = pairs.join(sets.select(F.col("name").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
+    return pairs
 
-def links_among(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that link."""
 
-    def side(end: str) -> DataFrame:
-        return contents.select(F.col("name").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "bits", "shingles")])
+def possible_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that sizes and bitmaps allow to link."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_a, n_b = batch["n_a"].to_pylist(), batch["n_b"].to_pylist()
-            held = []
-            for k in range(len(batch)):
-                bits = [np.frombuffer(batch[c][k].as_buffer(), np.uint8) for c in ("bits_a", "bits_b")]
-                held.append(
-                    may_link(bits[0], n_a[k], bits[1], n_b[k])
-                    and linked(*[np.frombuffer(batch[c][k].as_buffer(), np.uint64) for c in ("shingles_a", "shingles_b")])
-                )
+            bits_a, bits_b = ([np.frombuffer(x, np.uint8) for x in batch[c].to_pylist()] for c in ("bits_a", "bits_b"))
+            held = list(map(may_link, bits_a, n_a, bits_b, n_b))
             yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
 
     sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(sized).mapInArrow(check, "a long, b long")
+    return both_sides(pairs, sets, ("n", "bits")).where(sized).mapInArrow(check, "a long, b long")
+
+
+def exact_links(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sorted shingles overlap enough."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = ([np.frombuffer(x, np.uint64) for x in batch[c].to_pylist()] for c in ("shingles_a", "shingles_b"))
+            yield batch.select(["a", "b"]).filter(pa.array(list(map(linked, *sides)), pa.bool_()))
 
+    return both_sides(pairs, contents, ("shingles",)).mapInArrow(check, "a long, b long")
 
-def pairs_apart(tiled: DataFrame, components: DataFrame, contents: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share a tile and could link but are in different components so far."""
+
+def likely_pairs(tiled: DataFrame) -> DataFrame:
+    """Each set (b) with the first set (a) of most of its tiles."""
+    shared = tiled.groupBy("first", "name").agg(F.count("*").alias("n"))
+    return shared.groupBy(F.col("name").alias("b")).agg(F.max(F.struct("n", "first"))["first"].alias("a"))
+
+
+def pairs_apart(tiled: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a tile and could link but are in different components so far.
+
+    The likely pairs are left out: they have been compared.
+    """
     members = tiled.select("shingle", "name").union(tiled.select("shingle", F.col("first").alias("name")).distinct())
-    known = contents.select("name", "n").join(components.withColumnRenamed("node", "name"), "name", "left")
+    known = sets.select("name", "n").join(components.withColumnRenamed("node", "name"), "name", "left")
     members = members.join(known.select("name", "n", F.coalesce("component", "name").alias("component")), "name")
     mixed_tiles = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     members = members.join(mixed_tiles.select("shingle"), "shingle")
     a = members.select("shingle", F.col("name").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("in_a"))
     b = members.select("shingle", F.col("name").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("in_b"))
     near = (F.col("in_a") < F.col("in_b")) & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR)
-    compared = tiled.select(F.least("first", "name").alias("a"), F.greatest("first", "name").alias("b")).distinct()
+    compared = likely_pairs(tiled).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = a.join(b, "shingle").where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return pairs.join(compared, ["a", "b"], "left_anti")
 
@@ -227,18 +253,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         frame.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        possible = stored(possible_links(pairs, sets), f"{name}-possible")
+        members = possible.select(F.col("a").alias("name")).union(possible.select("b")).distinct()
+        chosen = stored(members.join(sets, "name").select(F.col("first_id").alias("doc_id")), f"{name}-chosen")
+        contents = stored(set_contents(docs.join(chosen, "doc_id", "left_semi")), f"{name}-contents")
+        return stored(exact_links(possible, contents), name)
+
     measured = stored(measure(docs), "measured")
     rows = measured.where("cell IS NULL").select("doc_id", "n_shingles", "name")
+    by_name = measured.where("name IS NOT NULL").groupBy("name")
+    sets = stored(by_name.agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")), "sets")
     tiled = stored(tiles(docs, crowded_cells(measured.where("cell IS NOT NULL"))), "tiles")
-    sets = rows.where("name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("first_id"))
-
-    members = tiled.select("name").union(tiled.select("first")).distinct()
-    chosen = members.join(sets, "name").select("first_id").distinct()
-    contents = stored(set_contents(docs.join(chosen, docs["doc_id"] == chosen["first_id"])).dropDuplicates(["name"]), "contents")
 
-    links = stored(links_among(tiled.select(F.col("first").alias("a"), F.col("name").alias("b")).distinct(), contents), "links")
-    more = stored(links_among(pairs_apart(tiled, connected_components(links), contents), contents), "more-links")
-    components = connected_components(links.union(more))
+    found = links(likely_pairs(tiled), "likely")
+    more = links(pairs_apart(tiled, connected_components(found), sets), "apart")
+    components = connected_components(found.union(more))
 
     grouped = sets.join(components.withColumnRenamed("node", "name"), "name", "left").select(
         "name", "first_id", F.coalesce("component", "name").alias("component")
