@@ -10,7 +10,8 @@ Two texts link if their sets of shingles have a Jaccard similarity of at least
    everywhere makes no tile.
 3. Every set is compared with the first set of most of its tiles. That connects
    nearly all of a large group of copies, at one comparison a member.
-4. Sets of a tile that are still apart are compared with each other.
+4. Sets of a tile that are still apart are compared with each other, in bands
+   of similar size.
 
 A comparison looks at sizes first, then at hashed bitmaps, whose bit counts
 bound the overlap from above, and intersects the sorted shingles only if both
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from trailguard.llm.text import LOWER, Texts, mixed, ngram_hashes, texts
+from trailguard.llm.text import LOWER, Texts, mixed, ngram_hashes, texts, whole_groups
 from trailguard.operators.components import connected_components
 from trailguard.session import new_work_dir
 from trailguard.sources.tables import read_table
@@ -38,6 +39,8 @@ SHINGLE_WORDS = 5
 SIMILAR = 75
 #: Shingles are counted in so many cells, enough to tell those that very many texts share.
 CELLS = 1 << 18
+#: Sets of a tile that are compared in one piece with as many others.
+BLOCK_SETS = 4096
 
 
 def shingle_sets(part: Texts) -> Iterator[tuple[int, np.ndarray]]:
@@ -215,28 +218,77 @@ def exact_links(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     return both_sides(pairs, contents, ("shingles",)).mapInArrow(check, "a long, b long")
 
 
-def likely_pairs(tiled: DataFrame) -> DataFrame:
+def likely_pairs(meetings: DataFrame) -> DataFrame:
     """Each set (b) with the first set (a) of most of its tiles."""
-    shared = tiled.groupBy("first", "name").agg(F.count("*").alias("n"))
-    return shared.groupBy(F.col("name").alias("b")).agg(F.max(F.struct("n", "first"))["first"].alias("a"))
+    return meetings.groupBy(F.col("name").alias("b")).agg(F.max(F.struct("n", "first"))["first"].alias("a"))
 
 
-def pairs_apart(tiled: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share a tile and could link but are in different components so far.
+def banded_tiles(meetings: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of the tiles whose sets are not all connected yet, ready to be compared tile by tile.
 
-    The likely pairs are left out: they have been compared.
+    All tiles with the same first set are one, which holds a pair once where
+    its shingles would hold it many times. A tile is dealt out by size: a set
+    goes to the band of its size and, as a guest, to the next one, since sets
+    of more distant bands can't link. A band of many sets is cut into blocks,
+    and every two blocks meet once.
     """
-    members = tiled.select("shingle", "name").union(tiled.select("shingle", F.col("first").alias("name")).distinct())
-    known = sets.select("name", "n").join(components.withColumnRenamed("node", "name"), "name", "left")
+    members = meetings.select("first", "name").union(meetings.select("first", F.col("first").alias("name")).distinct())
+    known = sets.join(components.withColumnRenamed("node", "name"), "name", "left")
     members = members.join(known.select("name", "n", F.coalesce("component", "name").alias("component")), "name")
-    mixed_tiles = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = members.join(mixed_tiles.select("shingle"), "shingle")
-    a = members.select("shingle", F.col("name").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("in_a"))
-    b = members.select("shingle", F.col("name").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("in_b"))
-    near = (F.col("in_a") < F.col("in_b")) & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR)
-    compared = likely_pairs(tiled).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = a.join(b, "shingle").where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return pairs.join(compared, ["a", "b"], "left_anti")
+    apart = members.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+    # Of a tile of two, the pair has been compared.
+    members = members.join(apart.where("low < high AND size > 2").select("first"), "first")
+    own = F.floor(F.log("n") / F.log(F.lit(100 / SIMILAR)) + 1e-9)
+    banded = members.withColumn("guest", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn("band", own + F.col("guest").cast("int"))
+    tile = ["first", "band"]
+    sizes = banded.groupBy(*tile).agg(F.count("*").alias("size"), F.count_if(~F.col("guest")).alias("own"))
+    sizes = sizes.where("own > 0 AND size > 1").select(*tile, F.ceil(F.col("size") / BLOCK_SETS).alias("blocks"))
+    block = F.pmod(F.hash("name"), F.col("blocks"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    blocks = banded.join(sizes, tile).withColumn("block", block.cast("long")).withColumn("other", others)
+    return blocks.select(
+        F.xxhash64(*tile, F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "name", "component", "guest"
+    ).join(sets.select("name", "n", "bits"), "name")
+
+
+def fitting_pairs(tile: dict[str, np.ndarray], bits: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs of one tile that sizes and bitmaps allow to link and no link connects yet."""
+    width = min(map(len, bits))
+    maps = np.zeros((len(bits), width), np.uint8)
+    for row, own in enumerate(bits):
+        maps[row] = np.bitwise_or.reduce(np.frombuffer(own, np.uint8).reshape(-1, width))
+    maps = maps.view(np.uint64)
+    counts, n = np.bitwise_count(maps).sum(1, dtype=np.int64), tile["n"]
+    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for row in range(len(bits) - 1):
+        rest = slice(row + 1, None)
+        shared = np.bitwise_count(maps[rest] & maps[row]).sum(1, dtype=np.int64)
+        most = np.minimum(n[row] - counts[row] + shared, n[rest] - counts[rest] + shared)
+        fits = (100 * most >= SIMILAR * (n[row] + n[rest] - most)) & (tile["component"][rest] != tile["component"][row])
+        found = row + 1 + np.flatnonzero(fits & ~(tile["guest"][rest] & tile["guest"][row]))
+        left.append(np.full(len(found), row))
+        right.append(found)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def pairs_apart(tiled: DataFrame) -> DataFrame:
+    """The pairs (a, b) of all tiles that are still to be compared."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "tile"):
+            columns = {c: table[c].to_numpy() for c in ("tile", "name", "component", "guest", "n")}
+            bits = table["bits"].to_pylist()
+            edges = np.flatnonzero(np.diff(columns["tile"])) + 1
+            a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for begin, end in zip([0, *edges], [*edges, len(bits)]):
+                if end - begin > 1:
+                    one, two = fitting_pairs({c: v[begin:end] for c, v in columns.items()}, bits[begin:end])
+                    a.append(columns["name"][begin + one])
+                    b.append(columns["name"][begin + two])
+            a, b = np.concatenate(a), np.concatenate(b)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -254,7 +306,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{path}/{name}")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
-        possible = stored(possible_links(pairs, sets), f"{name}-possible")
+        possible = stored(pairs, f"{name}-possible")
         members = possible.select(F.col("a").alias("name")).union(possible.select("b")).distinct()
         chosen = stored(members.join(sets, "name").select(F.col("first_id").alias("doc_id")), f"{name}-chosen")
         contents = stored(set_contents(docs.join(chosen, "doc_id", "left_semi")), f"{name}-contents")
@@ -266,8 +318,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(by_name.agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")), "sets")
     tiled = stored(tiles(docs, crowded_cells(measured.where("cell IS NOT NULL"))), "tiles")
 
-    found = links(likely_pairs(tiled), "likely")
-    more = links(pairs_apart(tiled, connected_components(found), sets), "apart")
+    meetings = stored(tiled.groupBy("first", "name").agg(F.count("*").alias("n")), "meetings")
+
+    found = links(possible_links(likely_pairs(meetings), sets), "likely")
+    more = links(pairs_apart(banded_tiles(meetings, connected_components(found), sets)), "apart")
     components = connected_components(found.union(more))
 
     grouped = sets.join(components.withColumnRenamed("node", "name"), "name", "left").select(

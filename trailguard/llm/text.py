@@ -143,3 +143,26 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
         total = total * BASE + words[k : k + last]
     return mixed(total)
 
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None) -> Iterator[pa.Table]:
+    """Rows sorted by ``key``, in tables that don't cut a group in two.
+
+    With ``most``, a group of more rows than that is handed on in pieces.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch[key].to_numpy(zero_copy_only=False)
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held and (last > 0 or held[-1][key][-1].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
+        if most and sum(map(len, held)) > most:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
