@@ -39,8 +39,8 @@ SHINGLE_WORDS = 5
 SIMILAR = 75
 #: Shingles are counted in so many cells, enough to tell those that very many texts share.
 CELLS = 1 << 18
-#: Sets of a tile that are compared in one piece with as many others.
-BLOCK_SETS = 4096
+#: Shingles of all sets of a tile that are compared in one piece with as many others.
+BLOCK_SHINGLES = 1 << 21
 
 
 def shingle_sets(part: Texts) -> Iterator[tuple[int, np.ndarray]]:
@@ -235,14 +235,13 @@ def banded_tiles(meetings: DataFrame, components: DataFrame, sets: DataFrame) ->
     members = meetings.select("first", "name").union(meetings.select("first", F.col("first").alias("name")).distinct())
     known = sets.join(components.withColumnRenamed("node", "name"), "name", "left")
     members = members.join(known.select("name", "n", F.coalesce("component", "name").alias("component")), "name")
-    apart = members.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-    # Of a tile of two, the pair has been compared.
-    members = members.join(apart.where("low < high AND size > 2").select("first"), "first")
+    apart = members.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    members = members.join(apart.where("low < high").select("first"), "first")
     own = F.floor(F.log("n") / F.log(F.lit(100 / SIMILAR)) + 1e-9)
     banded = members.withColumn("guest", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn("band", own + F.col("guest").cast("int"))
     tile = ["first", "band"]
-    sizes = banded.groupBy(*tile).agg(F.count("*").alias("size"), F.count_if(~F.col("guest")).alias("own"))
-    sizes = sizes.where("own > 0 AND size > 1").select(*tile, F.ceil(F.col("size") / BLOCK_SETS).alias("blocks"))
+    sizes = banded.groupBy(*tile).agg(F.count("*").alias("size"), F.sum("n").alias("shingles"), F.count_if(~F.col("guest")).alias("own"))
+    sizes = sizes.where("own > 0 AND size > 1").select(*tile, F.ceil(F.col("shingles") / BLOCK_SHINGLES).alias("blocks"))
     block = F.pmod(F.hash("name"), F.col("blocks"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     blocks = banded.join(sizes, tile).withColumn("block", block.cast("long")).withColumn("other", others)
@@ -271,24 +270,58 @@ def fitting_pairs(tile: dict[str, np.ndarray], bits: list[bytes]) -> tuple[np.nd
     return np.concatenate(left), np.concatenate(right)
 
 
-def pairs_apart(tiled: DataFrame) -> DataFrame:
-    """The pairs (a, b) of all tiles that are still to be compared."""
+def tile_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, dict[str, np.ndarray]]]:
+    """Each tile of rows sorted by tile, whole, with its fixed-width columns as arrays."""
+    for table in whole_groups(batches, "tile"):
+        edges = np.flatnonzero(np.diff(table["tile"].to_numpy())) + 1
+        columns = {c: table[c].to_numpy() for c in ("tile", "name", "component", "guest")}
+        for begin, end in zip([0, *edges], [*edges, len(table)]):
+            if end - begin > 1:
+                yield table.slice(begin, end - begin), {c: v[begin:end] for c, v in columns.items()}
+
+
+def sets_apart(tiled: DataFrame) -> DataFrame:
+    """The members of each tile that may link to one they aren't connected with yet."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "tile"):
-            columns = {c: table[c].to_numpy() for c in ("tile", "name", "component", "guest", "n")}
-            bits = table["bits"].to_pylist()
-            edges = np.flatnonzero(np.diff(columns["tile"])) + 1
-            a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for begin, end in zip([0, *edges], [*edges, len(bits)]):
-                if end - begin > 1:
-                    one, two = fitting_pairs({c: v[begin:end] for c, v in columns.items()}, bits[begin:end])
-                    a.append(columns["name"][begin + one])
-                    b.append(columns["name"][begin + two])
-            a, b = np.concatenate(a), np.concatenate(b)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long").distinct()
+        for table, tile in tile_groups(batches):
+            fitting = np.unique(np.concatenate(fitting_pairs(tile | {"n": table["n"].to_numpy()}, table["bits"].to_pylist())))
+            if len(fitting):
+                yield pa.RecordBatch.from_arrays([pa.array(v[fitting]) for v in tile.values()], names=list(tile))
+
+    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "tile long, name long, component long, guest boolean")
+
+
+def tile_links(apart: DataFrame, contents: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all members of each tile that links can connect.
+
+    Two members that earlier links of the tile connect aren't compared again,
+    so a tile has fewer links than members.
+    """
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, tile in tile_groups(batches):
+            shingles = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+            sizes = np.array(list(map(len, shingles)))
+            parent = {c: c for c in tile["component"].tolist()}
+            component, found = tile["component"].tolist(), []
+
+            def root(c: int) -> int:
+                while parent[c] != c:
+                    parent[c] = c = parent[parent[c]]
+                return c
+
+            for a, b in zip(*fitting_pairs(tile | {"n": sizes}, [bitmap(x).tobytes() for x in shingles])):
+                one, two = root(component[a]), root(component[b])
+                if one != two and linked(shingles[a], shingles[b]):
+                    parent[one] = two
+                    found.append((a, b))
+            if found:
+                ends = tile["name"][np.array(found)]
+                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+    rows = apart.join(contents, "name").repartition("tile").sortWithinPartitions("tile")
+    return rows.mapInArrow(connect, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -305,12 +338,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         frame.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        possible = stored(pairs, f"{name}-possible")
-        members = possible.select(F.col("a").alias("name")).union(possible.select("b")).distinct()
-        chosen = stored(members.join(sets, "name").select(F.col("first_id").alias("doc_id")), f"{name}-chosen")
-        contents = stored(set_contents(docs.join(chosen, "doc_id", "left_semi")), f"{name}-contents")
-        return stored(exact_links(possible, contents), name)
+    def contents_of(names: DataFrame, name: str) -> DataFrame:
+        chosen = stored(names.distinct().join(sets, "name").select(F.col("first_id").alias("doc_id")), f"{name}-chosen")
+        return stored(set_contents(docs.join(chosen, "doc_id", "left_semi")), f"{name}-contents")
 
     measured = stored(measure(docs), "measured")
     rows = measured.where("cell IS NULL").select("doc_id", "n_shingles", "name")
@@ -320,8 +350,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     meetings = stored(tiled.groupBy("first", "name").agg(F.count("*").alias("n")), "meetings")
 
-    found = links(possible_links(likely_pairs(meetings), sets), "likely")
-    more = links(pairs_apart(banded_tiles(meetings, connected_components(found), sets)), "apart")
+    likely = stored(possible_links(likely_pairs(meetings), sets), "likely")
+    members = likely.select(F.col("a").alias("name")).union(likely.select("b"))
+    found = stored(exact_links(likely, contents_of(members, "likely")), "links")
+    apart = stored(sets_apart(banded_tiles(meetings, connected_components(found), sets)), "apart")
+    more = stored(tile_links(apart, contents_of(apart.select("name"), "apart")), "more-links")
     components = connected_components(found.union(more))
 
     grouped = sets.join(components.withColumnRenamed("node", "name"), "name", "left").select(
