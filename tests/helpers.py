@@ -39,3 +39,31 @@ def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def duckdb_rows(tables_dir: str, sql: str) -> list:
     return duckdb_over(tables_dir).execute(sql).fetchall()
+
+
+def alert_pairs(tables_dir: str, window: int = 360) -> list:
+    """(earlier login, later login, minutes) of every impossible-travel pair, found one by one.
+
+    A login is (user, account, time, address, country, event id).
+    """
+    logins = duckdb_rows(
+        tables_dir,
+        "SELECT user_name, account_id, event_time, ip_address, country, event_id "
+        "FROM lake_events WHERE event_name = 'ConsoleLogin'",
+    )
+    by_user: dict = {}
+    for login in logins:
+        if None not in (login[0], login[2], login[4], login[5]):
+            by_user.setdefault(login[0], []).append(login)
+    found = []
+    for own in by_user.values():
+        own.sort(key=lambda x: x[2])
+        for k, one in enumerate(own):
+            for two in own[k + 1 :]:
+                minutes = [x[2].replace(second=0, microsecond=0) for x in (one, two)]
+                gap = int((minutes[1] - minutes[0]).total_seconds() // 60)
+                if gap >= window:
+                    break
+                if one[2] < two[2] and one[4] != two[4] and one[5] != two[5]:
+                    found.append((one, two, gap))
+    return found

@@ -6,39 +6,6 @@ from helpers import bag, duckdb_rows
 from trailguard.plans import detection, lake_jobs, records_jobs, reports, steps
 
 CASES = {
-    "impossible_travel": (detection.impossible_travel, detection.IMPOSSIBLE_TRAVEL_SQL),
-    "travel_pairs": (detection.travel_pairs_report, detection.TRAVEL_PAIRS_SQL),
-    "travel_pairs_60": (
-        detection.travel_pairs_within_60_minutes,
-        detection.TRAVEL_PAIRS_WITHIN_60_MINUTES_SQL,
-    ),
-    "login_pair_counts": (detection.login_pair_counts, detection.LOGIN_PAIR_COUNTS_SQL),
-    "distinct_travel_alerts": (
-        detection.distinct_travel_alerts,
-        detection.DISTINCT_TRAVEL_ALERTS_SQL,
-    ),
-    "cross_account_alerts": (detection.cross_account_alerts, detection.CROSS_ACCOUNT_ALERTS_SQL),
-    "same_ip_travel_alerts": (
-        detection.same_ip_travel_alerts,
-        detection.SAME_IP_TRAVEL_ALERTS_SQL,
-    ),
-    "alert_context_events": (detection.alert_context_events, detection.ALERT_CONTEXT_EVENTS_SQL),
-    "travel_pairs_same_account": (
-        detection.travel_pairs_same_account,
-        detection.TRAVEL_PAIRS_SAME_ACCOUNT_SQL,
-    ),
-    "impossible_travel_from_raw": (
-        detection.impossible_travel_from_raw,
-        detection.IMPOSSIBLE_TRAVEL_FROM_RAW_SQL,
-    ),
-    "incremental_travel_alerts": (
-        detection.incremental_travel_alerts,
-        detection.INCREMENTAL_TRAVEL_ALERTS_SQL,
-    ),
-    "raw_alerts_with_outcome": (
-        detection.raw_alerts_with_outcome,
-        detection.RAW_ALERTS_WITH_OUTCOME_SQL,
-    ),
     "login_sessions": (detection.login_sessions, detection.LOGIN_SESSIONS_SQL),
     "new_country_logins": (detection.new_country_logins, detection.NEW_COUNTRY_LOGINS_SQL),
     "etl_raw_to_lake": (lake_jobs.etl_raw_to_lake, lake_jobs.ETL_RAW_TO_LAKE_SQL),
@@ -57,16 +24,6 @@ CASES = {
         records_jobs.login_outcomes_by_country,
         records_jobs.LOGIN_OUTCOMES_BY_COUNTRY_SQL,
     ),
-    "threat_summary": (reports.threat_summary, reports.THREAT_SUMMARY_SQL),
-    "dashboard_report": (reports.dashboard_report, reports.INCIDENTS_BY_ORIGIN_SQL),
-    "active_alerts": (reports.active_alerts, reports.ACTIVE_ALERTS_SQL),
-    "alerts_per_user": (reports.alerts_per_user, reports.ALERTS_PER_USER_SQL),
-    "top_alerted_users": (reports.top_alerted_users, reports.TOP_ALERTED_USERS_SQL),
-    "country_pair_counts": (reports.country_pair_counts, reports.COUNTRY_PAIR_COUNTS_SQL),
-    "daily_alert_counts": (reports.daily_alert_counts, reports.DAILY_ALERT_COUNTS_SQL),
-    "alert_gap_histogram": (reports.alert_gap_histogram, reports.ALERT_GAP_HISTOGRAM_SQL),
-    "distinct_alerted_users": (reports.distinct_alerted_users, reports.DISTINCT_ALERTED_USERS_SQL),
-    "user_login_summary": (reports.user_login_summary, reports.USER_LOGIN_SUMMARY_SQL),
     "user_country_history": (reports.user_country_history, reports.USER_COUNTRY_HISTORY_SQL),
     "count_events_by_partition": (
         reports.count_events_by_partition,
@@ -78,12 +35,10 @@ CASES = {
         reports.EVENT_NAME_DAILY_COUNTS_SQL,
     ),
     "ip_country_conflicts": (reports.ip_country_conflicts, reports.IP_COUNTRY_CONFLICTS_SQL),
-    "account_summary": (reports.account_summary, reports.ACCOUNT_SUMMARY_SQL),
     "flatten_identity": (steps.flatten_identity, steps.FLATTEN_IDENTITY_SQL),
     "filter_logins": (steps.filter_logins, steps.FILTER_LOGINS_SQL),
     "add_date_parts": (steps.add_date_parts, steps.ADD_DATE_PARTS_SQL),
     "count_events": (steps.count_events, steps.COUNT_EVENTS_SQL),
-    "count_alerts": (steps.count_alerts, steps.COUNT_ALERTS_SQL),
 }
 
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from helpers import duckdb_rows
+from helpers import alert_pairs
 from test_detection_rules import lake_rows
 from trailguard.operators import journeys, travel
 from trailguard.plans import detection
@@ -27,19 +27,6 @@ c11,single,2024-01-02 08:00:00,JP,ConsoleLogin
 c12,single,2024-01-02 08:45:00,KR,ConsoleLogin
 """
 
-PAIRS_SQL = """
-SELECT a.user_name, a.event_time, a.country, b.event_time, b.country,
-       (epoch(date_trunc('minute', b.event_time))
-        - epoch(date_trunc('minute', a.event_time))) // 60
-FROM lake_events a JOIN lake_events b ON a.user_name = b.user_name
-WHERE a.event_name = 'ConsoleLogin' AND b.event_name = 'ConsoleLogin'
-  AND a.event_id <> b.event_id AND a.event_time < b.event_time
-  AND a.country <> b.country
-  AND (epoch(date_trunc('minute', b.event_time))
-       - epoch(date_trunc('minute', a.event_time))) // 60 < 360
-"""
-
-
 def brute_force_journeys(pairs):
     """Sort each user's alert spans by start and merge while they overlap or touch."""
     by_user = defaultdict(list)
@@ -100,6 +87,6 @@ def test_hand_made_chains(spark):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_journeys_match_interval_union(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
-    expected = brute_force_journeys(duckdb_rows(tables_dir, PAIRS_SQL))
+    expected = brute_force_journeys([(a[0], a[2], a[4], b[2], b[4], gap) for a, b, gap in alert_pairs(tables_dir)])
     got = as_tuples(detection.travel_chains(spark, tables_dir).collect())
     assert got == expected

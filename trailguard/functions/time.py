@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time accepted in raw records: date, 'T', hours:minutes:seconds,
 # an optional fraction, then 'Z' or a +HH:MM / -HH:MM offset.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -1,16 +1,7 @@
-"""Connected components of the user / address graph.
+"""Groups of users who share source addresses.
 
-Users are linked when they share a source address. The graph is kept as
-its bipartite edge list (user, address), so an address used by many users
-costs one edge per user rather than one per pair of users. Components are
-found by min-label propagation: every round each address takes the smallest
-label among its users and each user the smallest label among its addresses.
-Both steps are grouped aggregates (combined map-side, so a busy address is
-no hot task), and the loop ends when no label changes. Each round also shortcuts labels
-(a user takes the label of the user its label names), so the number of
-rounds grows with the logarithm of the graph's diameter, not its size; the
-labels are checkpointed each round so the plan stays short and a lost
-executor recomputes one round.
+An address used by many users costs one link per user, to the smallest of its
+users, rather than one per pair of users.
 """
 
 from __future__ import annotations
@@ -18,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailguard.operators.components import connected_components
+
+
 def user_address_edges(events: DataFrame) -> DataFrame:
     """Distinct (user_name, ip_address) of rows with both present."""
     return (
@@ -28,43 +22,13 @@ def user_address_edges(events: DataFrame) -> DataFrame:
 
 
 def connected_users(edges: DataFrame) -> DataFrame:
-    """Per user of ``edges``: ``group_id`` (smallest user name of its component).
-
-    Labels are user names and only ever decrease, so the loop ends. Each
-    round also shortcuts every label to the label of the user it names,
-    which halves long chains and keeps the round count near the logarithm
-    of the diameter.
-    """
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("user_name").distinct().withColumn("label", F.col("user_name"))
-    labels = labels.checkpoint(eager=True)
-    while True:
-        per_address = (
-            edges.join(labels, "user_name")
-            .groupBy("ip_address")
-            .agg(F.min("label").alias("address_label"))
-        )
-        offered = (
-            edges.join(per_address, "ip_address")
-            .groupBy("user_name")
-            .agg(F.min("address_label").alias("offered"))
-        )
-        propagated = labels.join(offered, "user_name", "left").select(
-            "user_name",
-            F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-        )
-        named = labels.select(F.col("user_name").alias("label"), F.col("label").alias("_named"))
-        updated = propagated.join(named, "label", "left").select(
-            "user_name",
-            "_old",
-            F.least(F.col("label"), F.coalesce(F.col("_named"), F.col("label"))).alias("label"),
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("label") < F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if not changed:
-            return labels.withColumnRenamed("label", "group_id")
+    """Per user of ``edges``: ``group_id`` (smallest user name of its component)."""
+    edges = edges.checkpoint()
+    smallest = edges.groupBy("ip_address").agg(F.min("user_name").alias("b"))
+    links = edges.join(smallest, "ip_address").select(F.col("user_name").alias("a"), "b")
+    grouped = connected_components(links).withColumnRenamed("node", "user_name")
+    users = edges.select("user_name").distinct().join(grouped, "user_name", "left")
+    return users.select("user_name", F.coalesce("component", "user_name").alias("group_id"))
 
 
 def user_groups(events: DataFrame) -> DataFrame:

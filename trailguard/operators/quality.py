@@ -22,7 +22,7 @@ ISSUE_CODES = (
     "shared_event_id",
 )
 
-COUNTRY_CODE_PATTERN = r"^[A-Z]{2}$"
+COUNTRY_CODE_PATTERN = r"^[A-Z]{2}\z"
 
 
 def record_content() -> F.Column:

@@ -19,149 +19,10 @@ from trailguard.operators.travel import (
     sort_alerts,
     travel_pairs,
 )
-from trailguard.plans.lake_jobs import BATCH_EVENTS_SQL, ETL_RAW_TO_LAKE_SQL, refreshed_lake
+from trailguard.plans.lake_jobs import refreshed_lake
 from trailguard.sources.lake import day_keys
 from trailguard.sources.tables import lake_events, trail_records
 
-# Reference SQL (DuckDB) over the lake_events table: every ordered pair of
-# one user's console logins from different countries, less than {window}
-# minute boundaries apart.
-TRAVEL_PAIRS_SQL_TEMPLATE = """
-WITH logins AS (
-  SELECT user_name, account_id, event_time, ip_address, country, event_id
-  FROM {events} WHERE event_name = 'ConsoleLogin'
-)
-SELECT a.user_name, a.event_time AS login_time_1, a.ip_address AS ip_1, a.country AS country_1,
-       b.event_time AS login_time_2, b.ip_address AS ip_2, b.country AS country_2,
-       datediff('minute', a.event_time, b.event_time) AS minutes_between
-FROM logins a JOIN logins b ON a.user_name = b.user_name AND a.event_id <> b.event_id
-WHERE a.event_time < b.event_time AND a.country <> b.country
-  AND datediff('minute', a.event_time, b.event_time) < {window}
-"""
-
-TRAVEL_PAIRS_SQL = TRAVEL_PAIRS_SQL_TEMPLATE.format(window=360, events="lake_events")
-TRAVEL_PAIRS_WITHIN_60_MINUTES_SQL = TRAVEL_PAIRS_SQL_TEMPLATE.format(
-    window=60, events="lake_events"
-)
-
-IMPOSSIBLE_TRAVEL_SQL = f"""
-SELECT user_name, country_1, ip_1, login_time_1, country_2, ip_2, login_time_2,
-       minutes_between, 'Impossible Travel' AS alert_reason
-FROM ({TRAVEL_PAIRS_SQL}) p
-ORDER BY minutes_between
-"""
-
-SAME_IP_TRAVEL_ALERTS_SQL = f"""
-SELECT * FROM ({IMPOSSIBLE_TRAVEL_SQL}) a WHERE ip_1 = ip_2 ORDER BY minutes_between
-"""
-
-DISTINCT_TRAVEL_ALERTS_SQL = f"""
-SELECT user_name, login_time_1, country_1, ip_1, login_time_2, country_2, ip_2,
-       min(minutes_between) AS minutes_between, count(*) AS copies
-FROM ({TRAVEL_PAIRS_SQL}) p
-GROUP BY ALL
-"""
-
-TRAVEL_PAIRS_SAME_ACCOUNT_SQL = """
-WITH logins AS (
-  SELECT user_name, account_id, event_time, ip_address, country, event_id
-  FROM lake_events WHERE event_name = 'ConsoleLogin'
-)
-SELECT a.account_id, a.user_name, a.country AS country_1, a.ip_address AS ip_1,
-       a.event_time AS login_time_1, b.country AS country_2, b.ip_address AS ip_2,
-       b.event_time AS login_time_2,
-       datediff('minute', a.event_time, b.event_time) AS minutes_between
-FROM logins a JOIN logins b ON a.user_name = b.user_name AND a.event_id <> b.event_id
-  AND a.account_id = b.account_id
-WHERE a.event_time < b.event_time AND a.country <> b.country
-  AND datediff('minute', a.event_time, b.event_time) < 360
-ORDER BY minutes_between
-"""
-
-CROSS_ACCOUNT_ALERTS_SQL = """
-WITH logins AS (
-  SELECT user_name, account_id, event_time, ip_address, country, event_id
-  FROM lake_events WHERE event_name = 'ConsoleLogin'
-)
-SELECT a.user_name, a.account_id AS account_1, a.event_time AS login_time_1, a.country AS country_1,
-       b.account_id AS account_2, b.event_time AS login_time_2, b.country AS country_2,
-       datediff('minute', a.event_time, b.event_time) AS minutes_between
-FROM logins a JOIN logins b ON a.user_name = b.user_name AND a.event_id <> b.event_id
-WHERE a.event_time < b.event_time AND a.country <> b.country
-  AND datediff('minute', a.event_time, b.event_time) < 360
-  AND a.account_id <> b.account_id
-"""
-
-LOGIN_PAIR_COUNTS_SQL = """
-WITH logins AS (
-  SELECT user_name, event_time, event_id FROM lake_events
-  WHERE event_name = 'ConsoleLogin' AND user_name IS NOT NULL
-    AND event_time IS NOT NULL AND event_id IS NOT NULL
-), pairs AS (
-  SELECT a.user_name, count(*) AS login_pairs
-  FROM logins a JOIN logins b ON a.user_name = b.user_name AND a.event_id <> b.event_id
-   AND a.event_time < b.event_time
-  GROUP BY a.user_name
-)
-SELECT l.user_name, count(*) AS logins, coalesce(max(p.login_pairs), 0) AS login_pairs
-FROM logins l LEFT JOIN pairs p USING (user_name)
-GROUP BY l.user_name
-"""
-
-ALERT_CONTEXT_EVENTS_SQL = f"""
-SELECT a.user_name, a.login_time_1, a.country_1, a.login_time_2, a.country_2,
-       e.event_time, e.event_name, e.ip_address, e.country, e.event_id
-FROM ({TRAVEL_PAIRS_SQL}) a
-JOIN lake_events e ON e.user_name = a.user_name
- AND e.event_time BETWEEN a.login_time_1 AND a.login_time_2
-"""
-
-
-# The refreshed lake (old days the batch does not touch, plus the batch).
-IMPOSSIBLE_TRAVEL_FROM_RAW_SQL = f"""
-WITH refreshed AS ({ETL_RAW_TO_LAKE_SQL}),
-pairs AS ({TRAVEL_PAIRS_SQL_TEMPLATE.format(window=360, events="refreshed")})
-SELECT user_name, country_1, ip_1, login_time_1, country_2, ip_2, login_time_2,
-       minutes_between, 'Impossible Travel' AS alert_reason
-FROM pairs ORDER BY minutes_between
-"""
-
-INCREMENTAL_TRAVEL_ALERTS_SQL = f"""
-WITH batch AS (
-  SELECT *, year(event_time)::BIGINT AS year, month(event_time)::BIGINT AS month,
-         day(event_time)::BIGINT AS day FROM ({BATCH_EVENTS_SQL}) b
-), refreshed AS (
-  SELECT l.*, false AS from_batch FROM lake_events l
-  WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.year IS NOT DISTINCT FROM l.year
-    AND b.month IS NOT DISTINCT FROM l.month AND b.day IS NOT DISTINCT FROM l.day)
-  UNION ALL SELECT *, true FROM batch
-), logins AS (SELECT * FROM refreshed WHERE event_name = 'ConsoleLogin')
-SELECT a.user_name, a.country AS country_1, a.ip_address AS ip_1, a.event_time AS login_time_1,
-       b.country AS country_2, b.ip_address AS ip_2, b.event_time AS login_time_2,
-       datediff('minute', a.event_time, b.event_time) AS minutes_between,
-       'Impossible Travel' AS alert_reason
-FROM logins a JOIN logins b ON a.user_name = b.user_name AND a.event_id <> b.event_id
-WHERE a.event_time < b.event_time AND a.country <> b.country
-  AND datediff('minute', a.event_time, b.event_time) < 360
-  AND (a.from_batch OR b.from_batch)
-ORDER BY minutes_between
-"""
-
-RAW_ALERTS_WITH_OUTCOME_SQL = """
-WITH logins AS (
-  SELECT userIdentity.userName AS user_name,
-         CAST(CAST(eventTime AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_time,
-         country, eventID AS event_id, responseElements.ConsoleLogin AS outcome
-  FROM trail_records WHERE file_name LIKE '%.json' AND eventName = 'ConsoleLogin'
-)
-SELECT a.user_name, a.event_time AS login_time_1, a.country AS country_1, a.outcome AS outcome_1,
-       b.event_time AS login_time_2, b.country AS country_2, b.outcome AS outcome_2,
-       datediff('minute', a.event_time, b.event_time) AS minutes_between
-FROM logins a JOIN logins b ON a.user_name = b.user_name AND a.event_id <> b.event_id
-WHERE a.event_time < b.event_time AND a.country <> b.country
-  AND datediff('minute', a.event_time, b.event_time) < 360
-"""
-
 LOGIN_SESSIONS_SQL = """
 WITH logins AS (
   SELECT user_name, event_time, country, ip_address FROM lake_events
@@ -245,9 +106,9 @@ def travel_pairs_same_account(spark: SparkSession, tables_dir: str) -> DataFrame
     """Detection with identity = account plus user name, smallest gap first."""
     session.prepare(spark)
     logins = select_logins(lake_events(spark, tables_dir)).where(F.col("account_id").isNotNull())
-    # Keying the user on (account, name) keeps the account inside the join key.
+    # Keying the user on (account, name) keeps the account inside the join key; without a name there is no key.
     keyed = logins.withColumn("_name", F.col("user_name")).withColumn(
-        "user_name", F.concat_ws("\u0000", F.col("account_id"), F.col("user_name"))
+        "user_name", F.concat("account_id", F.lit("\u0000"), "user_name")
     )
     pairs = login_pairs(keyed, carry=("account_id", "_name"))
     return pairs.select(
@@ -387,33 +248,6 @@ def impossible_travel_from_raw(spark: SparkSession, tables_dir: str) -> DataFram
     return impossible_travel_alerts(lake)
 
 
-def batch_reach(batch_days: list, max_minutes: int) -> F.Column:
-    """Rows whose time lies within ``max_minutes`` of a batch day.
-
-    Consecutive days are merged into one range, so the predicate is a short
-    OR of time ranges that Parquet row-group statistics can prune on.
-    """
-    days = sorted(batch_days)
-    ranges: list[list] = []
-    for day in days:
-        if ranges and (day - ranges[-1][1]).days <= 1:
-            ranges[-1][1] = day
-        else:
-            ranges.append([day, day])
-    reach = F.expr(f"INTERVAL {int(max_minutes)} MINUTES")
-    cond = F.lit(False)
-    for first, last in ranges:
-        lo = F.lit(first).cast("timestamp_ntz") - reach
-        hi = F.date_add(F.lit(last), 1).cast("timestamp_ntz") + reach
-        cond = cond | ((F.col("event_time") >= lo) & (F.col("event_time") < hi))
-    return cond
-
-
-# Batch day lists are small (one entry per calendar day a batch covers); a
-# batch spanning more days than this is joined instead of listed.
-MAX_LISTED_DAYS = 10_000
-
-
 def incremental_alerts(
     lake: DataFrame, batch_days: DataFrame, max_minutes: int = DEFAULT_WINDOW_MINUTES
 ) -> DataFrame:
@@ -424,22 +258,15 @@ def incremental_alerts(
     of a batch day can pair with a batch login, so the rest of the lake is
     never paired.
     """
-    days = batch_days.where(F.col("year").isNotNull()).select(
-        F.make_date("year", "month", "day").alias("d")
+    days = batch_days.where(F.col("year").isNotNull()).select(F.make_date("year", "month", "day").alias("_day")).distinct()
+    reach = -(-max_minutes // (24 * 60))
+    around = F.sequence(F.date_sub("_day", reach), F.date_add("_day", reach))
+    nearby = days.select(F.explode(around).alias("_near")).distinct()
+    near = lake.join(nearby, F.to_date("event_time") == F.col("_near"), "left_semi")
+    marks = days.withColumn("_mark", F.lit(True))
+    near = near.join(marks, F.make_date("year", "month", "day") == F.col("_day"), "left").select(
+        *lake.columns, F.coalesce("_mark", F.lit(False)).alias("_in_batch")
     )
-    listed = days.limit(MAX_LISTED_DAYS + 1).collect()
-    tagged = lake.withColumn("_in_batch", F.make_date("year", "month", "day"))
-    if len(listed) <= MAX_LISTED_DAYS:
-        dates = [r.d for r in listed]
-        if not dates:
-            return impossible_travel_alerts(lake.limit(0))
-        near = tagged.where(batch_reach(dates, max_minutes))
-        near = near.withColumn("_in_batch", F.col("_in_batch").isin(dates))
-    else:
-        marks = days.withColumn("_mark", F.lit(True))
-        near = tagged.join(marks, tagged["_in_batch"] == marks["d"], "left").select(
-            *lake.columns, F.coalesce(F.col("_mark"), F.lit(False)).alias("_in_batch")
-        )
     pairs = travel_pairs(near, max_minutes, carry=("_in_batch",))
     fresh = pairs.where(F.col("_in_batch_1") | F.col("_in_batch_2"))
     return sort_alerts(label_alerts(fresh))

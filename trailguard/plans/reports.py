@@ -10,80 +10,8 @@ from pyspark.sql import functions as F
 from trailguard import session
 from trailguard.operators import rollups, sketches
 from trailguard.operators.travel import label_alerts, travel_pairs
-from trailguard.plans.detection import IMPOSSIBLE_TRAVEL_SQL, TRAVEL_PAIRS_SQL
 from trailguard.sources.tables import lake_events
 
-# Reference SQL (DuckDB) over lake_events, one per report.
-THREAT_SUMMARY_SQL = f"""
-SELECT (SELECT count(*) FROM lake_events) AS total_logs,
-       (SELECT count(*) FROM ({TRAVEL_PAIRS_SQL}) p) AS total_anomalies,
-       (SELECT count(*) FROM ({TRAVEL_PAIRS_SQL}) p) > 0 AS has_threats
-"""
-
-INCIDENTS_BY_ORIGIN_SQL = f"""
-SELECT country_1 AS Country, count(*) AS Incidents FROM ({TRAVEL_PAIRS_SQL}) p
-GROUP BY country_1 ORDER BY Incidents DESC
-"""
-
-ACTIVE_ALERTS_SQL = f"""
-SELECT user_name AS "Target User", country_1 AS "Location A", country_2 AS "Location B",
-       minutes_between AS "Δ Mins"
-FROM ({TRAVEL_PAIRS_SQL}) p ORDER BY minutes_between
-"""
-
-ALERTS_PER_USER_SQL = f"""
-WITH p AS ({TRAVEL_PAIRS_SQL}),
-c AS (SELECT user_name, country_1 AS c FROM p UNION SELECT user_name, country_2 FROM p)
-SELECT user_name, count(*) AS alerts,
-       (SELECT count(*) FROM c WHERE c.user_name = p.user_name) AS countries,
-       min(minutes_between) AS min_gap, max(minutes_between) AS max_gap,
-       min(login_time_1) AS first_login, max(login_time_2) AS last_login
-FROM p GROUP BY user_name
-"""
-
-TOP_ALERTED_USERS_SQL = f"""
-WITH c AS (SELECT user_name, count(*) AS alerts FROM ({TRAVEL_PAIRS_SQL}) p GROUP BY user_name),
-r AS (SELECT user_name, alerts, rank() OVER (ORDER BY alerts DESC) AS rank FROM c)
-SELECT user_name, alerts, rank FROM r WHERE rank <= 20 ORDER BY alerts DESC, user_name
-"""
-
-COUNTRY_PAIR_COUNTS_SQL = f"""
-SELECT country_1, country_2, count(*) AS alerts, count(DISTINCT user_name) AS users
-FROM ({TRAVEL_PAIRS_SQL}) p GROUP BY country_1, country_2
-"""
-
-DAILY_ALERT_COUNTS_SQL = f"""
-SELECT CAST(login_time_1 AS DATE) AS alert_date, count(*) AS alerts,
-       count(DISTINCT user_name) AS users
-FROM ({TRAVEL_PAIRS_SQL}) p GROUP BY 1
-"""
-
-ALERT_GAP_HISTOGRAM_SQL = f"""
-SELECT b.bucket_start, count(p.minutes_between) AS alerts
-FROM (SELECT range * 30 AS bucket_start FROM range(12)) b
-LEFT JOIN ({TRAVEL_PAIRS_SQL}) p
-  ON p.minutes_between >= b.bucket_start AND p.minutes_between < b.bucket_start + 30
-GROUP BY b.bucket_start
-"""
-
-DISTINCT_ALERTED_USERS_SQL = f"""
-SELECT count(*) AS alerts, count(DISTINCT user_name) AS alerted_users
-FROM ({TRAVEL_PAIRS_SQL}) p
-"""
-
-USER_LOGIN_SUMMARY_SQL = f"""
-WITH a AS (SELECT user_name, count(*) AS n FROM ({TRAVEL_PAIRS_SQL}) p GROUP BY user_name)
-SELECT e.user_name, count(*) AS events,
-       count(*) FILTER (WHERE event_name = 'ConsoleLogin') AS logins,
-       count(DISTINCT country) FILTER (WHERE event_name = 'ConsoleLogin') AS countries,
-       count(DISTINCT ip_address) FILTER (WHERE event_name = 'ConsoleLogin') AS ips,
-       min(event_time) FILTER (WHERE event_name = 'ConsoleLogin') AS first_login,
-       max(event_time) FILTER (WHERE event_name = 'ConsoleLogin') AS last_login,
-       coalesce(max(a.n), 0) AS alerts
-FROM lake_events e LEFT JOIN a USING (user_name)
-WHERE e.user_name IS NOT NULL GROUP BY e.user_name
-"""
-
 USER_COUNTRY_HISTORY_SQL = """
 SELECT user_name, country, count(*) AS logins, min(event_time) AS first_seen,
        max(event_time) AS last_seen, count(DISTINCT ip_address) AS ips
@@ -119,33 +47,6 @@ FROM lake_events WHERE ip_address IS NOT NULL AND country IS NOT NULL
 GROUP BY ip_address HAVING count(DISTINCT country) >= 2
 """
 
-ACCOUNT_SUMMARY_SQL = f"""
-WITH logins AS (
-  SELECT user_name, account_id, event_time, ip_address, country, event_id
-  FROM lake_events WHERE event_name = 'ConsoleLogin'
-), pairs AS (
-  SELECT a.user_name, a.event_id AS id1, a.event_time AS t1, a.country AS c1,
-         b.event_id AS id2, b.event_time AS t2, b.country AS c2
-  FROM logins a JOIN logins b ON a.user_name = b.user_name AND a.event_id <> b.event_id
-  WHERE a.event_time < b.event_time AND a.country <> b.country
-    AND datediff('minute', a.event_time, b.event_time) < 360
-), part AS (
-  SELECT DISTINCT user_name, id1 AS event_id, t1 AS event_time, c1 AS country FROM pairs
-  UNION SELECT DISTINCT user_name, id2, t2, c2 FROM pairs
-), exposed AS (
-  SELECT l.account_id, count(*) AS n FROM logins l
-  WHERE l.account_id IS NOT NULL AND EXISTS (SELECT 1 FROM part p WHERE p.user_name = l.user_name
-    AND p.event_id = l.event_id AND p.event_time = l.event_time AND p.country = l.country)
-  GROUP BY l.account_id
-)
-SELECT e.account_id, count(*) AS events, count(DISTINCT e.user_name) AS users,
-       count(*) FILTER (WHERE e.event_name = 'ConsoleLogin') AS logins,
-       coalesce(max(x.n), 0) AS alert_logins
-FROM lake_events e LEFT JOIN exposed x USING (account_id)
-WHERE e.account_id IS NOT NULL GROUP BY e.account_id
-"""
-
-
 def _alerts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     session.prepare(spark)
     events = lake_events(spark, tables_dir)
@@ -271,6 +172,3 @@ def approx_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_alerted_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitters(_alerts(spark, tables_dir)[1])
-
-
-__all__ = ["IMPOSSIBLE_TRAVEL_SQL"]

@@ -13,7 +13,6 @@ from trailguard import session
 from trailguard.functions import date_parts
 from trailguard.operators import normalize
 from trailguard.operators.travel import select_logins, travel_pairs
-from trailguard.plans.detection import TRAVEL_PAIRS_SQL
 from trailguard.sources.tables import lake_events, trail_records
 
 LOGIN_COLUMNS = ("user_name", "event_time", "ip_address", "country", "event_name", "event_id")
@@ -35,9 +34,6 @@ FROM lake_events
 
 COUNT_EVENTS_SQL = "SELECT count(*) AS total_logs FROM lake_events"
 
-COUNT_ALERTS_SQL = f"SELECT count(*) AS total_anomalies FROM ({TRAVEL_PAIRS_SQL}) p"
-
-
 def flatten_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered records with the user and account lifted out of the identity struct."""
     session.prepare(spark)

@@ -78,8 +78,10 @@ def parse_json_lines(lines: DataFrame, text: str = "line") -> DataFrame:
             ),
         )
     )
-    is_object = F.col("_body").startswith("{") & F.col("_body").endswith("}")
-    malformed = ~is_object | F.col("_parsed").isNull() | F.col("_parsed._corrupt").isNotNull()
+    # As the only element of a list, the text is one JSON value with nothing before or after it.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("_body"), F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    malformed = ~(F.col("_body").startswith("{") & alone) | F.col("_parsed").isNull()
     event_time = F.col("_parsed.eventTime")
     bad_time = event_time.isNotNull() & ~is_iso_time(event_time)
     reason = F.when(malformed, F.lit(MALFORMED_JSON)).when(bad_time, F.lit(BAD_EVENT_TIME))
