@@ -11,6 +11,8 @@ CASES = {
     "etl_raw_to_lake": (lake_jobs.etl_raw_to_lake, lake_jobs.ETL_RAW_TO_LAKE_SQL),
     "rebuild_lake_from_raw": (lake_jobs.rebuild_lake_from_raw, lake_jobs.REBUILD_LAKE_FROM_RAW_SQL),
     "compact_lake": (lake_jobs.compact_lake, lake_jobs.COMPACT_LAKE_SQL),
+    "repair_lake": (lake_jobs.repair_lake, lake_jobs.REPAIR_LAKE_SQL),
+    "register_log_view": (lake_jobs.register_log_view, lake_jobs.REBUILD_LAKE_FROM_RAW_SQL),
     "dedup_trail_records": (records_jobs.dedup_trail_records, records_jobs.DEDUP_TRAIL_RECORDS_SQL),
     "duplicate_event_ids": (records_jobs.duplicate_event_ids, records_jobs.DUPLICATE_EVENT_IDS_SQL),
     "lake_partition_consistency": (

@@ -156,6 +156,58 @@ def test_upsert_matches_definition(spark, sf_dir):
     assert rest == want
 
 
+def test_upsert_moves_a_record_out_of_a_day_it_leaves_empty(spark, tmp_path):
+    lake_dir = str(tmp_path / "lake")
+    lake_jobs.run_etl(records_df(spark, [
+        record("x", "u", "2024-01-01T10:00:00Z"), record("y", "u", "2024-01-05T10:00:00Z"),
+    ]), lake_dir)
+    moved = records_df(spark, [record("x", "u", "2024-01-02T10:00:00Z")])
+    lake_jobs.upsert_lake(spark, moved, lake_dir)
+    rows = lake_io.read_lake(spark, lake_dir).collect()
+    assert sorted((r.event_id, r.day) for r in rows) == [("x", 2), ("y", 5)]
+    # The same batch again changes no day, so nothing is written.
+    before = lake_io.latest_version(spark, lake_dir)
+    lake_jobs.upsert_lake(spark, moved, lake_dir)
+    assert lake_io.latest_version(spark, lake_dir) == before
+
+
+def test_repair_files_each_event_once_under_its_day(spark, data_root, tmp_path):
+    from trailguard.sources.tables import lake_events
+
+    tables_dir = f"{data_root}/odd"
+    lake_dir = str(tmp_path / "lake")
+    lake_io.append_lake(lake_events(spark, tables_dir), lake_dir)
+    lake_jobs.repair(spark, lake_dir)
+    want = duckdb_rows(tables_dir, lake_jobs.REPAIR_LAKE_SQL)
+    assert bag(lake_io.read_lake(spark, lake_dir).collect()) == bag(want)
+    before = lake_io.latest_version(spark, lake_dir)
+    lake_jobs.repair(spark, lake_dir)
+    assert lake_io.latest_version(spark, lake_dir) == before
+
+
+def test_readers_keep_their_rows_while_the_lake_is_compacted(spark, tmp_path):
+    lake_dir = str(tmp_path / "lake")
+    one = records_df(spark, [record("a", "u", "2024-01-01T10:00:00Z")])
+    lake_io.append_lake(lake_jobs.load_batch(one), lake_dir)
+    lake_io.append_lake(lake_jobs.load_batch(one), lake_dir)
+    reader = lake_io.read_lake(spark, lake_dir)
+    lake_jobs.compact(spark, lake_dir)
+    assert reader.count() == lake_io.read_lake(spark, lake_dir).count() == 2
+
+
+def test_json_files_load_with_bad_lines_set_aside(spark, tmp_path):
+    raw, lake_dir, bad_dir = tmp_path / "raw", str(tmp_path / "lake"), str(tmp_path / "bad")
+    good = json.dumps(record("e1", "u", "2024-01-01T00:00:05Z"))
+    write_lines(raw, "a.json", [good, good, "", "{cut", json.dumps(record("e2", "u", "nope"))])
+    write_lines(raw, "b.txt", [good])
+    lake_jobs.load_json_files(spark, str(raw), lake_dir, bad_dir)
+    assert [r.event_id for r in lake_io.read_lake(spark, lake_dir).collect()] == ["e1", "e1"]
+    reasons = sorted(r.reason for r in spark.read.parquet(bad_dir).collect())
+    assert reasons == ["bad_event_time", "malformed_json"]
+    with pytest.raises(FileNotFoundError):
+        lake_jobs.load_json_files(spark, str(tmp_path / "absent"), lake_dir, bad_dir)
+
+
 def test_export_round_trip(spark, sf_dir, tmp_path):
     from trailguard.operators.normalize import normalize_records
     from trailguard.sources.tables import lake_events
@@ -192,9 +244,8 @@ def test_compact_keeps_rows_and_reduces_files(spark, sf_dir, tmp_path):
     from trailguard.sources.tables import lake_events
 
     lake_dir = str(tmp_path / "lake")
-    lake_events(spark, sf_dir).repartition(16).write.partitionBy("year", "month", "day").parquet(
-        lake_dir
-    )
+    for name in ("ConsoleLogin", "AssumeRole", "GetObject"):
+        lake_io.append_lake(lake_events(spark, sf_dir).where(F.col("event_name") == name), lake_dir)
     before_files = lake_jobs.lake_file_count(spark, lake_dir)
     before = bag(lake_io.read_lake(spark, lake_dir).collect())
     lake_jobs.compact(spark, lake_dir)

@@ -4,8 +4,10 @@ import datetime as dt
 import os
 import shutil
 
-from trailguard.schemas import TRAIL_RECORDS
-from trailguard.streaming import sources, stateful
+from trailguard.plans import lake_jobs
+from trailguard.schemas import RAW_LINES, TRAIL_RECORDS
+from trailguard.sources.lake import append_micro_batch, read_lake
+from trailguard.streaming import ingest, sources, stateful
 
 
 def record(event_id, user, when, country, arrived, file_name, name="ConsoleLogin"):
@@ -97,3 +99,42 @@ def test_dedup_stream_passes_each_id_once_across_restarts(spark, tmp_path):
     passed = sorted((r.eventID, r.file_name) for r in job.records(spark).collect())
     assert passed == [("r1", "f1.json"), ("r2", "f1.json"), ("r3", "f2.json"),
                       ("r4", "f2.json"), ("r5", "f3.json")]
+
+
+def test_streamed_lake_loads_and_compacts_like_any_other(spark, tmp_path):
+    landing, lake_dir, checkpoint = (str(tmp_path / d) for d in ("landing", "lake", "checkpoint"))
+
+    def ids():
+        return sorted(r.event_id for r in read_lake(spark, lake_dir).collect())
+
+    deliver(spark, landing, 0)
+    for index in (1, 2):
+        ingest.start_lake_ingest(sources.record_stream(spark, landing), lake_dir, checkpoint).awaitTermination()
+        deliver(spark, landing, index)
+        lake_jobs.compact(spark, lake_dir)
+    assert ids() == ["r1", "r2", "r3", "r4"]
+    later = [record("n1", "ana", "2024-05-02T10:00:00Z", "US", "2024-05-02 10:01:00", "f4.json")]
+    lake_jobs.run_etl(spark.createDataFrame(later, TRAIL_RECORDS), lake_dir)
+    assert ids() == ["n1", "r1", "r2", "r3", "r4"]
+
+
+def test_a_micro_batch_delivered_again_is_not_added_twice(spark, tmp_path):
+    lake_dir = str(tmp_path / "lake")
+    events = lake_jobs.load_batch(spark.createDataFrame(DELIVERIES[0], TRAIL_RECORDS))
+    for batch_id in (0, 0, 1):
+        append_micro_batch(events, lake_dir, "stream-a", batch_id)
+    append_micro_batch(events, lake_dir, "stream-b", 0)
+    assert read_lake(spark, lake_dir).count() == 3 * len(DELIVERIES[0])
+
+
+def test_line_stream_parses_each_file_once_across_restarts(spark, tmp_path):
+    landing, good, bad, checkpoint = (str(tmp_path / d) for d in ("landing", "good", "bad", "checkpoint"))
+    # Made-up log lines: one record and one cut off in the middle for each file.
+    for name in ("a.json", "b.json"):
+        lines = [(name, 1, '{"eventID": "e1"}'), (name, 2, '{"eventID": "e')]
+        spark.createDataFrame(lines, RAW_LINES).write.mode("append").parquet(landing)
+        for query in ingest.start_line_ingest(sources.line_stream(spark, landing), good, bad, checkpoint):
+            query.awaitTermination()
+    keys = ["file_name", "line_no"]
+    assert sorted(map(tuple, spark.read.parquet(good).select(keys).collect())) == [("a.json", 1), ("b.json", 1)]
+    assert sorted(map(tuple, spark.read.parquet(bad).select(keys).collect())) == [("a.json", 2), ("b.json", 2)]

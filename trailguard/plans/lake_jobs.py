@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailguard import session
+from trailguard.functions.time import date_parts
 from trailguard.operators.normalize import (
     assert_iso_times,
     log_files_only,
@@ -15,7 +16,7 @@ from trailguard.operators.normalize import (
 from trailguard.operators.travel import label_alerts, travel_pairs
 from trailguard.schemas import ALERT_COLUMNS, EVENT_COLUMNS, PARTITION_COLUMNS, RAW
 from trailguard.sources import lake as lake_io
-from trailguard.sources.rawjson import write_json_logs
+from trailguard.sources.rawjson import parse_json_lines, read_log_lines, write_json_logs
 from trailguard.sources.tables import lake_events, trail_records
 
 # Reference SQL (DuckDB). Raw times are parsed the way the ETL does: as an
@@ -45,6 +46,14 @@ UNION ALL SELECT * FROM batch
 
 COMPACT_LAKE_SQL = "SELECT * FROM lake_events"
 
+PUBLISH_EVENTS_SQL = f"SELECT * FROM lake_events UNION ALL ({REBUILD_LAKE_FROM_RAW_SQL})"
+
+REPAIR_LAKE_SQL = """
+SELECT DISTINCT * REPLACE (year(event_time)::BIGINT AS year, month(event_time)::BIGINT AS month,
+                           day(event_time)::BIGINT AS day)
+FROM lake_events
+"""
+
 
 def load_batch(records: DataFrame) -> DataFrame:
     """Lake rows of a delivered batch: its '.json'-file records, none dropped."""
@@ -61,8 +70,8 @@ def seed_lake(spark: SparkSession, table: DataFrame, job: str) -> str:
 def run_etl(batch_records: DataFrame, lake_dir: str) -> None:
     """Load raw records into the lake, replacing only the days the batch holds.
 
-    A present event time that is not ISO-8601 fails the write job, and the
-    commit protocol then leaves the lake untouched.
+    A present event time that is not ISO-8601 fails the load, which then
+    leaves the lake untouched.
     """
     batch_records = log_files_only(batch_records)
     assert_iso_times(batch_records)
@@ -85,11 +94,7 @@ def etl_raw_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebuild_lake(records: DataFrame, lake_dir: str) -> None:
-    """Write the lake from all raw records, dropping every earlier day.
-
-    Event times are checked before the old lake is touched, since an
-    overwrite of the whole lake clears it when the write begins.
-    """
+    """Write the lake from all raw records, dropping every earlier day."""
     records = log_files_only(records)
     assert_iso_times(records)
     lake_io.replace_lake(normalize_records(records), lake_dir)
@@ -98,50 +103,57 @@ def rebuild_lake(records: DataFrame, lake_dir: str) -> None:
 def rebuild_lake_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fresh lake from every delivered raw record, read back."""
     session.prepare(spark)
-    records = trail_records(spark, tables_dir)
-    lake_dir = seed_lake(spark, lake_events(spark, tables_dir), "rebuild")
-    rebuild_lake(records, lake_dir)
+    lake_dir = session.new_work_dir(spark, "rebuild") + "/lake"
+    rebuild_lake(trail_records(spark, tables_dir), lake_dir)
     return lake_io.read_lake(spark, lake_dir)
 
 
-def merge_by_event_id(lake: DataFrame, batch: DataFrame) -> DataFrame:
-    """The lake with batch rows replacing every lake row of the same event id.
+def register_log_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offer the delivered batch in lake form to SQL as ``processed_logs``, without storing it."""
+    session.prepare(spark)
+    load_batch(trail_records(spark, tables_dir)).createOrReplaceTempView("processed_logs")
+    return spark.table("processed_logs")
+
+
+def load_json_files(spark: SparkSession, raw_dir: str, lake_dir: str, quarantine_dir: str) -> None:
+    """Load the ``*.json`` files of a folder into a lake, replacing the days they hold.
 
-    For each id the batch row received last wins (one of them on a tie);
-    batch rows without an id are all added; lake rows without an id, or
-    with an id the batch lacks, stay with their repeats.
+    A log file may also be a folder of parts of that name, as Spark writes
+    them. Lines that are no record go to ``quarantine_dir`` with the reason.
     """
-    with_id = batch.where(F.col("event_id").isNotNull())
-    # max_by is a partial aggregate: an id delivered very many times is
+    parsed = parse_json_lines(read_log_lines(spark, raw_dir), "value")
+    bad = parsed.where(F.col("reason").isNotNull())
+    bad.select(F.col("value").alias("line"), "reason").write.mode("append").parquet(quarantine_dir)
+    records = parsed.where(F.col("reason").isNull()).select("record.*")
+    lake_io.refresh_lake(normalize_records(records), lake_dir)
+
+
+def latest_by_event_id(batch: DataFrame) -> DataFrame:
+    """One batch row for each event id, the one received last, and every row without an id."""
+    # max is a partial aggregate: an id delivered very many times is
     # reduced map-side to one candidate per task before the shuffle.
-    newest = (
-        with_id.groupBy("event_id")
-        .agg(F.max_by(F.struct(*EVENT_COLUMNS), "received_at").alias("_row"))
-        .select("_row.*")
-    )
+    latest = F.max(F.struct("received_at", *EVENT_COLUMNS)).alias("_last")
+    with_id = batch.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(latest)
     without_id = batch.where(F.col("event_id").isNull()).select(*EVENT_COLUMNS)
-    batch_ids = with_id.select("event_id").distinct()
-    kept = lake.join(batch_ids, "event_id", "left_anti").select(*EVENT_COLUMNS)
-    return kept.unionByName(newest).unionByName(without_id)
+    return with_id.select("_last.*").select(*EVENT_COLUMNS).unionByName(without_id)
 
 
 def upsert_lake(spark: SparkSession, batch_records: DataFrame, lake_dir: str) -> None:
     """Merge a batch into the lake by event id, rewriting only the days it changes.
 
-    Changed days are those holding a replaced lake row or a new batch row.
-    The merged rows of those days are materialised in the checkpoint folder
-    (so the write does not read the files it replaces) and swapped in with
-    dynamic partition overwrite.
+    A batch row replaces every lake row of its event id, also one filed under
+    another day. Lake rows without an id, or with an id the batch lacks, stay
+    with their repeats.
     """
     batch = normalize_records(log_files_only(batch_records), keep=("received_at",))
-    lake = lake_io.read_lake(spark, lake_dir)
-    ids = batch.where(F.col("event_id").isNotNull()).select("event_id").distinct()
-    touched_by_id = lake.join(ids, "event_id", "left_semi").select(*PARTITION_COLUMNS)
-    touched = touched_by_id.unionByName(batch.select(*PARTITION_COLUMNS)).distinct()
-    cond = [lake[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS]
-    lake_days = lake.join(touched, cond, "left_semi")
-    merged = merge_by_event_id(lake_days, batch).checkpoint(eager=True)
-    lake_io.refresh_lake(merged, lake_dir)
+    batch = latest_by_event_id(batch).checkpoint()
+    ids = batch.where(F.col("event_id").isNotNull()).select("event_id")
+    replaced = lake_io.read_lake(spark, lake_dir).join(ids, "event_id", "left_semi")
+    day = lake_io.day_name().alias("day_name")
+    touched = {r.day_name for r in replaced.select(day).union(batch.select(day)).distinct().collect()}
+    before = lake_io.read_lake(spark, lake_dir, touched)
+    kept = before.join(ids, "event_id", "left_anti").select(*EVENT_COLUMNS)
+    lake_io.update_lake(before, kept.unionByName(batch), lake_dir)
 
 
 def upsert_events_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,19 +164,28 @@ def upsert_events_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake_io.read_lake(spark, lake_dir)
 
 
-def compact(spark: SparkSession, lake_dir: str, days: DataFrame | None = None) -> None:
+def repair(spark: SparkSession, lake_dir: str) -> None:
+    """Store each event once, under the day of its time, rewriting only the days this changes."""
+    lake = lake_io.read_lake(spark, lake_dir)
+    content = [c for c in EVENT_COLUMNS if c not in PARTITION_COLUMNS]
+    events = lake.select(*content).distinct().select(*content, *date_parts("event_time"))
+    lake_io.update_lake(lake, events, lake_dir)
+
+
+def repair_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import ``lake_events`` as a lake, repair it and read it back."""
+    session.prepare(spark)
+    lake_dir = seed_lake(spark, lake_events(spark, tables_dir), "repair")
+    repair(spark, lake_dir)
+    return lake_io.read_lake(spark, lake_dir)
+
+
+def compact(spark: SparkSession, lake_dir: str) -> None:
     """Rewrite day partitions into few large files, rows unchanged.
 
-    The rows are first materialised in the checkpoint folder, then each day
-    is swapped in whole by dynamic partition overwrite: a reader sees either
-    the old files of a day or the new ones, never a mix. ``days`` limits the
-    rewrite to some (year, month, day) keys.
+    Readers go on with the old files until all new ones are published.
     """
-    lake = lake_io.read_lake(spark, lake_dir)
-    if days is not None:
-        cond = [lake[c].eqNullSafe(days[c]) for c in PARTITION_COLUMNS]
-        lake = lake.join(days, cond, "left_semi")
-    lake_io.refresh_lake(lake.checkpoint(eager=True), lake_dir)
+    lake_io.refresh_lake(lake_io.read_lake(spark, lake_dir), lake_dir)
 
 
 def lake_file_count(spark: SparkSession, lake_dir: str) -> int:
@@ -172,11 +193,13 @@ def lake_file_count(spark: SparkSession, lake_dir: str) -> int:
 
 
 def compact_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Import ``lake_events`` as a lake of small files, compact it, read it back."""
+    """Import ``lake_events`` in three loads, one per shift of the day, compact the lake, read it back."""
     session.prepare(spark)
     lake_dir = session.new_work_dir(spark, "compact") + "/lake"
-    # One small file per input split and day, as many small loads leave behind.
-    lake_events(spark, tables_dir).write.partitionBy(*PARTITION_COLUMNS).parquet(lake_dir)
+    events = lake_events(spark, tables_dir)
+    shift = F.coalesce(F.floor(F.hour("event_time") / 8), F.lit(0))
+    for number in range(3):
+        lake_io.append_lake(events.where(shift == number), lake_dir)
     compact(spark, lake_dir)
     return lake_io.read_lake(spark, lake_dir)
 
@@ -219,5 +242,3 @@ def persist_daily_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts = label_alerts(travel_pairs(lake_events(spark, tables_dir)))
     write_alert_table(alerts, table_dir)
     return read_alert_table(spark, table_dir)
-
-

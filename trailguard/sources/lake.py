@@ -1,76 +1,154 @@
-"""The day-partitioned Parquet event lake."""
+"""The day-partitioned Parquet event lake.
+
+Every write adds new day folders under ``events/`` and then publishes, as one
+small file under ``versions/``, the list of folders that make up the lake.
+Readers follow the latest list, so they see a write whole or not at all, and a
+write that stops halfway changes nothing. One writer may work at a time.
+Folders that no list names any more can be deleted once nobody reads them.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Container, Iterable
+from dataclasses import dataclass, field
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailguard.schemas import EVENT_COLUMNS, EVENTS, PARTITION_COLUMNS
 
+VERSION_SCHEMA = "version long, folders array<string>, streams map<string, long>"
+
+
+@dataclass(frozen=True)
+class Version:
+    """What the lake consists of: its day folders, and the last micro-batch taken from each stream."""
 
-def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Scan the lake root; year, month and day come back from the folder names."""
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    streams: dict[str, int] = field(default_factory=dict)
+
+
+def latest_version(spark: SparkSession, lake_dir: str) -> Version | None:
+    """The published state of a lake, or None where there is none yet."""
     try:
-        return spark.read.schema(EVENTS).parquet(lake_dir).select(*EVENT_COLUMNS)
-    except AnalysisException as err:
-        raise FileNotFoundError(f"no lake at {lake_dir}") from err
+        versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{lake_dir}/versions")
+    except AnalysisException:
+        return None
+    row = versions.agg(F.max_by(F.struct("*"), "version").alias("last")).first()
+    return Version(*row.last) if row.last else None
+
 
+def read_lake(spark: SparkSession, lake_dir: str, days: Container[str] | None = None) -> DataFrame:
+    """Scan the lake's current files; year, month and day come back from the folder names.
 
-def _day_layout(events: DataFrame) -> DataFrame:
+    With ``days`` (see ``day_name``), only the files of these days are listed and read.
+    """
+    version = latest_version(spark, lake_dir)
+    if version is None:
+        raise FileNotFoundError(f"no lake at {lake_dir}")
+    folders = [f for f in version.folders if days is None or _day(f) in days]
+    if not folders:
+        return spark.createDataFrame([], EVENTS)
+    root = f"{lake_dir}/events"
+    reader = spark.read.schema(EVENTS).option("basePath", root)
+    return reader.parquet(*[f"{root}/{f}" for f in folders]).select(*EVENT_COLUMNS)
+
+
+def _day(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _write(events: DataFrame, lake_dir: str) -> list[str]:
+    """Store rows in new day folders, not yet part of the lake, and name these folders."""
+    load = f"load={uuid.uuid4().hex}"
+    path = f"{lake_dir}/events/{load}"
     # Rows of one day go to the same writer task so a day gets few files;
     # adaptive execution splits a day too big for one task and merges small ones.
-    return events.select(*EVENT_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
+    days = events.select(*EVENT_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
+    days.write.partitionBy(*PARTITION_COLUMNS).parquet(path)
+    files = events.sparkSession.read.schema(EVENTS).parquet(path).inputFiles()
+    depth = len(PARTITION_COLUMNS)
+    return sorted({"/".join([load, *f.split("/")[-depth - 1 : -1]]) for f in files})
+
 
+def _publish(spark: SparkSession, lake_dir: str, version: Version) -> None:
+    # A single file, which the commit renames into place: readers find all of it or none.
+    row = (version.number, version.folders, version.streams)
+    entry = spark.createDataFrame([row], VERSION_SCHEMA).coalesce(1)
+    entry.write.mode("append").parquet(f"{lake_dir}/versions")
 
-def refresh_lake(events: DataFrame, lake_dir: str) -> None:
-    """Replace the day partitions present in ``events`` and keep all others.
 
-    Written with dynamic partition overwrite: files go to a staging folder
-    and each touched day is swapped in when the job commits, so a failed job
-    leaves the lake as it was and rerunning the same batch changes nothing.
+def refresh_lake(events: DataFrame, lake_dir: str, emptied: Iterable[str] = ()) -> None:
+    """Replace the days present in ``events`` and keep all others.
+
+    ``emptied`` names days (``day_name``) that go even if ``events`` has no row for them.
     """
-    (
-        _day_layout(events)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(lake_dir)
-    )
+    old = latest_version(events.sparkSession, lake_dir) or Version()
+    new = _write(events, lake_dir)
+    replaced = {_day(f) for f in new} | set(emptied)
+    kept = [f for f in old.folders if _day(f) not in replaced]
+    _publish(events.sparkSession, lake_dir, Version(old.number + 1, kept + new, old.streams))
 
 
 def replace_lake(events: DataFrame, lake_dir: str) -> None:
-    """Write ``events`` as the whole lake; days absent from it are removed."""
-    (
-        _day_layout(events)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(lake_dir)
-    )
+    """Make ``events`` the whole lake; days absent from it are gone."""
+    old = latest_version(events.sparkSession, lake_dir) or Version()
+    new = _write(events, lake_dir)
+    _publish(events.sparkSession, lake_dir, Version(old.number + 1, new, old.streams))
 
 
 def append_lake(events: DataFrame, lake_dir: str) -> None:
-    """Add rows to the lake without touching existing files."""
-    _day_layout(events).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(lake_dir)
+    """Add rows to the lake beside those it holds."""
+    old = latest_version(events.sparkSession, lake_dir) or Version()
+    new = _write(events, lake_dir)
+    _publish(events.sparkSession, lake_dir, Version(old.number + 1, old.folders + new, old.streams))
 
 
-def day_keys(events: DataFrame) -> DataFrame:
-    """The distinct (year, month, day) partitions of some rows."""
-    return events.select(*PARTITION_COLUMNS).distinct()
+def append_micro_batch(events: DataFrame, lake_dir: str, stream: str, batch_id: int) -> None:
+    """Add a stream's micro-batch once, however often the stream delivers it.
+
+    The list of folders and the number of the batch are published together.
+    Streams deliver their batches in order, so the last number is enough.
+    """
+    old = latest_version(events.sparkSession, lake_dir) or Version()
+    if old.streams.get(stream, -1) >= batch_id:
+        return
+    new = _write(events, lake_dir)
+    streams = old.streams | {stream: batch_id}
+    _publish(events.sparkSession, lake_dir, Version(old.number + 1, old.folders + new, streams))
+
 
+def day_name() -> F.Column:
+    """The name of a row's day folder."""
+    parts = [
+        F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
+        for c in PARTITION_COLUMNS
+    ]
+    return F.concat_ws("/", *parts)
 
-def keep_other_days(lake: DataFrame, batch: DataFrame) -> DataFrame:
-    """Lake rows whose day partition, null equal to null, holds no batch row."""
-    days = day_keys(batch)
-    cond = [lake[c].eqNullSafe(days[c]) for c in PARTITION_COLUMNS]
-    return lake.join(days, cond, "left_anti")
 
+def changed_days(before: DataFrame, after: DataFrame) -> list[str]:
+    """The days whose rows differ between two states of the lake, repeats counted."""
+    digest = F.xxhash64(F.to_json(F.struct(*EVENT_COLUMNS))).cast("decimal(38,0)")
+    old = before.select(day_name().alias("day_name"), F.lit(-1).alias("n"), (-digest).alias("digest"))
+    new = after.select(day_name().alias("day_name"), F.lit(1).alias("n"), digest.alias("digest"))
+    sums = old.union(new).groupBy("day_name").agg(F.sum("n").alias("n"), F.sum("digest").alias("digest"))
+    return [r.day_name for r in sums.where("n <> 0 OR digest <> 0").collect()]
 
-def refreshed_view(lake: DataFrame, batch: DataFrame) -> DataFrame:
-    """What the lake holds after ``refresh_lake(batch)``, without writing it."""
-    return keep_other_days(lake, batch).unionByName(batch.select(*EVENT_COLUMNS))
 
+def update_lake(before: DataFrame, after: DataFrame, lake_dir: str) -> None:
+    """Turn the lake's rows ``before`` into ``after``, writing only the days that differ.
 
-def is_null_day() -> F.Column:
-    return F.col("year").isNull() & F.col("month").isNull() & F.col("day").isNull()
+    ``before`` must hold every row of each day that either side touches.
+    """
+    changed = changed_days(before, after)
+    if changed:
+        refresh_lake(after.where(day_name().isin(changed)), lake_dir, emptied=changed)
+
+
+def day_keys(events: DataFrame) -> DataFrame:
+    """The distinct (year, month, day) partitions of some rows."""
+    return events.select(*PARTITION_COLUMNS).distinct()

@@ -31,6 +31,14 @@ def read_json_logs(spark: SparkSession, raw_dir: str, schema: T.StructType = RAW
     return df
 
 
+def read_log_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The lines (``value``) of every log file ``*.json`` of a folder, not yet parsed."""
+    try:
+        return spark.read.text(f"{raw_dir}/*.json")
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no .json log files in {raw_dir}") from err
+
+
 def write_json_logs(records: DataFrame, raw_dir: str) -> None:
     """Append records as JSON-lines files, ordered by eventTime then eventID.
 

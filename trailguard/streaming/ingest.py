@@ -1,45 +1,44 @@
 """Stateless streaming loads: delivered records into the lake, raw lines into records.
 
-Both use the Parquet file sink. Its commit log under the checkpoint folder
-records which micro-batches are complete; readers of the sink folder see
-only committed files, and a restarted query resumes after the last
-committed batch, so no row is lost or written twice.
+The lake records the last micro-batch it took from each stream together with
+that batch's files, so a batch delivered again after a restart is not added
+twice, and batch jobs work on the same lake. Parsed lines go to the Parquet
+file sink, whose log does the same for readers of its folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trailguard.operators.normalize import log_files_only, normalize_records
-from trailguard.schemas import PARTITION_COLUMNS, RAW_COLUMNS
+from trailguard.schemas import RAW_COLUMNS
+from trailguard.sources.lake import append_micro_batch
 from trailguard.sources.rawjson import parse_json_lines
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, partition_by=(), once: bool = True):
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _start(writer: DataStreamWriter, checkpoint: str, once: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_lake_ingest(
     records: DataFrame, lake_dir: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Append the '.json'-file records of a record stream to the day-partitioned lake.
+    """Append the '.json'-file records of a record stream to a new or existing lake.
 
     A present event time that is not ISO-8601 fails the micro-batch holding
-    it, which stops the query before that batch is committed.
+    it, which stops the query before that batch is published.
     """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # The id stays the same over restarts from one checkpoint.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        append_micro_batch(batch, lake_dir, stream, batch_id)
+
     rows = normalize_records(log_files_only(records))
-    return _start(rows, lake_dir, checkpoint, PARTITION_COLUMNS, once)
+    return _start(rows.writeStream.foreachBatch(append), checkpoint, once)
 
 
 def start_line_ingest(
@@ -61,6 +60,6 @@ def start_line_ingest(
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     root = checkpoint_root.rstrip("/")
     return [
-        _start(good, records_dir, f"{root}/records", once=once),
-        _start(bad, quarantine_dir, f"{root}/quarantine", once=once),
+        _start(good.writeStream.format("parquet").option("path", records_dir), f"{root}/records", once),
+        _start(bad.writeStream.format("parquet").option("path", quarantine_dir), f"{root}/quarantine", once),
     ]

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from trailguard.schemas import RAW_LINES, TRAIL_RECORDS
 
 
-def record_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Delivered records as a stream, ``files_per_trigger`` files per micro-batch."""
-    return (
-        spark.readStream.schema(TRAIL_RECORDS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+def _stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw log lines as a stream, ``files_per_trigger`` files per micro-batch."""
-    return (
-        spark.readStream.schema(RAW_LINES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+def record_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered records as a stream; a micro-batch takes all new files unless limited."""
+    return _stream(spark, landing_dir, TRAIL_RECORDS, files_per_trigger)
+
+
+def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw log lines as a stream; a micro-batch takes all new files unless limited."""
+    return _stream(spark, landing_dir, RAW_LINES, files_per_trigger)

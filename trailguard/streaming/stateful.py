@@ -171,7 +171,8 @@ class TravelStream(BatchJob):
     def _detect(self, spark, events, batch_id, prev_id, prev_max) -> None:
         allowance = F.expr(f"INTERVAL {int(self.allowance_minutes)} MINUTES")
         timed = events.where(F.col("event_time").isNotNull())
-        seen_before = max_of_earlier(timed, "received_at", "event_time", "_before")
+        # Minute-wide buckets spread even a short micro-batch over many tasks.
+        seen_before = max_of_earlier(timed, "received_at", "event_time", "_before", bucket_minutes=1)
         carried = F.lit(prev_max).cast("timestamp_ntz") if prev_max is not None else None
         mark = F.greatest(F.col("_before"), carried) if carried is not None else F.col("_before")
         is_late = F.col("watermark").isNotNull() & (F.col("event_time") < F.col("watermark"))
