@@ -3,11 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import alert_pairs, norm
+from trailguard.operators import travel
 from trailguard.operators.components import connected_components
 from trailguard.plans import detection, reports, steps
 from trailguard.sources.rawjson import parse_json_lines
+from trailguard.sources.tables import lake_events
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -47,10 +50,35 @@ def test_reports_count_every_pair(spark, tables):
     assert reports.threat_summary(spark, folder).first()["total_anomalies"] == len(found)
     by_countries = Counter((a[4], b[4]) for a, b, _ in found)
     assert {(r[0], r[1]): r[2] for r in reports.country_pair_counts(spark, folder).collect()} == by_countries
+    by_day = Counter(a[2].date() for a, _, _ in found)
+    assert {r.alert_date: r.alerts for r in reports.daily_alert_counts(spark, folder).collect()} == by_day
+    by_gap = Counter(gap // 30 * 30 for _, _, gap in found)
+    assert {r.bucket_start: r.alerts for r in reports.alert_gap_histogram(spark, folder).collect() if r.alerts} == by_gap
+    by_user = Counter(a[0] for a, _, _ in found)
+    profiles = reports.user_login_summary(spark, folder).where("alerts > 0").collect()
+    assert {r.user_name: r.alerts for r in profiles} == by_user
     by_origin = set(Counter(a[4] for a, _, _ in found).items())
     assert set(rows(reports.dashboard_report(spark, folder), "Country", "Incidents")) == by_origin
 
 
+def test_dashboard_tables_agree(spark, sf_dir, tmp_path):
+    reports.write_dashboard(lake_events(spark, sf_dir), str(tmp_path))
+    alerts, summary, origins = (spark.read.parquet(f"{tmp_path}/{t}") for t in ("active_alerts", "summary", "origins"))
+    assert alerts.count() == summary.first()["total_anomalies"] == sum(r.Incidents for r in origins.collect()) > 0
+
+
+def test_crowded_logins_are_counted_like_listed_pairs(spark):
+    # Made-up logins of one user within a few minutes, many in the same minute or with a reused id.
+    crowd = spark.range(600).selectExpr(
+        "'u' AS user_name", "'ConsoleLogin' AS event_name", "'ip' AS ip_address",
+        "concat('e', id * 7919 % 90) AS event_id", "element_at(array('US', 'DE', 'FR'), int(id % 3) + 1) AS country",
+        "CAST(timestamp_seconds(1700000000 + id * 6007 % 400 + id % 5 * 7000) AS timestamp_ntz) AS event_time",
+    )
+    keys = ["user_name", "country_1", "country_2", F.to_date("event_time_1"), "minutes_between"]
+    listed = travel.travel_pairs(crowd).groupBy(*keys).count()
+    assert rows(travel.travel_counts(crowd), "*") == rows(listed, "*")
+
+
 def test_users_without_a_name_never_pair(spark, tiny_dir, tmp_path):
     lake = spark.read.parquet(f"{tiny_dir}/lake_events.parquet")
     nameless = lake.selectExpr("* EXCEPT (user_name)", "CAST(NULL AS STRING) AS user_name").select(lake.columns)

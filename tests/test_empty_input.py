@@ -14,10 +14,11 @@ def empty_lake(spark):
 def test_detection_and_reports_on_an_empty_lake(empty_lake):
     alerts = travel.impossible_travel_alerts(empty_lake)
     assert alerts.count() == 0
-    (summary,) = rollups.threat_summary_of(empty_lake, alerts).collect()
+    counts = travel.travel_counts(empty_lake)
+    (summary,) = rollups.threat_summary_of(empty_lake, counts).collect()
     assert (summary.total_logs, summary.total_anomalies, summary.has_threats) == (0, 0, False)
-    assert rollups.incidents_by_origin(alerts).count() == 0
-    assert rollups.top_users(alerts).count() == 0
+    assert rollups.incidents_by_origin(counts).count() == 0
+    assert rollups.top_users(counts).count() == 0
 
 
 def test_timelines_and_models_on_an_empty_lake(empty_lake):

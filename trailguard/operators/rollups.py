@@ -2,7 +2,8 @@
 
 Every roll-up is a grouped aggregate, planned as a partial aggregate before
 the shuffle and a final one after it, so a hot user or country is combined
-map-side instead of landing whole in one task.
+map-side instead of landing whole in one task. Reports that only count alerts
+take them counted (column ``alerts``), as ``travel_counts`` gives them.
 """
 
 from __future__ import annotations
@@ -14,26 +15,25 @@ from pyspark.sql.window import Window
 from trailguard.operators.travel import LOGIN_EVENT, sort_alerts
 
 
+def total(counts: DataFrame) -> DataFrame:
+    """One row with the number of alerts, 0 without any."""
+    return counts.agg(F.coalesce(F.sum("alerts"), F.lit(0)).alias("alerts"))
 
-def count_rows(df: DataFrame) -> F.Column:
-    """Row count of ``df`` as a scalar-subquery column (one value, no join)."""
-    return df.select(F.count(F.lit(1))).scalar()
 
-
-def threat_summary_of(events: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One row: lake rows, alert rows and whether any alert exists."""
+def threat_summary_of(events: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row: lake rows, alerts and whether any alert exists."""
     return (
         events.agg(F.count(F.lit(1)).alias("total_logs"))
-        .select("total_logs", count_rows(alerts).alias("total_anomalies"))
+        .select("total_logs", total(counts).scalar().alias("total_anomalies"))
         .withColumn("has_threats", F.col("total_anomalies") > F.lit(0))
     )
 
 
-def incidents_by_origin(alerts: DataFrame) -> DataFrame:
-    """Alert rows per country of the earlier login, largest first."""
+def incidents_by_origin(counts: DataFrame) -> DataFrame:
+    """Alerts per country of the earlier login, largest first."""
     return (
-        alerts.groupBy(F.col("country_1").alias("Country"))
-        .agg(F.count(F.lit(1)).alias("Incidents"))
+        counts.groupBy(F.col("country_1").alias("Country"))
+        .agg(F.sum("alerts").alias("Incidents"))
         .orderBy(F.desc("Incidents"), F.asc_nulls_last("Country"))
     )
 
@@ -61,7 +61,7 @@ def alerts_per_user(alerts: DataFrame) -> DataFrame:
     )
 
 
-def top_users(alerts: DataFrame, k: int = 20) -> DataFrame:
+def top_users(counts: DataFrame, k: int = 20) -> DataFrame:
     """Users ranked 1..k by alert count, ties at the cut-off all kept.
 
     rank = 1 + users with strictly more alerts. The k-th largest count is
@@ -69,7 +69,8 @@ def top_users(alerts: DataFrame, k: int = 20) -> DataFrame:
     above it has rank <= k and every user below has rank > k. Ranks are then
     computed over the distinct counts of the kept users, at most k values.
     """
-    counts = alerts.groupBy("user_name").agg(F.count(F.lit(1)).alias("alerts"))
+    # Stored once, since the cut-off and the kept users both need it.
+    counts = counts.groupBy("user_name").agg(F.sum("alerts").alias("alerts")).checkpoint()
     cutoff = counts.orderBy(F.desc("alerts")).limit(k).select(F.min("alerts")).scalar()
     kept = counts.where(F.col("alerts") >= cutoff)
     levels = kept.groupBy("alerts").agg(F.count(F.lit(1)).alias("_users"))
@@ -85,40 +86,40 @@ def top_users(alerts: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def country_pairs(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy("country_1", "country_2").agg(
-        F.count(F.lit(1)).alias("alerts"),
+def country_pairs(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("country_1", "country_2").agg(
+        F.sum("alerts").alias("alerts"),
         F.countDistinct("user_name").alias("users"),
     )
 
 
-def daily_alerts(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy(F.to_date("login_time_1").alias("alert_date")).agg(
-        F.count(F.lit(1)).alias("alerts"),
+def daily_alerts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(F.col("login_date_1").alias("alert_date")).agg(
+        F.sum("alerts").alias("alerts"),
         F.countDistinct("user_name").alias("users"),
     )
 
 
-def gap_histogram(alerts: DataFrame, band_minutes: int = 30, max_minutes: int = 360) -> DataFrame:
-    """Alert rows per gap band [start, start + band); every band present, empty ones 0.
+def gap_histogram(counts: DataFrame, band_minutes: int = 30, max_minutes: int = 360) -> DataFrame:
+    """Alerts per gap band [start, start + band); every band present, empty ones 0.
 
     One aggregate row with a counter per band, unpivoted: a single pass with
     no join against a band table.
     """
     starts = list(range(0, max_minutes, band_minutes))
     band = F.floor(F.col("minutes_between") / band_minutes) * band_minutes
-    counters = [F.count(F.when(band == s, F.lit(1))).alias(f"band_{s}") for s in starts]
-    row = alerts.agg(*counters)
+    counters = [F.sum(F.when(band == s, F.col("alerts"))).alias(f"band_{s}") for s in starts]
+    row = counts.agg(*counters)
     cells = F.array(
-        *[F.struct(F.lit(s).cast("long").alias("bucket_start"), F.col(f"band_{s}").alias("alerts"))
+        *[F.struct(F.lit(s).cast("long").alias("bucket_start"), F.coalesce(f"band_{s}", F.lit(0)).alias("alerts"))
           for s in starts]
     )
     return row.select(F.inline(cells))
 
 
-def alerted_user_count(alerts: DataFrame) -> DataFrame:
-    return alerts.agg(
-        F.count(F.lit(1)).alias("alerts"),
+def alerted_user_count(counts: DataFrame) -> DataFrame:
+    return counts.agg(
+        F.coalesce(F.sum("alerts"), F.lit(0)).alias("alerts"),
         F.countDistinct("user_name").alias("alerted_users"),
     )
 
@@ -127,7 +128,7 @@ def is_login() -> F.Column:
     return F.col("event_name") == F.lit(LOGIN_EVENT)
 
 
-def user_profiles(events: DataFrame, alerts: DataFrame) -> DataFrame:
+def user_profiles(events: DataFrame, counts: DataFrame) -> DataFrame:
     login = is_login()
     profile = events.where(F.col("user_name").isNotNull()).groupBy("user_name").agg(
         F.count(F.lit(1)).alias("events"),
@@ -137,7 +138,7 @@ def user_profiles(events: DataFrame, alerts: DataFrame) -> DataFrame:
         F.min(F.when(login, F.col("event_time"))).alias("first_login"),
         F.max(F.when(login, F.col("event_time"))).alias("last_login"),
     )
-    per_user = alerts.groupBy("user_name").agg(F.count(F.lit(1)).alias("_alerts"))
+    per_user = counts.groupBy("user_name").agg(F.sum("alerts").alias("_alerts"))
     return profile.join(per_user, "user_name", "left").select(
         "user_name", "events", "logins", "countries", "ips", "first_login", "last_login",
         F.coalesce(F.col("_alerts"), F.lit(0)).cast("long").alias("alerts"),
@@ -198,11 +199,8 @@ def alert_participants(pairs: DataFrame) -> DataFrame:
     rows participate alike.
     """
     keys = ["event_id", "event_time", "country"]
-
-    def side(i: int) -> DataFrame:
-        return pairs.select("user_name", *[F.col(f"{k}_{i}").alias(k) for k in keys])
-
-    return side(1).unionByName(side(2)).distinct()
+    sides = [F.struct(*[F.col(f"{k}_{i}").alias(k) for k in keys]) for i in (1, 2)]
+    return pairs.select("user_name", F.inline(F.array(*sides))).distinct()
 
 
 def account_exposure(events: DataFrame, pairs: DataFrame) -> DataFrame:

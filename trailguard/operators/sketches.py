@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Relative standard deviation of the HyperLogLog++ distinct counts. At 1% the
 # 5% error budget is five standard deviations; small sets are counted almost
 # exactly by the sketch's linear-counting range.
 DISTINCT_RSD = 0.01
 
-# percentile_approx accuracy: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
-
 GAP_QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -23,38 +21,36 @@ def approx_distinct(df: DataFrame, key: str, value: str, alias: str) -> DataFram
     )
 
 
-def gap_quantiles(alerts: DataFrame, quantiles: tuple[float, ...] = GAP_QUANTILES) -> DataFrame:
-    """One row per quantile with an observed gap at about that rank; null with no alerts."""
-    probs = F.array(*[F.lit(q) for q in quantiles])
-    row = alerts.agg(
-        F.percentile_approx("minutes_between", probs, QUANTILE_ACCURACY).alias("_values")
-    )
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(q).cast("double").alias("quantile"),
-                F.element_at(F.col("_values"), i + 1).cast("long").alias("minutes"),
-            )
-            for i, q in enumerate(quantiles)
-        ]
-    )
-    return row.select(F.inline(cells))
+def gap_quantiles(counts: DataFrame, quantiles: tuple[float, ...] = GAP_QUANTILES) -> DataFrame:
+    """One row per quantile with the gap at that rank; null with no alerts.
+
+    Gaps are whole minutes below the detection window, so the ranks come from
+    one small row per gap.
+    """
+    gaps = counts.groupBy("minutes_between").agg(F.sum("alerts").alias("alerts"))
+    running = F.sum("alerts").over(Window.orderBy("minutes_between"))
+    ranked = gaps.select("minutes_between", running.alias("rank"), F.sum("alerts").over(Window.partitionBy()).alias("n"))
+    cells = [
+        F.struct(
+            F.lit(q).alias("quantile"),
+            F.min(F.when(F.col("rank") >= F.col("n") * q, F.col("minutes_between"))).alias("minutes"),
+        )
+        for q in quantiles
+    ]
+    return ranked.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
 def heavy_hitters(
-    alerts: DataFrame, key: str = "user_name", support: float = 0.01, error: float = 0.005
+    counts: DataFrame, key: str = "user_name", support: float = 0.01, error: float = 0.005
 ) -> DataFrame:
-    """Keys holding at least ``support`` of the rows, with their counts.
+    """Keys holding at least ``support`` of the alerts, with their counts.
 
-    Counts are partial aggregates combined map-side, so each task holds one
-    counter per key it sees and spills beyond memory; the reported counts are
-    exact, which meets any error bound. Keys are kept at the midpoint between
-    ``support - error`` and ``support`` of the row total, so every key at or
-    above ``support`` appears and none below ``support - error`` does.
+    The counts are exact. Keys are kept at the midpoint between
+    ``support - error`` and ``support`` of the total.
     """
-    total = alerts.select(F.count(F.lit(1))).scalar()
-    threshold = total * F.lit(support - error / 2)
-    counts = alerts.groupBy(key).agg(F.count(F.lit(1)).alias("_count"))
-    return counts.where(F.col("_count") >= threshold).select(
-        key, F.col("_count").cast("double").alias("alerts_estimate")
+    # Stored once, since the total and the kept keys both need it.
+    per_key = counts.groupBy(key).agg(F.sum("alerts").alias("alerts")).checkpoint()
+    threshold = per_key.agg(F.sum("alerts")).scalar() * F.lit(support - error / 2)
+    return per_key.where(F.col("alerts") >= threshold).select(
+        key, F.col("alerts").cast("double").alias("alerts_estimate")
     )

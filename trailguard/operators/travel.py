@@ -111,6 +111,49 @@ def travel_pairs(
     )
 
 
+def _count_pairs(cells: DataFrame, same: str | None, order: str, max_minutes: int) -> DataFrame:
+    """Pairs of one user's counted logins (``n`` a row) with different countries, ``order`` ascending.
+
+    With ``same``, only rows equal in this column pair.
+    """
+    bucket = F.floor(F.col("minute") / max_minutes)
+    keys = ["user_name", same] if same else ["user_name"]
+
+    def side(number: int, buckets: F.Column) -> DataFrame:
+        values = {"country": "country", "n": "n", "at": "minute", "order": order}
+        renamed = [F.col(column).alias(f"{name}_{number}") for name, column in values.items()]
+        return cells.select(*keys, buckets.alias("bucket"), *renamed)
+
+    earlier, later = side(1, F.explode(F.array(bucket, bucket + 1))), side(2, bucket)
+    pairs = earlier.join(later, [*keys, "bucket"]).where("order_1 < order_2 AND country_1 <> country_2")
+    return pairs.where(F.col("at_2") - F.col("at_1") < max_minutes).groupBy(
+        "user_name", "country_1", "country_2",
+        F.date_from_unix_date(F.floor(F.col("at_1") / 1440).cast("int")).alias("login_date_1"),
+        (F.col("at_2") - F.col("at_1")).alias("minutes_between"),
+    ).agg(F.sum(F.col("n_1") * F.col("n_2")).alias("alerts"))
+
+
+def travel_counts(events: DataFrame, max_minutes: int = DEFAULT_WINDOW_MINUTES) -> DataFrame:
+    """The number of ``travel_pairs`` (``alerts``) by user, countries, date of the first login and gap.
+
+    Logins are counted by user, minute and country before they are paired, so
+    twice as many logins in the same time cost no more pairs. Pairs within one
+    minute are counted by exact time, and pairs of one event id are taken off.
+    """
+    usable = "user_name IS NOT NULL AND event_id IS NOT NULL AND event_time IS NOT NULL AND country IS NOT NULL"
+    logins = select_logins(events).where(usable).withColumn("minute", minute_index("event_time"))
+
+    def counted(*keys: str) -> DataFrame:
+        return logins.groupBy("user_name", "country", "minute", *keys).agg(F.count(F.lit(1)).alias("n"))
+
+    across = _count_pairs(counted(), None, "minute", max_minutes)
+    within = _count_pairs(counted("event_time"), "minute", "event_time", max_minutes)
+    one_id = _count_pairs(counted("event_time", "event_id"), "event_id", "event_time", max_minutes)
+    signed = across.union(within).union(one_id.withColumn("alerts", -F.col("alerts")))
+    keys = [c for c in signed.columns if c != "alerts"]
+    return signed.groupBy(*keys).agg(F.sum("alerts").alias("alerts")).where("alerts > 0")
+
+
 def pair_relation(pairs: DataFrame) -> DataFrame:
     """The unlabelled pair columns, earlier login first."""
     return pairs.select(

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailguard import session
 from trailguard.operators import rollups, sketches
-from trailguard.operators.travel import label_alerts, travel_pairs
+from trailguard.operators.travel import label_alerts, travel_counts, travel_pairs
 from trailguard.sources.tables import lake_events
 
 USER_COUNTRY_HISTORY_SQL = """
@@ -47,80 +45,69 @@ FROM lake_events WHERE ip_address IS NOT NULL AND country IS NOT NULL
 GROUP BY ip_address HAVING count(DISTINCT country) >= 2
 """
 
-def _alerts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    session.prepare(spark)
-    events = lake_events(spark, tables_dir)
-    return events, label_alerts(travel_pairs(events))
-
 
-def threat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: lake rows, impossible-travel alerts, and whether there is any threat."""
-    events, alerts = _alerts(spark, tables_dir)
-    return rollups.threat_summary_of(events, alerts)
+def _alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return label_alerts(travel_pairs(lake_events(spark, tables_dir)))
 
 
-@dataclass
-class Dashboard:
-    """The threat dashboard's three outputs, all from one detection run."""
+def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return travel_counts(lake_events(spark, tables_dir))
 
-    origins: DataFrame
-    summary: DataFrame
-    active_alerts: DataFrame
 
+def threat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: lake rows, impossible-travel alerts, and whether there is any threat."""
+    return rollups.threat_summary_of(lake_events(spark, tables_dir), _counts(spark, tables_dir))
 
-def build_dashboard(events: DataFrame) -> Dashboard:
-    """Detect once, store the alerts in the checkpoint folder, derive every output.
 
-    The stored copy survives lost executors and keeps the three outputs
-    consistent with each other.
-    """
-    alerts = label_alerts(travel_pairs(events)).checkpoint(eager=True)
-    return Dashboard(
-        origins=rollups.incidents_by_origin(alerts),
-        summary=rollups.threat_summary_of(events, alerts),
-        active_alerts=rollups.active_alerts(alerts),
-    )
+def write_dashboard(events: DataFrame, out_dir: str) -> None:
+    """Write the dashboard's tables ``active_alerts``, ``summary`` and ``origins`` from one detection."""
+    alerts = label_alerts(travel_pairs(events)).checkpoint()
+    counts = alerts.withColumn("alerts", F.lit(1))
+    rollups.active_alerts(alerts).write.parquet(f"{out_dir}/active_alerts")
+    rollups.threat_summary_of(events, counts).write.parquet(f"{out_dir}/summary")
+    rollups.incidents_by_origin(counts).write.parquet(f"{out_dir}/origins")
 
 
 def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts per origin country, largest first (the dashboard's chart data)."""
-    session.prepare(spark)
-    return build_dashboard(lake_events(spark, tables_dir)).origins
+    """Write all of the dashboard's tables and return its chart data: alerts per origin, largest first."""
+    out_dir = session.new_work_dir(session.prepare(spark), "dashboard")
+    write_dashboard(lake_events(spark, tables_dir), out_dir)
+    return spark.read.parquet(f"{out_dir}/origins").orderBy(F.desc("Incidents"), "Country")
 
 
 def active_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's alert table: user, both countries and the gap, smallest gap first."""
-    session.prepare(spark)
-    return build_dashboard(lake_events(spark, tables_dir)).active_alerts
+    return rollups.active_alerts(_alerts(spark, tables_dir))
 
 
 def alerts_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollups.alerts_per_user(_alerts(spark, tables_dir)[1])
+    return rollups.alerts_per_user(_alerts(spark, tables_dir))
 
 
 def top_alerted_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollups.top_users(_alerts(spark, tables_dir)[1], 20)
+    return rollups.top_users(_counts(spark, tables_dir), 20)
 
 
 def country_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollups.country_pairs(_alerts(spark, tables_dir)[1])
+    return rollups.country_pairs(_counts(spark, tables_dir))
 
 
 def daily_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollups.daily_alerts(_alerts(spark, tables_dir)[1])
+    return rollups.daily_alerts(_counts(spark, tables_dir))
 
 
 def alert_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollups.gap_histogram(_alerts(spark, tables_dir)[1])
+    return rollups.gap_histogram(_counts(spark, tables_dir))
 
 
 def distinct_alerted_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollups.alerted_user_count(_alerts(spark, tables_dir)[1])
+    return rollups.alerted_user_count(_counts(spark, tables_dir))
 
 
 def user_login_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, alerts = _alerts(spark, tables_dir)
-    return rollups.user_profiles(events, alerts)
+    return rollups.user_profiles(lake_events(spark, tables_dir), _counts(spark, tables_dir))
 
 
 def user_country_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,8 +154,8 @@ def approx_distinct_ips_per_user(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.gap_quantiles(_alerts(spark, tables_dir)[1])
+    return sketches.gap_quantiles(_counts(spark, tables_dir))
 
 
 def approx_top_alerted_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.heavy_hitters(_alerts(spark, tables_dir)[1])
+    return sketches.heavy_hitters(_counts(spark, tables_dir))

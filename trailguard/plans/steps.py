@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from trailguard import session
 from trailguard.functions import date_parts
 from trailguard.operators import normalize
-from trailguard.operators.travel import select_logins, travel_pairs
+from trailguard.operators.rollups import total
+from trailguard.operators.travel import select_logins, travel_counts
 from trailguard.sources.tables import lake_events, trail_records
 
 LOGIN_COLUMNS = ("user_name", "event_time", "ip_address", "country", "event_name", "event_id")
@@ -62,5 +63,5 @@ def count_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: the number of impossible-travel pairs (pairs, not users)."""
     session.prepare(spark)
-    pairs = travel_pairs(lake_events(spark, tables_dir))
-    return pairs.agg(F.count(F.lit(1)).alias("total_anomalies"))
+    counts = travel_counts(lake_events(spark, tables_dir))
+    return total(counts).withColumnRenamed("alerts", "total_anomalies")
