@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trail_records", "raw_lines", "lake_events")
+TABLES = ("trail_records", "raw_lines", "lake_events", "signin_records")
 
 
 def norm(v):

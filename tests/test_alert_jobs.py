@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import alert_pairs, norm
+from helpers import alert_pairs, duckdb_rows, norm
 from trailguard.operators import travel
 from trailguard.operators.components import connected_components
 from trailguard.plans import detection, reports, steps
@@ -61,6 +61,34 @@ def test_reports_count_every_pair(spark, tables):
     assert set(rows(reports.dashboard_report(spark, folder), "Country", "Incidents")) == by_origin
 
 
+def test_activity_after_an_alert(spark, tables):
+    folder, found = tables
+    since = {}
+    for _, b, _ in found:
+        if b[3] is not None:
+            since[b[0], b[3]] = min(b[2], since.get((b[0], b[3]), b[2]))
+    want = {}
+    for user, ip, time, name in duckdb_rows(folder, "SELECT user_name, ip_address, event_time, event_name FROM lake_events"):
+        if (user, ip) in since and time is not None and time >= since[user, ip]:
+            want.setdefault((user, ip), []).append((time, name))
+    want = {
+        (*key, since[key], len(events), tuple(sorted({n for _, n in events if n is not None})), max(t for t, _ in events))
+        for key, events in want.items()
+    }
+    columns = ("user_name", "ip_address", "alert_time", "events", "actions", "last_event")
+    assert set(rows(detection.alerted_address_activity(spark, folder), *columns)) == want
+
+
+def test_alert_changes_are_the_difference_of_both_listings(spark, tables):
+    folder, found = tables
+    lake = lake_events(spark, folder)
+    assert detection.alert_changes(lake, lake).count() == 0
+    gone = found[0][0][0]
+    changes = detection.alert_changes(lake, lake.where(F.col("user_name") != gone))
+    every = Counter(pair(*p) for p in found if p[0][0] == gone)
+    assert rows(changes, *PAIR, "copies_before", "copies_after") == Counter((*p, n, 0) for p, n in every.items())
+
+
 def test_dashboard_tables_agree(spark, sf_dir, tmp_path):
     reports.write_dashboard(lake_events(spark, sf_dir), str(tmp_path))
     alerts, summary, origins = (spark.read.parquet(f"{tmp_path}/{t}") for t in ("active_alerts", "summary", "origins"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import bag, duckdb_rows
+from trailguard.operators import sketches
 from trailguard.plans import detection, records_jobs, reports
 from trailguard.schemas import RAW_LINES
 from trailguard.sources.tables import lake_events, raw_lines, trail_records
@@ -179,3 +180,9 @@ def test_address_groups_on_a_long_chain(spark):
     edges = spark.createDataFrame(rows, "user_name string, ip_address string")
     got = {r.user_name: r.group_id for r in graph.connected_users(edges).collect()}
     assert got == {**{f"u{i:03d}": "u000" for i in range(n)}, "lonely": "lonely"}
+
+
+def test_small_sets_of_many_users_are_counted_closely(spark):
+    rows = spark.range(300_000).selectExpr("id % 30000 AS user_name", "CAST(id AS STRING) AS ip_address")
+    counts = sketches.approx_distinct(rows, "user_name", "ip_address", "n")
+    assert counts.where("abs(n - 10) > 0.5").count() == 0

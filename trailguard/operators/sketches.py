@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Relative standard deviation of the HyperLogLog++ distinct counts. At 1% the
-# 5% error budget is five standard deviations; small sets are counted almost
-# exactly by the sketch's linear-counting range.
-DISTINCT_RSD = 0.01
+# Registers (log2) of the distinct-count sketches: a relative error of about
+# 0.8%, so 5% is six standard deviations. Small sets are stored as they are.
+SKETCH_SIZE = 14
 
 GAP_QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_distinct(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """Per ``key``, a HyperLogLog++ estimate of distinct non-null ``value``s."""
-    return df.groupBy(key).agg(
-        F.approx_count_distinct(value, rsd=DISTINCT_RSD).cast("double").alias(alias)
-    )
+    """Per ``key``, a HyperLogLog estimate of distinct non-null ``value``s."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_SIZE))
+    return df.groupBy(key).agg(estimate.cast("double").alias(alias))
 
 
 def gap_quantiles(counts: DataFrame, quantiles: tuple[float, ...] = GAP_QUANTILES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailguard import session
 from trailguard.functions import minute_index
-from trailguard.operators import graph, journeys, risk, timeline
+from trailguard.operators import graph, guessing, journeys, risk, timeline
 from trailguard.operators.normalize import log_files_only, normalize_records
 from trailguard.operators.travel import (
     DEFAULT_WINDOW_MINUTES,
@@ -20,8 +20,9 @@ from trailguard.operators.travel import (
     travel_pairs,
 )
 from trailguard.plans.lake_jobs import refreshed_lake
+from trailguard.schemas import PAIR_COLUMNS
 from trailguard.sources.lake import day_keys
-from trailguard.sources.tables import lake_events, trail_records
+from trailguard.sources.tables import lake_events, signin_records, trail_records
 
 LOGIN_SESSIONS_SQL = """
 WITH logins AS (
@@ -327,3 +328,62 @@ def login_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every console login scored by a model of the user's earlier countries, addresses and hours."""
     session.prepare(spark)
     return risk.score_logins(select_logins(lake_events(spark, tables_dir)))
+
+
+def risky_login_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logins with the highest risk scores, with the threshold that the scores set."""
+    return risk.risky_logins(login_risk_model(spark, tables_dir))
+
+
+def failed_login_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of failed sign-ins per user and per source address."""
+    session.prepare(spark)
+    return guessing.failed_login_bursts(guessing.login_attempts(signin_records(spark, tables_dir)))
+
+
+def guessed_password_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful sign-ins right after a burst of failures of the same user."""
+    session.prepare(spark)
+    return guessing.guessed_logins(guessing.login_attempts(signin_records(spark, tables_dir)))
+
+
+def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct alerts whose number of copies differs between two states of the lake."""
+    found = [
+        pair_relation(travel_pairs(lake)).withColumn("_after", F.lit(is_after))
+        for lake, is_after in ((before, False), (after, True))
+    ]
+    return found[0].union(found[1]).groupBy(*PAIR_COLUMNS).agg(
+        F.count_if(~F.col("_after")).alias("copies_before"), F.count_if("_after").alias("copies_after")
+    ).where("copies_before <> copies_after").select(
+        "user_name", "login_time_1", "country_1", "ip_1", "login_time_2", "country_2", "ip_2",
+        "minutes_between", "copies_before", "copies_after",
+    )
+
+
+def travel_alert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New and withdrawn alerts after loading the delivered batch into the lake."""
+    _, lake = refreshed_lake(spark, tables_dir, "changes")
+    return alert_changes(lake_events(spark, tables_dir), lake)
+
+
+def address_activity(events: DataFrame) -> DataFrame:
+    """What each user did from an address since it first raised an alert as the later login."""
+    alerts = travel_pairs(events).groupBy("user_name", F.col("ip_address_2").alias("ip_address"))
+    since = alerts.agg(F.min("event_time_2").alias("alert_time"))
+    activity = events.select("user_name", "ip_address", "event_time", "event_name")
+    return (
+        activity.join(since, ["user_name", "ip_address"])
+        .where("event_time >= alert_time")
+        .groupBy("user_name", "ip_address", "alert_time")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.sort_array(F.collect_set("event_name")).alias("actions"),
+            F.max("event_time").alias("last_event"),
+        )
+    )
+
+
+def alerted_address_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return address_activity(lake_events(spark, tables_dir))

@@ -9,6 +9,7 @@ from trailguard.schemas import EVENTS, RAW_LINES, TRAIL_RECORDS
 
 TABLE_SCHEMAS = {
     "trail_records": TRAIL_RECORDS,
+    "signin_records": TRAIL_RECORDS,
     "raw_lines": RAW_LINES,
     "lake_events": EVENTS,
 }
@@ -34,6 +35,10 @@ def trail_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trail_records")
 
 
+def signin_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "signin_records")
+
+
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_lines")
 
