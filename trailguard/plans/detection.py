@@ -168,7 +168,7 @@ def login_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("c") * F.col("c")).alias("sq"),
     )
     same_id = per_id.groupBy("user_name").agg(
-        F.sum((F.col("n") * F.col("n") - F.col("sq")) / 2).cast("long").alias("same_id_pairs")
+        F.sum(F.expr("(n * n - sq) div 2")).alias("same_id_pairs")
     )
     per_time = logins.groupBy("user_name", "event_time").agg(F.count(F.lit(1)).alias("c"))
     per_user = per_time.groupBy("user_name").agg(
@@ -179,7 +179,7 @@ def login_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_name",
         F.col("logins").cast("long").alias("logins"),
         (
-            ((F.col("logins") * F.col("logins") - F.col("sq")) / 2).cast("long")
+            F.expr("(logins * logins - sq) div 2")
             - F.col("same_id_pairs")
         ).alias("login_pairs"),
     )
