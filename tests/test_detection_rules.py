@@ -136,6 +136,22 @@ def test_band_join_equals_brute_force(spark, seed, window):
     assert sorted(tuple(r) for r in got.collect()) == plain_pairs(rows, window)
 
 
+def test_pairs_without_country_rule(spark):
+    """Every two logins of a user in the window pair, also with equal or missing countries."""
+    base = dt.datetime(2024, 3, 1)
+    rng = random.Random(7)
+    logins = [("u", f"id{k % 50}", base + dt.timedelta(seconds=rng.randrange(40_000)), rng.choice(["US", "DE", None]), "ip") for k in range(120)]
+    frame = spark.createDataFrame(logins, "user_name string, event_id string, event_time timestamp_ntz, country string, ip_address string")
+    want = sorted(
+        (a[2], b[2])
+        for a in logins
+        for b in logins
+        if a[1] != b[1] and a[2] < b[2] and b[2].replace(second=0) - a[2].replace(second=0) < dt.timedelta(minutes=90)
+    )
+    got = travel.login_pairs(frame, 90, require_country_change=False).select("event_time_1", "event_time_2")
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
 def test_hot_user_is_bucketed(spark):
     """One user with 30,000 logins 30 minutes apart, alternating countries."""
     logins = spark.range(30000).select(

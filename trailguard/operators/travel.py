@@ -2,14 +2,14 @@
 
 The pairing is an interval (band) self-join. Joining on the user alone would
 compare every login of a user with every other over all history, which is
-quadratic on a busy account. Instead each login gets a time bucket of
-``bucket_minutes``; the earlier side of a pair is copied into its own bucket
-and the next ``reach`` buckets, the later side stays in its own, and the
-equi-join runs on (user, bucket). A pair less than ``max_minutes`` apart
-falls in exactly one of the earlier side's buckets, so each pair is produced
-once and no deduplication is needed (duplicated rows must still multiply).
-Smaller buckets spread a hot user over more join keys at the cost of more
-copies of the earlier side; adaptive execution splits what is left skewed.
+quadratic on a busy account. Instead the logins first shrink to their distinct
+(user, minute, country) cells, and only cells are compared with each other:
+those of one time bucket with the next ``reach`` buckets. However many logins a
+busy account has, it has no more cells than minutes and countries. The logins
+then join the cells that meet, by equality on user, minute and country, so a hot
+user is spread over as many keys as it has cells and rows are matched only where
+they make a pair. Each pair lies in exactly one pair of cells, so none comes
+twice and duplicated rows still multiply.
 """
 
 from __future__ import annotations
@@ -33,11 +33,25 @@ def select_logins(events: DataFrame, event_name: str = LOGIN_EVENT) -> DataFrame
     return events.where(F.col("event_name") == F.lit(event_name))
 
 
-def _bucketed(logins: DataFrame, columns: list[str], width: int) -> DataFrame:
-    return logins.select(
-        *columns,
-        minute_index("event_time").alias("_minute"),
-    ).withColumn("_bucket", F.floor(F.col("_minute") / F.lit(width)).cast("long"))
+def _meeting_cells(logins: DataFrame, cell: list[str], max_minutes: int, width: int) -> DataFrame:
+    """Pairs of distinct ``cell`` values (suffixes _1 and _2) of one user that are close enough in time.
+
+    With the country in ``cell``, only cells of different countries meet.
+    """
+    reach = (max_minutes - 1) // width + 1
+    bucket = F.floor(F.col("_minute") / F.lit(width)).cast("long")
+    cells = logins.select("user_name", *cell).distinct()
+    earlier = cells.select(
+        "user_name",
+        *[F.col(c).alias(f"{c}_1") for c in cell],
+        F.explode(F.sequence(bucket, bucket + F.lit(reach))).alias("_bucket"),
+    )
+    later = cells.select("user_name", *[F.col(c).alias(f"{c}_2") for c in cell], bucket.alias("_bucket"))
+    gap = F.col("_minute_2") - F.col("_minute_1")
+    meet = (gap >= 0) & (gap < F.lit(max_minutes))
+    if "country" in cell:
+        meet &= F.col("country_1") != F.col("country_2")
+    return earlier.join(later, ["user_name", "_bucket"]).where(meet).drop("_bucket")
 
 
 def login_pairs(
@@ -61,40 +75,24 @@ def login_pairs(
     width = int(bucket_minutes or max_minutes)
     if width <= 0:
         raise ValueError("bucket_minutes must be positive")
-    reach = (max_minutes - 1) // width + 1
     columns = list(dict.fromkeys([*SIDE_COLUMNS, *carry]))
     required = F.col("user_name").isNotNull() & F.col("event_id").isNotNull()
     required &= F.col("event_time").isNotNull()
+    cell = ["_minute"]
     if require_country_change:
         required &= F.col("country").isNotNull()
-    keyed = _bucketed(logins.where(required), columns, width)
-
-    earlier = keyed.select(
-        *[F.col(c).alias(f"{c}_1") for c in columns],
-        F.col("_minute").alias("_minute_1"),
-        F.explode(F.sequence(F.col("_bucket"), F.col("_bucket") + F.lit(reach))).alias("_bucket_1"),
-    )
-    later = keyed.select(
-        *[F.col(c).alias(f"{c}_2") for c in columns],
-        F.col("_minute").alias("_minute_2"),
-        F.col("_bucket").alias("_bucket_2"),
-    )
-    gap = F.col("_minute_2") - F.col("_minute_1")
-    condition = (
-        (F.col("user_name_1") == F.col("user_name_2"))
-        & (F.col("_bucket_1") == F.col("_bucket_2"))
-        & (F.col("event_id_1") != F.col("event_id_2"))
-        & (F.col("event_time_1") < F.col("event_time_2"))
-        & (gap < F.lit(max_minutes))
-    )
-    if require_country_change:
-        condition &= F.col("country_1") != F.col("country_2")
-    pairs = earlier.join(later, condition, "inner")
-    side = [f"{c}_{i}" for i in (1, 2) for c in columns if c != "user_name"]
-    return pairs.select(
-        F.col("user_name_1").alias("user_name"),
-        *side,
-        gap.alias("minutes_between"),
+        cell.append("country")
+    usable = logins.where(required).select(*columns, minute_index("event_time").alias("_minute"))
+
+    pairs = _meeting_cells(usable, cell, max_minutes, width)
+    for i in (1, 2):
+        side = usable.select("user_name", *[F.col(c).alias(f"{c}_{i}") for c in [*columns, "_minute"] if c != "user_name"])
+        pairs = pairs.join(side, ["user_name", *[f"{c}_{i}" for c in cell]])
+    distinct_events = (F.col("event_id_1") != F.col("event_id_2")) & (F.col("event_time_1") < F.col("event_time_2"))
+    return pairs.where(distinct_events).select(
+        "user_name",
+        *[f"{c}_{i}" for i in (1, 2) for c in columns if c != "user_name"],
+        (F.col("_minute_2") - F.col("_minute_1")).alias("minutes_between"),
     )
 
 
