@@ -33,6 +33,11 @@ def record_content() -> F.Column:
     return F.struct(*[F.col(c) for c in RAW_COLUMNS])
 
 
+def content_digest() -> F.Column:
+    """A short stand-in for ``record_content`` where contents are only told apart."""
+    return F.sha2(F.to_json(record_content()), 256)
+
+
 def first_arrivals(records: DataFrame) -> DataFrame:
     """One row per distinct record content: the copy received first.
 
@@ -52,7 +57,7 @@ def event_id_versions(records: DataFrame) -> DataFrame:
     with_id = records.where(F.col("eventID").isNotNull())
     return with_id.groupBy("eventID").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct(record_content()).alias("versions"),
+        F.countDistinct(content_digest()).alias("versions"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
