@@ -18,7 +18,7 @@ from trailguard.sources.lake import append_micro_batch
 from trailguard.sources.rawjson import parse_json_lines
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, once: bool) -> StreamingQuery:
+def start_writer(writer: DataStreamWriter, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")).start()
 
@@ -38,7 +38,7 @@ def start_lake_ingest(
         append_micro_batch(batch, lake_dir, stream, batch_id)
 
     rows = normalize_records(log_files_only(records))
-    return _start(rows.writeStream.foreachBatch(append), checkpoint, once)
+    return start_writer(rows.writeStream.foreachBatch(append), checkpoint, once)
 
 
 def start_line_ingest(
@@ -60,6 +60,6 @@ def start_line_ingest(
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     root = checkpoint_root.rstrip("/")
     return [
-        _start(good.writeStream.format("parquet").option("path", records_dir), f"{root}/records", once),
-        _start(bad.writeStream.format("parquet").option("path", quarantine_dir), f"{root}/quarantine", once),
+        start_writer(good.writeStream.format("parquet").option("path", records_dir), f"{root}/records", once),
+        start_writer(bad.writeStream.format("parquet").option("path", quarantine_dir), f"{root}/quarantine", once),
     ]

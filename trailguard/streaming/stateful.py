@@ -1,6 +1,6 @@
 """Live impossible-travel detection and record dedup over a record stream.
 
-Each job is a ``foreachBatch`` function. Its outputs and state are Parquet
+The detector is a ``foreachBatch`` function. Its outputs and state are Parquet
 tables partitioned by micro-batch id: a batch writes its outputs first and a
 one-row ``meta`` entry last, and a batch counts as done once its meta entry
 exists. State is read from the latest done batch before the current one, so
@@ -15,10 +15,14 @@ files gives it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trailguard.operators.normalize import log_files_only, normalize_records
 from trailguard.operators.timeline import max_of_earlier
@@ -28,7 +32,7 @@ from trailguard.operators.travel import (
     select_logins,
     travel_pairs,
 )
-from trailguard.schemas import ALERT_COLUMNS, TRAIL_RECORDS
+from trailguard.schemas import ALERT_COLUMNS, RAW_COLUMNS, TRAIL_RECORDS
 from trailguard.streaming.batches import (
     BATCH_COLUMN,
     latest_batch,
@@ -36,6 +40,7 @@ from trailguard.streaming.batches import (
     read_batches,
     write_batch,
 )
+from trailguard.streaming.ingest import start_writer
 
 DEFAULT_ALLOWANCE_MINUTES = 60
 
@@ -86,8 +91,8 @@ LOGIN_BUFFER = T.StructType(
     ]
 )
 
-SEEN = T.StructType([T.StructField("eventID", S)])
-DEDUP_META = T.StructType([T.StructField("rows", L)])
+# Keeps state on disk, so that it may outgrow an executor's memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class BatchJob:
@@ -122,13 +127,7 @@ class BatchJob:
         raise NotImplementedError
 
     def start(self, stream: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", checkpoint
-        )
-        writer = writer.trigger(availableNow=True) if once else writer.trigger(
-            processingTime="1 minute"
-        )
-        return writer.start()
+        return start_writer(stream.writeStream.foreachBatch(self.process), checkpoint, once)
 
 
 class TravelStream(BatchJob):
@@ -258,45 +257,51 @@ def hourly_alert_counts(alerts: DataFrame) -> DataFrame:
     )
 
 
-class DedupStream(BatchJob):
+def _first_arrival(
+    key: tuple[str], batches: Iterator[pd.DataFrame], passed: GroupState
+) -> Iterator[pd.DataFrame]:
+    """The earliest of an id's records in this micro-batch, unless an earlier one passed a record."""
+    first = None
+    for batch in batches:
+        if not passed.exists:
+            # File names compare by code point, which is also their binary order.
+            earliest = batch.sort_values(["received_at", "file_name"], kind="stable").head(1)
+            both = earliest if first is None else pd.concat([first, earliest])
+            first = both.sort_values(["received_at", "file_name"], kind="stable").head(1)
+    if first is not None:
+        passed.update((True,))
+        yield first
+
+
+class DedupStream:
     """Pass each record id's first arrival once; records without an id all pass.
 
     Within a micro-batch the earliest arrival of an id wins (smallest file
-    name on a tie); ids passed by an earlier batch are dropped. The state is
-    the set of ids passed so far.
+    name on a tie); ids passed by an earlier batch are dropped. Which ids have
+    passed is kept in Spark's state store, where a micro-batch looks up only its
+    own ids, however many came before. Output goes to the Parquet file sink,
+    whose log keeps a restart from passing an id twice.
     """
 
-    meta_schema = DEDUP_META
+    def __init__(self, out_dir: str):
+        self.path = f"{out_dir.rstrip('/')}/records"
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        records = log_files_only(batch).select(*TRAIL_RECORDS.fieldNames())
-        with_id = records.where(F.col("eventID").isNotNull())
-        arrival = F.struct(F.col("received_at"), F.col("file_name"))
-        first = (
-            with_id.groupBy("eventID")
-            .agg(F.min_by(F.struct(*TRAIL_RECORDS.fieldNames()), arrival).alias("_row"))
-            .select("_row.*")
+    def start(self, stream: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
+        stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+        records = log_files_only(stream).select(*TRAIL_RECORDS.fieldNames())
+        content = T.StructType([TRAIL_RECORDS[c] for c in RAW_COLUMNS])
+        # The record itself passes through as one text, so Python handles four plain columns.
+        packed = records.where(F.col("eventID").isNotNull()).select(
+            "eventID", "received_at", "file_name", F.to_json(F.struct(*RAW_COLUMNS)).alias("content")
         )
-        prev_id, _ = self.previous(spark, batch_id)
-        if prev_id is not None:
-            first = first.join(self._seen_before(spark, batch_id), "eventID", "left_anti")
-        first = first.persist()
-        try:
-            write_batch(first.select("eventID"), self.path("seen"), batch_id)
-            passed = first.unionByName(records.where(F.col("eventID").isNull()))
-            write_batch(passed, self.path("records"), batch_id)
-            n = read_batch(spark, self.path("records"), TRAIL_RECORDS, batch_id).count()
-            write_batch(spark.createDataFrame([(n,)], DEDUP_META), self.path("meta"), batch_id)
-        finally:
-            first.unpersist()
-
-    def _seen_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        meta = read_batches(spark, self.path("meta"), DEDUP_META, batch_id)
-        seen = read_batches(spark, self.path("seen"), SEEN, batch_id)
-        if BATCH_COLUMN not in seen.columns:
-            return spark.createDataFrame([], SEEN)
-        return seen.join(meta.select(BATCH_COLUMN), BATCH_COLUMN, "left_semi").select("eventID")
+        first = packed.groupBy("eventID").applyInPandasWithState(
+            _first_arrival, packed.schema, "passed boolean", "append", GroupStateTimeout.NoTimeout
+        )
+        unpacked = first.select(F.from_json("content", content).alias("content"), "file_name", "received_at")
+        passed = unpacked.select("content.*", "file_name", "received_at").unionByName(
+            records.where(F.col("eventID").isNull())
+        )
+        return start_writer(passed.writeStream.format("parquet").option("path", self.path), checkpoint, once)
 
     def records(self, spark: SparkSession) -> DataFrame:
-        return self.done(spark, "records", TRAIL_RECORDS)
+        return spark.read.schema(TRAIL_RECORDS).parquet(self.path)
