@@ -76,7 +76,6 @@ TRAVEL_META = T.StructType(
     [
         T.StructField("max_event_time", TS),
         T.StructField("total_logs", L),
-        T.StructField("alerts", L),
     ]
 )
 
@@ -219,9 +218,7 @@ class TravelStream(BatchJob):
         finally:
             both.unpersist()
             marked.unpersist()
-        # Read with the declared schema: a batch without alerts writes no data file.
-        alerts_n = read_batch(spark, self.path("alerts"), ALERTS, batch_id).count()
-        meta = spark.createDataFrame([(new_max, int(stats["_n"]), alerts_n)], TRAVEL_META)
+        meta = spark.createDataFrame([(new_max, int(stats["_n"]))], TRAVEL_META)
         write_batch(meta, self.path("meta"), batch_id)
 
     def alerts(self, spark: SparkSession) -> DataFrame:
