@@ -172,6 +172,18 @@ def test_scores_by_single_words_are_exact(spark, docs, empty):
     assert scoring.text_scores(empty, scoring.F.lit(True), scoring.F.lit(False)).count() == 0
 
 
+def test_scores_know_rare_word_pairs(spark):
+    # 1,500 words, each always followed by the same one, so that no word is frequent.
+    names = [f"w{k}" for k in range(3000)]
+    pairs = [names[k : k + 2] for k in range(0, 3000, 2)]
+    rows = [(k, " ".join(w for p in random.Random(k).sample(pairs, 300) for w in p), None, None) for k in range(60)]
+    rows += [(60, " ".join(w for p in pairs[:50] for w in p), None, None), (61, " ".join(w for p in pairs[:50] for w in reversed(p)), None, None)]
+    found = scoring.text_scores(spark.createDataFrame(rows, SCHEMA), scoring.F.expr("doc_id < 60"), scoring.F.expr("doc_id % 4 = 0"))
+    scores = {r.doc_id: r for r in found.where("doc_id >= 60").collect()}
+    assert scores[60].base_score == pytest.approx(scores[61].base_score)
+    assert scores[60].score > scores[61].score + 50 * 2
+
+
 def test_pieces_equal_greedy_matching():
     pieces = {"▁", "▁a", "a", "b", "ab", "abc", "bcd", "cde", "▁abcde", "d", "e", "xyz"}
     counter, pick = tokens.PieceCounter(pieces), random.Random(3)

@@ -1,128 +1,158 @@
 """Log probability of texts under a word model with deleted interpolation.
 
-The model mixes two maximum-likelihood estimates of each word: its share of all
-words, and how often it follows the word before. How far the second is trusted
-depends on how often that context occurs; expectation-maximisation learns one
-weight for each bucket of context frequency from counts held out of the
-estimates.
-
-Every word is counted, however many there are: the counts stay distributed and
-meet the texts block by block. Only words that make up at least one in
-``1 / FREQUENT`` of the corpus have contexts of their own. There can't be more
-of them than that number, so the table of pairs has a fixed size. All rarer
-words share one class, in which each has its share of the class.
+The model mixes two estimates of each word: its share of all words, and how
+often it follows the word before. How far the second is trusted depends on how
+often that word before occurs; expectation-maximisation learns one weight for
+each bucket of its frequency from texts held out of the estimates.
+
+Every word and every pair of neighbours is counted, however many there are.
+Texts are dealt into blocks. A block sends each of its words and pairs once,
+with their number, to the range of hashes they fall in, and gets their counts in
+the whole corpus back in the same order, so the hashes travel only one way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailguard.llm.text import LOWER, Texts, texts
+from trailguard.llm.text import BASE, LOWER, mixed, texts
 from trailguard.session import new_work_dir
 from trailguard.sources.tables import read_table
 
-FREQUENT = 1 / 1000
 BLOCK_BYTES = 16 << 20
 #: Of the training texts, those in one of so many folds are held out to learn the weights.
 FOLDS = 4
-END = np.uint64(1)
-
-
-def tokens(part: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and row of every lower-cased word, each text closed by one end token."""
-    closing = part.first_word[1:]
-    words = np.insert(part.word_hashes(LOWER), closing, END)
-    return words, np.insert(part.word_row, closing, np.arange(len(part)))
-
-
-class Contexts:
-    """Classes of words: each frequent word, all others together, and the start of a text."""
-
-    def __init__(self, frequent: np.ndarray):
-        self.frequent = np.sort(frequent)
-        self.other, self.start = len(frequent), len(frequent) + 1
-
-    def classes(self, words: np.ndarray) -> np.ndarray:
-        if not self.other:
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.frequent, words), self.other - 1)
-        return np.where(self.frequent[at] == words, at, self.other)
-
-    def before(self, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Class of the token before each; a text begins after its start."""
-        previous = np.append(self.start, classes[:-1])
-        previous[np.append(True, rows[1:] != rows[:-1])] = self.start
-        return previous
-
-
-def block_words(docs: DataFrame) -> DataFrame:
-    """(block, word, n) of the words in each block's texts, with their count in training texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, list] = {}
-        for batch in batches:
-            training, blocks = (batch[c].to_numpy(zero_copy_only=False) for c in ("training", "block"))
-            for part in texts(batch["text"]):
-                words, rows = tokens(part)
-                for block in np.unique(blocks[part.first_row : part.first_row + len(part)]).tolist():
-                    own = blocks[rows + part.first_row] == block
-                    found.setdefault(block, []).append(merged(words[own], training[rows[own] + part.first_row].astype(np.int64)))
-        for block, pieces in found.items():
-            words, n = merged(*map(np.concatenate, zip(*pieces)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block)), pa.array(words.view(np.int64)), pa.array(n)], names=["block", "word", "n"])
-
-    return docs.repartition("block").mapInArrow(count, "block long, word long, n long")
-
-
-def merged(words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    unique, at = np.unique(words, return_inverse=True)
-    return unique, np.bincount(at, n, len(unique)).astype(np.int64)
-
-
-def pair_counts(docs: DataFrame, contexts: Contexts) -> np.ndarray:
-    """How often each class follows each context in training texts: estimation counts, then held-out counts."""
-    size = contexts.other + 2
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * size * size, np.int64)
-        for batch in batches:
-            held = batch["held"].to_numpy(zero_copy_only=False).astype(np.int64)
-            for part in texts(batch["text"]):
-                words, rows = tokens(part)
-                classes = contexts.classes(words)
-                cells = (held[rows + part.first_row] * size + contexts.before(classes, rows)) * size + classes
-                total += np.bincount(cells, minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
-
-    total = np.zeros(2 * size * size)
-    rows = docs.where("training").select("text", "held").mapInArrow(count, "cell long, n long")
-    for cell, n in rows.groupBy("cell").agg(F.sum("n")).collect():
-        total[cell] = n
-    return total.reshape(2, size, size)
-
-
-def learned_weights(pairs: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Weight of the pair estimate for each context, by expectation-maximisation in its frequency bucket."""
-    estimate, held = pairs
-    context = estimate.sum(1)
-    alone = estimate.sum(0) / max(estimate.sum(), 1)
-    follows = estimate / np.maximum(context, 1)[:, None]
-    buckets = np.floor(np.log2(context + 1)).astype(int)
-    weights = np.zeros(len(context))
-    for bucket in np.unique(buckets[context > 0]):
-        own = buckets == bucket
-        weight = 0.5
-        for _ in range(rounds):
-            both = weight * follows[own] + (1 - weight) * alone
-            share = np.divide(weight * follows[own], both, out=np.zeros_like(both), where=both > 0)
-            weight = (held[own] * share).sum() / held[own].sum() if held[own].sum() else weight
-        weights[own] = min(weight, 0.999)
+#: What the texts of a block are for; the block's number modulo ROLES tells.
+ESTIMATE, HELD, SCORED = range(ROLES := 3)
+#: Hashes of words are even and those of pairs odd. The end of a text also stands before the next one's first word.
+ODD, END = np.uint64(1), np.uint64(0)
+#: Ratios of the two estimates are added up in so many steps for each doubling.
+STEPS = 32
+
+
+def packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: small or sorted numbers compress well that way."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def grams(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of all words and pairs; the place in them of each token and of its pair with the one before; its row.
+
+    Words are lower-cased, and each text is closed by one end token.
+    """
+    words, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for part in texts(column):
+        closing = part.first_word[1:]
+        words.append(np.insert(part.word_hashes(LOWER) & ~ODD, closing, END))
+        rows.append(np.insert(part.word_row, closing, np.arange(len(part))) + part.first_row)
+    tokens = np.concatenate(words)
+    pairs = mixed(np.append(END, tokens[:-1]) * BASE + tokens) | ODD
+    keys, at = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
+    return keys, at[: len(tokens)], at[len(tokens) :], np.concatenate(rows)
+
+
+def gram_counts(docs: DataFrame, ranges: int) -> DataFrame:
+    """(block, range, total, estimate, sizes): training counts of each block's words and pairs, in the order of their hashes.
+
+    ``estimate`` leaves out held texts and is there for their blocks only.
+    Over all rows, ``sizes`` add up to the tokens, distinct words and words met
+    once, of all training texts and then of those for estimates.
+    """
+
+    def sent(rows: pa.Table) -> pa.Table:
+        block = rows["block"][0].as_py()
+        keys, word, pair, _ = grams(rows["text"])
+        n = np.bincount(word, minlength=len(keys)) + np.bincount(pair, minlength=len(keys))
+        n = n.astype(np.int64) * (block % ROLES != SCORED)
+        range_of = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        starts = np.flatnonzero(np.append(True, range_of[1:] != range_of[:-1]))
+        ends = np.append(starts[1:], len(keys))
+        pieces = [[packed(x[a:b]) for a, b in zip(starts, ends)] for x in (keys, n)]
+        arrays = [pa.array(np.full(len(starts), block)), pa.array(range_of[starts].astype(np.int64)), *(pa.array(x, pa.binary()) for x in pieces)]
+        return pa.Table.from_arrays(arrays, names=["block", "range", "keys", "n"])
+
+    def added(rows: pa.Table) -> pa.Table:
+        blocks = rows["block"].to_numpy()
+        keys = [unpacked(x, np.uint64) for x in rows["keys"].to_pylist()]
+        n = np.concatenate([unpacked(x, np.int64) for x in rows["n"].to_pylist()])
+        ends = np.cumsum(list(map(len, keys)))
+        unique, at = np.unique(np.concatenate(keys), return_inverse=True)
+        for_estimate = np.repeat(blocks % ROLES == ESTIMATE, np.diff(ends, prepend=0))
+        total, estimate = (np.bincount(at, x, len(unique)).astype(np.int64) for x in (n, n * for_estimate))
+        words = unique & ODD == 0
+        sizes = [int(x) for c in (total[words], estimate[words]) for x in (c.sum(), (c > 0).sum(), (c == 1).sum())]
+        own = np.split(at, ends[:-1])
+        arrays = [
+            rows["block"],
+            rows["range"],
+            pa.array([packed(total[x]) for x in own], pa.binary()),
+            pa.array([packed(estimate[x]) if b % ROLES == HELD else None for b, x in zip(blocks, own)], pa.binary()),
+            pa.array([sizes] + [None] * (len(own) - 1), pa.list_(pa.int64())),
+        ]
+        return pa.Table.from_arrays(arrays, names=["block", "range", "total", "estimate", "sizes"])
+
+    found = docs.select("block", "text").groupBy("block").applyInArrow(sent, "block long, range long, keys binary, n binary")
+    return found.groupBy("range").applyInArrow(added, "block long, range long, total binary, estimate binary, sizes array<long>")
+
+
+def in_order(counts: pa.Table, column: str) -> np.ndarray:
+    """A block's counts, from all ranges."""
+    return np.concatenate([unpacked(x, np.int64) for x in counts.sort_by("range")[column].to_pylist()])
+
+
+def alone(c: np.ndarray, tokens: int, distinct: int, once: int) -> np.ndarray:
+    """Probability of words by their own count. Words met once stand for those never met: that share goes to all alike."""
+    unseen = max(once, 1) / tokens if tokens else 1.0
+    return (1 - unseen) * c / max(tokens, 1) + unseen / (distinct + 1)
+
+
+def bucket(context: np.ndarray) -> np.ndarray:
+    return np.log2(context + 1).astype(np.int64)
+
+
+def before(word: np.ndarray, end: int) -> np.ndarray:
+    return np.append(end, word[:-1])
+
+
+def learned_weights(docs: DataFrame, counts: DataFrame, sizes: list[int], rounds: int = 100) -> np.ndarray:
+    """Weight of the pair estimate for each bucket of context frequency, by expectation-maximisation over all held texts.
+
+    The weight depends only on how the two estimates of each held token relate.
+    Tokens of nearly the same ratio are added up, and their mean ratio is used.
+    """
+
+    def ratios(rows: pa.Table, counts_of: pa.Table) -> pa.Table:
+        _, word, pair, _ = grams(rows["text"])
+        c = in_order(counts_of, "estimate")
+        context = c[before(word, 0)]
+        seen = context > 0
+        ratio = c[pair][seen] / context[seen] / alone(c[word][seen], *sizes)
+        step = np.where(ratio > 0, np.round(np.log2(np.maximum(ratio, 1e-300)) * STEPS), -(1 << 20)).astype(np.int64)
+        cells, at = np.unique(bucket(context[seen]) << 32 | step + (1 << 21), return_inverse=True)
+        arrays = [cells, np.bincount(at, minlength=len(cells)).astype(np.int64), np.bincount(at, ratio, len(cells))]
+        return pa.Table.from_arrays(list(map(pa.array, arrays)), names=["cell", "n", "ratio"])
+
+    held = F.col("block") % ROLES == HELD
+    texts_by_block = docs.where(held).select("block", "text").groupBy("block")
+    found = texts_by_block.cogroup(counts.where(held).select("block", "range", "estimate").groupBy("block")).applyInArrow(ratios, "cell long, n long, ratio double")
+    cells = np.array([tuple(r) for r in found.groupBy("cell").agg(F.sum("n"), F.sum("ratio")).collect()]).reshape(-1, 3)
+    buckets, n, ratio = cells[:, 0].astype(np.int64) >> 32, cells[:, 1], cells[:, 2] / cells[:, 1]
+    weights, weight = np.zeros(64), 0.5
+    for k in range(64):
+        # A bucket that no held text meets takes the weight of the one below.
+        if (own := buckets == k).any():
+            weight = 0.5
+            for _ in range(rounds):
+                weight = (n[own] * weight * ratio[own] / (weight * ratio[own] + 1 - weight)).sum() / n[own].sum()
+                weight = min(weight, 0.999)
+        weights[k] = weight
     return weights
 
 
@@ -136,52 +166,33 @@ def text_scores(docs: DataFrame, training: Column, held: Column) -> DataFrame:
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "scores")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
-    docs = docs.select("doc_id", "text", training.alias("training"), held.alias("held"), block.alias("block"))
+    ranges = size // BLOCK_BYTES + 1
+    role = F.when(training, F.when(held, HELD).otherwise(ESTIMATE)).otherwise(SCORED)
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ranges)) * ROLES + role
+    docs = docs.select("doc_id", "text", block.cast("long").alias("block"))
 
-    everywhere = Window.partitionBy("word")
-    counted = block_words(docs).withColumn("c", F.sum("n").over(everywhere)).withColumn("own", F.min("block").over(everywhere) == F.col("block"))
-    counted.select("block", "word", "c", "own").write.parquet(f"{path}/counts")
+    gram_counts(docs, ranges).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
-    seen = counts.where("own AND c > 0")
-    total, distinct, single = seen.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1)).first()
-    frequent = seen.where(F.col("c") >= max(1.0, FREQUENT * total)).select("word", "c").collect()
-    contexts = Contexts(np.array([r.word for r in frequent], np.int64).view(np.uint64))
-    pairs = pair_counts(docs, contexts)
-    weights = learned_weights(pairs)
-
-    # Words met once stand for those never met: that share goes to all words alike.
-    unseen = max(single, 1) / max(total, 1) if total else 1.0
-    by_hash = {np.int64(r.word).view(np.uint64): r.c for r in frequent}
-    alone = np.array([(1 - unseen) * by_hash[w] / total + unseen / (distinct + 1) for w in contexts.frequent])
-    alone = np.append(alone, max(1 - alone.sum(), 1e-12))
-    both = pairs.sum(0)
-    follows = both[:, : contexts.other + 1] / np.maximum(both.sum(1), 1)[:, None]
-    weights = np.where(both.sum(1) > 0, weights, 0)[:, None]
-    classes = np.log10(weights * follows + (1 - weights) * alone)
-
-    def score(texts_of: pa.Table, counts_of: pa.Table) -> pa.Table:
-        order = np.argsort(keys := counts_of["word"].to_numpy().view(np.uint64))
-        keys, known = keys[order], counts_of["c"].to_numpy()[order]
-        columns: list[list[np.ndarray]] = [[], [], [], []]
-        for part in texts(texts_of["text"]):
-            words, rows = tokens(part)
-            c = known[np.searchsorted(keys, words)]
-            kind = contexts.classes(words)
-            within = np.log10(((1 - unseen) * c / max(total, 1) + unseen / (distinct + 1)) / alone[kind])
-            value = classes[contexts.before(kind, rows), kind] + np.where(kind == contexts.other, within, 0)
-            base = np.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))
-            for column, x in zip(columns, (None, c > 0, base, value)):
-                column.append(np.bincount(rows, x, len(part)))
-        n, n_known, base, value = map(np.concatenate, columns)
+    sizes = [x or 0 for x in counts.agg(*[F.sum(F.col("sizes")[k]) for k in range(6)]).first()]
+    total, distinct, _ = sizes[:3]
+    weights = learned_weights(docs, counts, sizes[3:])
+
+    def score(rows: pa.Table, counts_of: pa.Table) -> pa.Table:
+        _, word, pair, row = grams(rows["text"])
+        counted = in_order(counts_of, "total")
+        c, context = counted[word], counted[before(word, 0)]
+        weight = np.where(context > 0, weights[bucket(context)], 0)
+        value = np.log10(weight * counted[pair] / np.maximum(context, 1) + (1 - weight) * alone(c, *sizes[:3]))
+        base = np.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))
+        n, n_known, base, value = (np.bincount(row, x, len(rows)) for x in (None, c > 0, base, value))
         fixed = pa.array(np.full(len(n), total, np.int64))
-        arrays = [texts_of["doc_id"], pa.array(n), pa.array(n_known.astype(np.int64)), fixed, pa.array(base), pa.array(value)]
+        arrays = [rows["doc_id"], pa.array(n), pa.array(n_known.astype(np.int64)), fixed, pa.array(base), pa.array(value)]
         return pa.Table.from_arrays(arrays, names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    texts_by_block = docs.select("block", "doc_id", "text").groupBy("block")
-    return texts_by_block.cogroup(counts.select("block", "word", "c").groupBy("block")).applyInArrow(score, schema)
+    texts_by_block = docs.groupBy("block")
+    return texts_by_block.cogroup(counts.select("block", "range", "total").groupBy("block")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
