@@ -133,6 +133,15 @@ def test_personal_data_and_disclosing_words_are_masked(spark, docs):
     assert unchanged == Counter((r[0], r[1]) for r in ODD)
 
 
+def test_words_disclose_a_value_of_one_document(spark):
+    # A made-up name and address, both in one document only, among words that all documents share.
+    rows = [(k, "the letter was sent to everyone at home", None, None) for k in range(400)]
+    rows += [(400, "the letter was sent to Zorro at zz@site.example", None, None)]
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert masked[400] == "the letter was sent to [TERM] at [EMAIL]"
+    assert all(masked[k] == rows[k][1] for k in range(400))
+
+
 def test_mixing_meets_targets_and_repeats_itself(spark, docs, empty):
     rows = [(k, prose(k, 20), f"s{k % 3}", None) for k in range(3000)]
     frame = spark.createDataFrame(rows, SCHEMA)

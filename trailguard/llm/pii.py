@@ -4,8 +4,10 @@ Patterns find e-mail and IP addresses, card and phone numbers. These values
 are the protected entities. A word that stands near one of them discloses it
 as far as seeing the word makes the value more likely: the pointwise mutual
 information of the two over the corpus, as a share of the information in the
-value itself. At 1 the word occurs only where the value does, so that the word
-alone identifies it. Words above a threshold are masked near the value:
+value itself. Near 1 the word occurs only where the value does, so that the word
+alone identifies it. The estimate is smoothed, so that it also holds for values
+and words of one or two documents: the fewer there are, the less is concluded.
+Words above a threshold are masked near the value:
 removed if they disclose nearly all of it, else generalised.
 
 Everything here is DataFrame functions; the texts never leave the JVM.
@@ -34,8 +36,8 @@ CUT_TERM = r"(?<=[^\p{L}\p{N}])[\p{L}\p{N}]+"
 
 #: Words within so many characters of a value count as near it.
 NEAR = 60
-#: A word must stand near a value in so many documents before the two are seen as connected.
-SUPPORT = 3
+#: Before any is counted, a word is taken to have been in so many documents that hold a value no more often than others do.
+PRIOR = 2
 GENERALISE, REMOVE = 0.8, 0.95
 
 
@@ -139,13 +141,14 @@ def nearby_terms(values: DataFrame) -> DataFrame:
 def disclosing_terms(docs: DataFrame, near: DataFrame, n_docs: Column) -> DataFrame:
     """(entity, term, disclosure) of the pairs whose disclosure reaches the lower threshold."""
     held = near.groupBy("entity", "term", "key").agg(F.lit(1).alias("_"))
-    together = held.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
+    together = held.groupBy("entity", "term").agg(F.count("*").alias("together"))
     with_entity = near.groupBy("entity", "key").agg(F.lit(1).alias("_")).groupBy("entity").agg(F.count("*").alias("with_entity"))
     # Counted before the join: a common word costs one row for each task, not one for each document.
     terms = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
     with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))
     information = F.log2(n_docs / F.col("with_entity"))
-    mutual = F.log2(F.col("together") * n_docs / (F.col("with_entity") * F.col("with_term")))
+    expected = F.col("with_entity") / n_docs
+    mutual = F.log2((F.col("together") + PRIOR * expected) / (F.col("with_term") + PRIOR) / expected)
     return (
         together.join(with_entity, "entity")
         .join(with_term, "term")
