@@ -142,6 +142,15 @@ def test_words_disclose_a_value_of_one_document(spark):
     assert all(masked[k] == rows[k][1] for k in range(400))
 
 
+def test_disclosing_words_are_masked_in_the_whole_document(spark):
+    # A made-up name and address. The name never stands near the address.
+    far = "the letter was sent to everyone at home " * 5
+    rows = [(k, far, None, None) for k in range(400)] + [(400, f"Zorro: {far}zz@site.example, yy@site.example {far}ZORRO", None, None)]
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert masked[400] == f"[TERM]: {far}[EMAIL], [EMAIL] {far}[TERM]"
+    assert all(masked[k] == far for k in range(400))
+
+
 def test_mixing_meets_targets_and_repeats_itself(spark, docs, empty):
     rows = [(k, prose(k, 20), f"s{k % 3}", None) for k in range(3000)]
     frame = spark.createDataFrame(rows, SCHEMA)

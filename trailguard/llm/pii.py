@@ -1,21 +1,21 @@
 """Find and mask personal data, and the words that would give it away.
 
 Patterns find e-mail and IP addresses, card and phone numbers. These values
-are the protected entities. A word that stands near one of them discloses it
+are the protected entities. A word in the same document discloses one of them
 as far as seeing the word makes the value more likely: the pointwise mutual
 information of the two over the corpus, as a share of the information in the
 value itself. Near 1 the word occurs only where the value does, so that the word
 alone identifies it. The estimate is smoothed, so that it also holds for values
 and words of one or two documents: the fewer there are, the less is concluded.
-Words above a threshold are masked near the value:
-removed if they disclose nearly all of it, else generalised.
+Words above a threshold are masked wherever they stand in a document that holds
+the value: removed if they disclose nearly all of it, else generalised.
 
 Everything here is DataFrame functions; the texts never leave the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailguard.session import new_work_dir
@@ -32,10 +32,7 @@ PATTERNS = {
 }
 KINDS = tuple(PATTERNS)
 TERM = r"[\p{L}\p{N}]+"
-CUT_TERM = r"(?<=[^\p{L}\p{N}])[\p{L}\p{N}]+"
 
-#: Words within so many characters of a value count as near it.
-NEAR = 60
 #: Before any is counted, a word is taken to have been in so many documents that hold a value no more often than others do.
 PRIOR = 2
 GENERALISE, REMOVE = 0.8, 0.95
@@ -107,51 +104,49 @@ def text_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text"), F.length("text"))
 
 
-def nearby_terms(values: DataFrame) -> DataFrame:
-    """(key, entity, term, start, end) of the words near each value, outside all values.
+def spans_of(pii: Column) -> Column:
+    """The spans of all kinds in one array, each with its kind."""
+    return F.concat(*[F.transform(pii[kind], lambda m, kind=kind: m.withField("kind", F.lit(kind))) for kind in KINDS])
 
-    A word cut by the edge of the surroundings is left out.
+
+def document_words(values: DataFrame) -> DataFrame:
+    """(key, start, end, term) of every word with a letter in the texts of ``values``."""
+    words, between = F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.split("text", TERM, -1)
+    pieces = F.zip_with(words, F.slice(between, 1, F.size(words)), lambda w, gap: F.struct(w.alias("word"), F.length(gap).alias("gap")))
+    so_far = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    length = F.length("piece.word")
+    placed = values.select("key", F.posexplode(pieces).alias("at", "piece")).withColumn("end", F.sum(F.col("piece.gap") + length).over(so_far).cast("int"))
+    return placed.select("key", (F.col("end") - length).alias("start"), "end", F.lower("piece.word").alias("term")).where(F.col("term").rlike(r"\p{L}"))
+
+
+def held_entities(values: DataFrame) -> DataFrame:
+    """(key, entity, with_entity) of the values in each document, with the number of documents that hold them.
+
+    Values that stand in exactly the same documents are disclosed alike, so they
+    are one entity: a long list of addresses costs no more than a single one.
     """
+    span = values.select("key", F.explode(spans_of(F.col("pii"))).alias("span"))
+    held = span.select("key", F.xxhash64("span.kind", "span.value").alias("value")).distinct()
+    documents = F.bit_xor(F.xxhash64("key")), F.bit_xor(F.xxhash64(F.lit("again"), "key"))
+    alike = held.groupBy("value").agg(F.count("*").alias("with_entity"), *[x.alias(f"in_{k}") for k, x in enumerate(documents)])
+    entity = F.xxhash64("with_entity", "in_0", "in_1").alias("entity")
+    return held.join(alike, "value").select("key", entity, "with_entity").distinct()
 
-    def of_kind(kind: str) -> Column:
-        return F.transform(F.col("pii")[kind], lambda m: m.withField("kind", F.lit(kind)))
-
-    spans = F.concat(*map(of_kind, KINDS))
-    each = values.withColumn("spans", spans).where(F.size("spans") > 0).withColumn("span", F.explode("spans"))
-    from_ = F.greatest(F.col("span.start") - NEAR, F.lit(0))
-    before = F.substring("text", from_ + 1, F.col("span.start") - from_)
-    # One character more shows whether the last word goes on.
-    after = F.substring("text", F.col("span.end") + 1, F.lit(NEAR))
-    left = F.when(from_ > 0, matches(before, CUT_TERM)).otherwise(matches(before, TERM))
-    right = F.filter(matches(after, TERM), lambda m: m["end"] < NEAR)
-
-    def shifted(found: Column, by: Column) -> Column:
-        return F.transform(found, lambda m: F.struct((m["start"] + by).alias("start"), (m["end"] + by).alias("end"), F.lower(m["value"]).alias("term")))
-
-    near = each.select(
-        "key",
-        "spans",
-        F.xxhash64("span.kind", "span.value").alias("entity"),
-        F.explode(F.concat(shifted(left, from_), shifted(right, F.col("span.end")))).alias("near"),
-    )
-    free = ~F.exists("spans", lambda s: (s["start"] < F.col("near.end")) & (F.col("near.start") < s["end"]))
-    return near.where(free & F.col("near.term").rlike(r"\p{L}")).select("key", "entity", "near.*").distinct()
 
+def disclosing_terms(docs: DataFrame, together: DataFrame, n_docs: Column) -> DataFrame:
+    """(entity, term, disclosure) of the pairs whose disclosure reaches the lower threshold.
 
-def disclosing_terms(docs: DataFrame, near: DataFrame, n_docs: Column) -> DataFrame:
-    """(entity, term, disclosure) of the pairs whose disclosure reaches the lower threshold."""
-    held = near.groupBy("entity", "term", "key").agg(F.lit(1).alias("_"))
-    together = held.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    with_entity = near.groupBy("entity", "key").agg(F.lit(1).alias("_")).groupBy("entity").agg(F.count("*").alias("with_entity"))
+    ``together`` has a row for each document, entity and term in it.
+    """
+    pairs = together.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("together"))
     # Counted before the join: a common word costs one row for each task, not one for each document.
-    terms = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
+    terms = docs.select(F.explode(F.array_distinct(F.transform(F.split("text", r"[^\p{L}\p{N}]+"), F.lower))).alias("term"))
     with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    information = F.log2(n_docs / F.col("with_entity"))
     expected = F.col("with_entity") / n_docs
+    information = -F.log2(expected)
     mutual = F.log2((F.col("together") + PRIOR * expected) / (F.col("with_term") + PRIOR) / expected)
     return (
-        together.join(with_entity, "entity")
-        .join(with_term, "term")
+        pairs.join(with_term, "term")
         .select("entity", "term", F.when(information > 0, mutual / information).otherwise(0.0).alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISE)
     )
@@ -168,16 +163,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = with_values(docs.select("doc_id", "text"), "pii").where(" OR ".join(f"size(pii.{k}) > 0" for k in KINDS))
     found.select(text_key().alias("key"), "text", "pii").write.parquet(f"{path}/values")
     values = spark.read.parquet(f"{path}/values").dropDuplicates(["key"])
-    nearby_terms(values).write.parquet(f"{path}/near")
-    near = spark.read.parquet(f"{path}/near")
-    terms = (
-        near.join(disclosing_terms(docs, near, F.lit(float(docs.count()))), ["entity", "term"])
-        .groupBy("key", "start", "end")
-        .agg(F.max("disclosure").alias("disclosure"))
-        .groupBy("key")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms"))
-    )
-    return values.select("key", "pii").join(terms, "key", "left")
+    document_words(values).write.parquet(f"{path}/words")
+    words = spark.read.parquet(f"{path}/words")
+    together = held_entities(values).join(words.select("key", "term").distinct(), "key")
+    disclosing = disclosing_terms(docs, together, F.lit(float(docs.count())))
+    masked = together.join(disclosing, ["entity", "term"]).groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
+    terms = words.join(masked, ["key", "term"]).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms"))
+
+    def outside(m: Column) -> Column:
+        return ~F.exists(spans_of(F.col("pii")), lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+
+    return values.select("key", "pii").join(terms, "key", "left").withColumn("terms", F.filter("terms", outside))
 
 
 def masked_text(text: Column, pii: Column, terms: Column) -> Column:
