@@ -22,7 +22,8 @@ from trailguard.llm.text import BASE, LOWER, mixed, texts
 from trailguard.session import new_work_dir
 from trailguard.sources.tables import read_table
 
-BLOCK_BYTES = 16 << 20
+#: Text of a block, and text whose words and pairs share a range of hashes: what one task holds at a time.
+BLOCK_BYTES, RANGE_BYTES = 6 << 20, 8 << 20
 #: Of the training texts, those in one of so many folds are held out to learn the weights.
 FOLDS = 4
 #: What the texts of a block are for; the block's number modulo ROLES tells.
@@ -166,9 +167,9 @@ def text_scores(docs: DataFrame, training: Column, held: Column) -> DataFrame:
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "scores")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = size // BLOCK_BYTES + 1
+    blocks, ranges = size // BLOCK_BYTES + 1, size // RANGE_BYTES + 1
     role = F.when(training, F.when(held, HELD).otherwise(ESTIMATE)).otherwise(SCORED)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ranges)) * ROLES + role
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)) * ROLES + role
     docs = docs.select("doc_id", "text", block.cast("long").alias("block"))
 
     gram_counts(docs, ranges).write.parquet(f"{path}/counts")
