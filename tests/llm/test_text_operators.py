@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from trailguard.llm import chat, decontamination, duplicates, language, mixing, pii, quality, rules, scoring, tokens
+from trailguard.llm.samples import labelled_texts
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, score string"
@@ -118,6 +119,27 @@ def test_chat_reads_back(spark):
         assert (found[conv].loss_chars, found[conv].loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_a_conversation_of_any_length_is_one_row(spark):
+    turns = spark.range(60_000).selectExpr("1L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "concat('turn ', id) AS text")
+    formatted = chat.format_conversations(turns)
+    assert formatted.count() == 1
+    (found,) = chat.read_back(formatted).collect()
+    said = "".join(f"{('user', 'assistant')[k % 2]}\nturn {k}\n" for k in range(60_000))
+    assert (found.n_turns, found.turns_sha256) == (60_000, hashlib.sha256(said.encode()).hexdigest())
+    assert chat.read_back(chat.format_conversations(turns.where("turn < 0"))).count() == 0
+
+
+def test_labelled_samples_hold_whole_texts_of_every_label(spark):
+    rows = [(k, f"{k} " + "long " * 30_000 if k % 100 == 0 else str(k), "rare" if k % 100 == 0 else "common") for k in range(4000)]
+    rows += [(-1, None, "common"), (-2, "no label", None), (None, "no id", "common")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    found = labelled_texts(docs, docs.select("doc_id", "label"), 200)
+    texts_of = {label: sorted(t for t, own in found if own == label) for label in ("rare", "common")}
+    assert texts_of["rare"] == sorted(t for _, t, label in rows if label == "rare")
+    assert 130 < len(texts_of["common"]) < 270 and len(found) == sum(map(len, texts_of.values()))
+    assert labelled_texts(docs, docs.select("doc_id", "label").where("doc_id > 5000"), 200) == []
+
+
 def test_personal_data_and_disclosing_words_are_masked(spark, docs):
     # Made-up addresses and numbers. The word zorro stands only beside one address.
     rows = [(k, f"{prose(k, 30)} zorro ann@site.example {prose(k + 100, 30)}", None, None) for k in range(5)]

@@ -2,8 +2,8 @@
 
 Each turn becomes ``<|im_start|>role``, a line feed, its text and
 ``<|im_end|>``. The texts of a batch are assembled at once: segment lengths
-give every segment's place, and one gather copies headers and contents from a
-pool of bytes into the output buffer.
+give every segment's place in one output buffer, into which headers and contents
+are copied, all of a kind together.
 
 A text may itself hold control strings of this or other common templates. They
 get a backslash after their first character, and strings that already look so
@@ -29,10 +29,8 @@ TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 CONTROL = r"([<\[])(\\*)(\||/?INST\]|/?s>)"
 ESCAPED = re.compile(r"([<\[])\\(\\*)(\||/?INST\]|/?s>)")
 LEARNED = "assistant"
-#: A conversation of more turns than this is formatted in several parts.
-PART_TURNS = 50_000
 
-FORMATTED = "part int, text string, loss array<struct<start:int,end:int>>"
+FORMATTED = "text string, loss array<struct<start:int,end:int>>"
 
 
 def escape(column: pa.Array) -> pa.Array:
@@ -53,54 +51,46 @@ def unescape_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
 
-def assemble(roles: pa.Array, contents: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def assemble(roles: pa.Array, contents: pa.Array) -> tuple[pa.Buffer, np.ndarray, np.ndarray]:
     """Bytes of all turns end to end, where each turn starts, and where its content starts and ends."""
     (role,), (content,) = ([*texts(column, 1 << 62)] for column in (roles, contents))
-    fixed = [np.frombuffer(s.encode(), np.uint8) for s in (START, "\n", END)]
-    pool = np.concatenate([*fixed, role.data, content.data])
-    at = np.cumsum([0, *map(len, fixed), len(role.data)])
+    start, feed, end = (np.frombuffer(s.encode(), np.uint8) for s in (START, "\n", END))
     n = len(roles)
-    starts = np.stack([np.full(n, at[0]), at[3] + role.offsets[:-1], np.full(n, at[1]), at[4] + content.offsets[:-1], np.full(n, at[2])], 1)
-    lengths = np.stack([np.full(n, len(START)), np.diff(role.offsets), np.full(n, 1), np.diff(content.offsets), np.full(n, len(END))], 1)
+    lengths = np.stack([np.full(n, len(start)), np.diff(role.offsets), np.full(n, 1), np.diff(content.offsets), np.full(n, len(end))], 1)
     places = np.append(0, np.cumsum(lengths))
-    gather = np.repeat(starts.ravel() - places[:-1], lengths.ravel()) + np.arange(places[-1])
+    buffer = pa.allocate_buffer(int(places[-1]))
+    out, segment = np.frombuffer(buffer, np.uint8), np.repeat(np.tile(np.arange(5, dtype=np.uint8), n), lengths.ravel())
+    for k, data in enumerate((np.tile(start, n), role.data, np.tile(feed, n), content.data, np.tile(end, n))):
+        out[segment == k] = data
     own = places[:-1].reshape(n, 5)
-    return pool[gather], np.append(own[:, 0], places[-1]), np.stack([own[:, 3], own[:, 4]], 1)
+    return buffer, np.append(own[:, 0], places[-1]), np.stack([own[:, 3], own[:, 4]], 1)
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """(conv_id, part, text, loss) of every conversation in ``turns`` (conv_id, turn, role, text).
+    """(conv_id, text, loss) of every conversation in ``turns`` (conv_id, turn, role, text).
 
     ``loss`` lists where the assistant's words are, in characters of ``text``.
     A null text or role is empty, and rows without conv_id are one
     conversation. Turns with the same number go by role, then text, and
-    repeated turns stay. Only a conversation of very many turns has more than
-    one part; the parts follow each other.
+    repeated turns stay. However long, a conversation is one row.
     """
 
     def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, part = None, 0
-        for table in whole_groups(batches, "group", PART_TURNS):
-            data, starts, contents = assemble(*[escaped.combine_chunks() for escaped in (escape_role(table["role"]), escape(table["text"]))])
+        for table in whole_groups(batches, "group"):
+            buffer, starts, contents = assemble(*[escaped.combine_chunks() for escaped in (escape_role(table["role"]), escape(table["text"]))])
             group = table["group"].to_numpy()
             edges = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
-            characters = np.append(0, np.cumsum(data & 0xC0 != 0x80))
+            characters = np.append(0, np.cumsum(np.frombuffer(buffer, np.uint8) & 0xC0 != 0x80))
             offsets = starts[edges]
             learned = pc.equal(table["role"], LEARNED).fill_null(False).to_numpy()
             spans = characters[contents] - np.repeat(characters[offsets[:-1]], np.diff(edges))[:, None]
             loss = [
                 [{"start": a, "end": b} for a, b in spans[begin:end][learned[begin:end]].tolist()] for begin, end in zip(edges, edges[1:])
             ]
-            parts = np.zeros(len(edges) - 1, np.int32)
-            part = part + 1 if last == group[0] else 0
-            parts[0] = part
-            last, part = group[-1], int(parts[-1])
-            text = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+            text = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), buffer])
             ids = table["conv_id"].combine_chunks().take(pa.array(edges[:-1]))
             spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(parts), text.cast(pa.string()), pa.array(loss, spans_type)], names=["conv_id", "part", "text", "loss"]
-            )
+            yield pa.RecordBatch.from_arrays([ids, text.cast(pa.string()), pa.array(loss, spans_type)], names=["conv_id", "text", "loss"])
 
     kind = turns.schema["conv_id"].dataType.simpleString()
     rows = turns.select(F.xxhash64("conv_id").alias("group"), "conv_id", "turn", "role", "text")
@@ -109,36 +99,21 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """What the formatted conversations say: digests of all turns and of the text under the loss mask.
-
-    Takes the output of ``format_conversations`` as it is, parts in order.
-    """
+    """What the formatted conversations say: digests of all turns and of the text under the loss mask."""
     fields = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current: list | None = None
-
-        def finished() -> pa.RecordBatch:
-            values = [x.hexdigest() if hasattr(x, "hexdigest") else x for x in current]
-            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds)], names=fields)
-
         for batch in batches:
-            kinds = [batch.schema.field("conv_id").type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-            for conv_id, part, text, loss in zip(*[batch[c].to_pylist() for c in ("conv_id", "part", "text", "loss")]):
-                if part == 0:
-                    if current:
-                        yield finished()
-                    current = [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                for role, content in TURN.findall(text):
-                    current[1] += 1
-                    current[2].update(f"{unescape_role(role)}\n{unescape(content)}\n".encode())
-                for span in loss:
-                    learned = unescape(text[span["start"] : span["end"]])
-                    current[3] += len(learned)
-                    current[4].update(learned.encode())
-                current[5] += len(text)
-        if current:
-            yield finished()
+            found = []
+            for text, loss in zip(batch["text"].to_pylist(), batch["loss"].to_pylist()):
+                turns = TURN.findall(text)
+                said = "".join(f"{unescape_role(role)}\n{unescape(content)}\n" for role, content in turns)
+                learned = "".join(unescape(text[span["start"] : span["end"]]) for span in loss)
+                digests = [hashlib.sha256(x.encode()).hexdigest() for x in (said, learned)]
+                found.append((len(turns), digests[0], len(learned), digests[1], len(text)))
+            columns = [list(x) for x in zip(*found)] or [[]] * 5
+            kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([batch["conv_id"], *map(pa.array, columns, kinds)], names=fields)
 
     kind = formatted.schema["conv_id"].dataType.simpleString()
     return formatted.mapInArrow(

@@ -26,7 +26,6 @@ from trailguard.sources.tables import read_table
 
 ORDER = 4
 FIT_ROWS = 300
-FIT_CHARS = 20_000
 UNKNOWN = "und"
 
 # Languages differ in their letters; everything else counts as a blank.
@@ -163,5 +162,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     known = docs.where(~held_out).select("doc_id", F.col("lang").alias("label"))
-    trees = grow_trees(labelled_texts(docs.where(~held_out), known, FIT_ROWS, FIT_CHARS))
+    trees = grow_trees(labelled_texts(docs.where(~held_out), known, FIT_ROWS))
     return with_language(docs, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

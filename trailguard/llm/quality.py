@@ -24,9 +24,8 @@ from trailguard.llm.samples import labelled_texts
 from trailguard.llm.text import Texts, texts
 from trailguard.sources.tables import read_table
 
-#: The fit takes so many texts of each label, none longer than FIT_CHARS.
+#: The fit takes about so many texts of each label.
 FIT_ROWS = 600
-FIT_CHARS = 50_000
 EPOCHS = 12
 GOOD = 0.7
 
@@ -161,8 +160,8 @@ def fit(samples: list[str], labels: list[int], epochs: int = EPOCHS, batch: int
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Model | None:
-    """Fit the network to ``rows`` labelled texts of each label."""
-    sample = labelled_texts(docs, labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").alias("label")), rows, FIT_CHARS)
+    """Fit the network to about ``rows`` labelled texts of each label."""
+    sample = labelled_texts(docs, labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").alias("label")), rows)
     return fit([text for text, _ in sample], [label for _, label in sample])
 
 

@@ -29,7 +29,6 @@ MOST_REPEATED = 50
 CONTENT_SHARE = 0.5
 
 FIT_ROWS = 300
-FIT_CHARS = 20_000
 FIT_STEPS = 300
 CHAIN = 50
 
@@ -182,4 +181,4 @@ def ruled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where("quality IN (0, 1)").select("doc_id", F.col("quality").alias("label"))
-    return with_rules(docs, fit_chain(labelled_texts(docs, labels, FIT_ROWS, FIT_CHARS)))
+    return with_rules(docs, fit_chain(labelled_texts(docs, labels, FIT_ROWS)))

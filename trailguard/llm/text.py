@@ -144,11 +144,8 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed(total)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None) -> Iterator[pa.Table]:
-    """Rows sorted by ``key``, in tables that don't cut a group in two.
-
-    With ``most``, a group of more rows than that is handed on in pieces.
-    """
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``key``, in tables that don't cut a group in two."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not len(batch):
@@ -161,8 +158,5 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None =
         elif last:
             yield pa.Table.from_batches([batch.slice(0, last)])
         held.append(batch.slice(last))
-        if most and sum(map(len, held)) > most:
-            yield pa.Table.from_batches(held)
-            held = []
     if held:
         yield pa.Table.from_batches(held)
