@@ -187,6 +187,13 @@ def test_mixing_meets_targets_and_repeats_itself(spark, docs, empty):
     assert mixing.repeat_documents(empty).count() == 0
 
 
+def test_repeated_documents_keep_columns_of_any_name(spark):
+    rows = [(k, "some words here", f"s{k % 2}", k, {"copies": k}) for k in range(200)]
+    mixed = mixing.repeat_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, copy long, mix map<string,long>"))
+    assert mixed.columns == ["doc_id", "text", "source", "copy", "mix"]
+    assert all(r.copy == r.doc_id == r.mix["copies"] for r in mixed.collect())
+
+
 def test_items_are_found_exact_and_edited(spark, docs, empty):
     item = prose(900, 30).split()
     edited = [*item[:10], "new", *item[11:20], *item[21:]]

@@ -91,9 +91,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
 
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: every document as many times as the mix takes it."""
-    mixed = mix_sources(docs, **options)
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
     copies = F.explode(F.sequence(F.lit(1), F.col("mix.copies")))
-    return mixed.where("mix.copies > 0").select(*[mixed[c] for c in docs.columns], copies.alias("_copy")).drop("_copy")
+    return mix_sources(rows, **options).where("mix.copies > 0").select("row", copies.alias("copy")).select("row.*")
 
 
 def mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,21 +2,26 @@
 
 Patterns find e-mail and IP addresses, card and phone numbers. These values
 are the protected entities. A word in the same document discloses one of them
-as far as seeing the word makes the value more likely: the pointwise mutual
-information of the two over the corpus, as a share of the information in the
-value itself. Near 1 the word occurs only where the value does, so that the word
-alone identifies it. The estimate is smoothed, so that it also holds for values
-and words of one or two documents: the fewer there are, the less is concluded.
-Words above a threshold are masked wherever they stand in a document that holds
-the value: removed if they disclose nearly all of it, else generalised.
-
-Everything here is DataFrame functions; the texts never leave the JVM.
+as far as seeing the word makes the value likely: the share of the word's
+documents that hold the value too, over the whole corpus. The estimate is
+cautious: a few documents prove less than many, and less still if other words
+stand with the value just as often, as the rare words of ordinary prose do.
+Documents that hold neither the word nor the value don't change it. Words above
+a threshold are masked wherever they stand in a document that holds the value:
+removed if they nearly always come with it, else generalised.
+
+Everything here is DataFrame functions; the texts never leave the JVM. Matches
+are rows, so a text with very many of them takes time in proportion.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from trailguard.session import new_work_dir
 from trailguard.sources.tables import read_table
@@ -33,36 +38,9 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 TERM = r"[\p{L}\p{N}]+"
 
-#: Before any is counted, a word is taken to have been in so many documents that hold a value no more often than others do.
-PRIOR = 2
-GENERALISE, REMOVE = 0.8, 0.95
-
-
-def no_spans() -> Column:
-    return F.array().cast("array<struct<start:int,end:int,value:string>>")
-
-
-def matches(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern``: array of (start, end, value), in code points, end exclusive.
-
-    The pieces between the matches give their places.
-    """
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-
-    def place(so_far: Column, piece: Column) -> Column:
-        value = F.element_at(found, F.size(so_far["spans"]) + 1)
-        start = so_far["end"] + F.length(piece)
-        return F.struct(
-            (start + F.length(value)).cast("int").alias("end"),
-            F.array_append(
-                so_far["spans"],
-                F.struct(start.cast("int").alias("start"), (start + F.length(value)).cast("int").alias("end"), value.alias("value")),
-            ).alias("spans"),
-        )
-
-    nothing = F.struct(F.lit(0).alias("end"), no_spans().alias("spans"))
-    placed = F.aggregate(F.slice(between, 1, F.size(found)), nothing, place)["spans"]
-    return F.when(F.size(found) > 0, placed).otherwise(nothing["spans"])
+#: Share of a word's documents that must hold the value. For each word that stands with it equally often, the
+#: word itself included, one document more is counted; half of one is taken to hold the value.
+GENERALISE, REMOVE = 0.7, 0.9
 
 
 def digits(value: Column) -> Column:
@@ -86,17 +64,9 @@ ACCEPTED = {
 HINTS = {"email": "@", "phone": "+"}
 
 
-def values_of(text: Column, kind: str) -> Column:
-    found = F.filter(matches(text, PATTERNS[kind]), lambda m: ACCEPTED[kind](m["value"]))
-    if kind in HINTS:
-        found = F.when(F.contains(text, F.lit(HINTS[kind])), found)
-    return F.coalesce(found, no_spans())
-
-
-def with_values(docs: DataFrame, column: str) -> DataFrame:
-    """``docs`` with a struct of one array of spans per kind of personal data."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.withColumn(column, F.struct(*[values_of(text, kind).alias(kind) for kind in KINDS]))
+def may_hold_values() -> Column:
+    """Whether any pattern matches in ``text``."""
+    return reduce(or_, [F.contains("text", F.lit(HINTS.get(kind, ""))) & F.col("text").rlike(p) for kind, p in PATTERNS.items()])
 
 
 def text_key() -> Column:
@@ -104,105 +74,117 @@ def text_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text"), F.length("text"))
 
 
-def spans_of(pii: Column) -> Column:
-    """The spans of all kinds in one array, each with its kind."""
-    return F.concat(*[F.transform(pii[kind], lambda m, kind=kind: m.withField("kind", F.lit(kind))) for kind in KINDS])
+def matches(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """(key, kind, start, end, first_byte, end_byte, value) of every match in ``texts`` (key, text).
+
+    ``start`` and ``end`` count code points. The lengths of the matches and of
+    the pieces between them add up to the places.
+    """
+
+    def pieces(pattern: str) -> Column:
+        found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+        return F.arrays_zip(found.alias("value"), F.split("text", pattern, -1).alias("gap"))
+
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), pieces(p).alias("pieces")) for kind, p in patterns.items()])
+    found = texts.select("key", F.explode(kinds).alias("found")).select("key", "found.kind", F.posexplode("found.pieces").alias("at", "piece"))
+    so_far = Window.partitionBy("key", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The piece behind the last match comes without a value.
+    found = found.where("piece.value IS NOT NULL").select("key", "kind", "at", "piece.value", "piece.gap")
+    for end, length in (("end", F.length), ("end_byte", F.octet_length)):
+        found = found.withColumn(end, F.sum(length("gap") + length("value")).over(so_far))
+    start, first_byte = F.col("end") - F.length("value"), F.col("end_byte") - F.octet_length("value")
+    return found.select("key", "kind", start.alias("start"), "end", first_byte.alias("first_byte"), "end_byte", "value")
+
+
+def accepted() -> Column:
+    return reduce(or_, [(F.col("kind") == kind) & accept(F.col("value")) for kind, accept in ACCEPTED.items()])
+
 
+def uncovered(spans: DataFrame) -> DataFrame:
+    """The words among the ``spans`` of words and values that overlap no value of their text."""
 
-def document_words(values: DataFrame) -> DataFrame:
-    """(key, start, end, term) of every word with a letter in the texts of ``values``."""
-    words, between = F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.split("text", TERM, -1)
-    pieces = F.zip_with(words, F.slice(between, 1, F.size(words)), lambda w, gap: F.struct(w.alias("word"), F.length(gap).alias("gap")))
-    so_far = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    length = F.length("piece.word")
-    placed = values.select("key", F.posexplode(pieces).alias("at", "piece")).withColumn("end", F.sum(F.col("piece.gap") + length).over(so_far).cast("int"))
-    return placed.select("key", (F.col("end") - length).alias("start"), "end", F.lower("piece.word").alias("term")).where(F.col("term").rlike(r"\p{L}"))
+    def so_far(start: Column) -> WindowSpec:
+        return Window.partitionBy("key").orderBy(start).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    is_value = F.col("kind") != "term"
+    before = F.max(F.when(is_value, F.col("end"))).over(so_far(F.col("start")))
+    behind = F.min(F.when(is_value, F.col("start"))).over(so_far(F.col("start").desc()))
+    placed = spans.withColumn("before", before).withColumn("behind", behind).where(~is_value)
+    return placed.where("coalesce(before <= start, true) AND coalesce(behind >= end, true)").drop("before", "behind")
 
 
 def held_entities(values: DataFrame) -> DataFrame:
-    """(key, entity, with_entity) of the values in each document, with the number of documents that hold them.
+    """(key, entity) of the values in each document.
 
     Values that stand in exactly the same documents are disclosed alike, so they
     are one entity: a long list of addresses costs no more than a single one.
     """
-    span = values.select("key", F.explode(spans_of(F.col("pii"))).alias("span"))
-    held = span.select("key", F.xxhash64("span.kind", "span.value").alias("value")).distinct()
+    held = values.select("key", F.xxhash64("kind", "value").alias("value")).distinct()
     documents = F.bit_xor(F.xxhash64("key")), F.bit_xor(F.xxhash64(F.lit("again"), "key"))
-    alike = held.groupBy("value").agg(F.count("*").alias("with_entity"), *[x.alias(f"in_{k}") for k, x in enumerate(documents)])
-    entity = F.xxhash64("with_entity", "in_0", "in_1").alias("entity")
-    return held.join(alike, "value").select("key", entity, "with_entity").distinct()
+    alike = held.groupBy("value").agg(F.xxhash64(F.count("*"), *documents).alias("entity"))
+    return held.join(alike, "value").select("key", "entity").distinct()
 
 
-def disclosing_terms(docs: DataFrame, together: DataFrame, n_docs: Column) -> DataFrame:
+def disclosing_terms(docs: DataFrame, together: DataFrame) -> DataFrame:
     """(entity, term, disclosure) of the pairs whose disclosure reaches the lower threshold.
 
     ``together`` has a row for each document, entity and term in it.
     """
-    pairs = together.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("together"))
+    pairs = together.groupBy("entity", "term").agg(F.count("*").alias("together"))
     # Counted before the join: a common word costs one row for each task, not one for each document.
     terms = docs.select(F.explode(F.array_distinct(F.transform(F.split("text", r"[^\p{L}\p{N}]+"), F.lower))).alias("term"))
     with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    expected = F.col("with_entity") / n_docs
-    information = -F.log2(expected)
-    mutual = F.log2((F.col("together") + PRIOR * expected) / (F.col("with_term") + PRIOR) / expected)
-    return (
-        pairs.join(with_term, "term")
-        .select("entity", "term", F.when(information > 0, mutual / information).otherwise(0.0).alias("disclosure"))
-        .where(F.col("disclosure") >= GENERALISE)
-    )
+    found = pairs.join(with_term, "term").where((F.col("together") + 0.5) / (F.col("with_term") + 1) >= GENERALISE)
+    alike = found.groupBy("entity", "together", "with_term").agg(F.count("*").alias("alike"))
+    disclosure = (F.col("together") + 0.5) / (F.col("with_term") + F.col("alike"))
+    return found.join(alike, ["entity", "together", "with_term"]).select("entity", "term", disclosure.alias("disclosure")).where(disclosure >= GENERALISE)
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """(key, pii, terms) of every distinct document text that holds personal data.
+def find_personal_data(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts that may hold personal data, and all spans in them.
 
-    ``key`` is ``text_key()`` of the document, ``pii`` the spans of each kind,
-    ``terms`` the spans of disclosing words with their disclosure.
+    Texts have ``key``, which is ``text_key()`` of the document, and ``text``.
+    Spans have the columns of ``matches`` and ``disclosure``, which is null but
+    for disclosing words; those are of kind ``term`` and overlap no value.
     """
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "personal-data")
-    found = with_values(docs.select("doc_id", "text"), "pii").where(" OR ".join(f"size(pii.{k}) > 0" for k in KINDS))
-    found.select(text_key().alias("key"), "text", "pii").write.parquet(f"{path}/values")
-    values = spark.read.parquet(f"{path}/values").dropDuplicates(["key"])
-    document_words(values).write.parquet(f"{path}/words")
-    words = spark.read.parquet(f"{path}/words")
-    together = held_entities(values).join(words.select("key", "term").distinct(), "key")
-    disclosing = disclosing_terms(docs, together, F.lit(float(docs.count())))
-    masked = together.join(disclosing, ["entity", "term"]).groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
-    terms = words.join(masked, ["key", "term"]).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms"))
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "personal-data")
 
-    def outside(m: Column) -> Column:
-        return ~F.exists(spans_of(F.col("pii")), lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
 
-    return values.select("key", "pii").join(terms, "key", "left").withColumn("terms", F.filter("terms", outside))
+    texts = stored(docs.where(may_hold_values()).select(text_key().alias("key"), "text"), "texts").dropDuplicates(["key"])
+    values = stored(matches(texts, PATTERNS).where(accepted()), "values")
+    words = matches(texts.join(values.select("key").distinct(), "key", "left_semi"), {"term": TERM})
+    words = stored(uncovered(words.unionByName(values)).withColumn("term", F.lower("value")).where(F.col("term").rlike(r"\p{L}")), "words")
+
+    together = held_entities(values).join(words.select("key", "term").distinct(), "key")
+    masked = together.join(disclosing_terms(docs, together), ["entity", "term"]).groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
+    return texts, stored(words.join(masked, ["key", "term"]).drop("term").unionByName(values, allowMissingColumns=True), "spans")
 
 
-def masked_text(text: Column, pii: Column, terms: Column) -> Column:
-    """The text with every span replaced: values by their kind, words by a blank term or nothing.
+def masked_texts(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """(key, masked) of every text with spans: values replaced by their kind, words by a blank term or nothing.
 
     Where spans overlap, the one that starts first is replaced and takes the others with it.
     """
+    label = F.when(F.col("kind") != "term", F.format_string("[%s]", F.upper("kind"))).when(F.col("disclosure") >= REMOVE, "").otherwise("[TERM]")
+    earlier = Window.partitionBy("key").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("done", F.coalesce(F.max("end_byte").over(earlier), F.lit(0)))
+    first = F.col("first_byte") >= F.col("done")
+    kept = F.when(first, F.col("first_byte") - F.col("done")).otherwise(0)
+    piece = F.struct("start", "end", "kind", "done", kept.alias("kept"), F.when(first, label).otherwise("").alias("label"))
+    by_text = spans.groupBy("key").agg(F.array_sort(F.collect_list(piece)).alias("pieces"), F.max("end_byte").alias("done"))
 
-    def span(m: Column, label: Column | str) -> Column:
-        return F.struct(m["start"].alias("start"), m["end"].alias("end"), (F.lit(label) if isinstance(label, str) else label).alias("label"))
-
-    def term(m: Column) -> Column:
-        return span(m, F.when(m["disclosure"] >= REMOVE, "").otherwise("[TERM]"))
-
-    def values(kind: str) -> Column:
-        return F.transform(pii[kind], lambda m: span(m, f"[{kind.upper()}]"))
+    def part(data: Column, begin: Column, length: Column) -> Column:
+        return F.substring(data, (begin + 1).cast("int"), length.cast("int")).cast("string")
 
-    none = F.array().cast("array<struct<start:int,end:int,label:string>>")
-    spans = F.array_sort(F.concat(*map(values, KINDS), F.coalesce(F.transform(terms, term), none)))
-    begun = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    def joined(data: Column) -> Column:
+        pieces = F.transform("pieces", lambda p: F.concat(part(data, p["done"], p["kept"]), p["label"]))
+        return F.concat(F.array_join(pieces, ""), part(data, F.col("done"), F.octet_length(data)))
 
-    def replaced(so_far: Column, s: Column) -> Column:
-        piece = F.concat(so_far["done"], F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"]), s["label"])
-        return F.struct(
-            F.greatest(so_far["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= so_far["at"], piece).otherwise(so_far["done"]).alias("done"),
-        )
-
-    return F.aggregate(spans, begun, replaced, lambda x: F.concat(x["done"], F.substring(text, x["at"] + 1, F.length(text))))
+    # An array of one, so that the text is turned into bytes once and not for every piece.
+    return texts.join(by_text, "key").select("key", F.transform(F.array(F.col("text").cast("binary")), joined)[0].alias("masked"))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -210,29 +192,26 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     A null text stays null, and a text without personal data stays as it is.
     """
-    found = find_personal_data(docs)
-    text = F.coalesce(masked_text(docs["text"], F.col("pii"), F.col("terms")), docs["text"])
-    columns = [text.alias("text") if c == "text" else docs[c] for c in docs.columns]
-    return docs.join(found, text_key_of(docs) == found["key"], "left").select(*columns)
-
-
-def text_key_of(docs: DataFrame) -> Column:
-    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]), F.length(docs["text"]))
+    masked = masked_texts(*find_personal_data(docs))
+    rows = docs.select(text_key().alias("key"), F.struct(*docs.columns).alias("row"))
+    text = F.coalesce("masked", "row.text")
+    return rows.join(masked, "key", "left").select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of personal data and disclosing words in every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = find_personal_data(docs)
+    _, spans = find_personal_data(docs)
+    span = F.struct(F.array_position(F.lit([*KINDS, "term"]), F.col("kind")).alias("order"), "start", "end", "kind")
+    counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS]
+    found = spans.groupBy("key").agg(*counts, F.array_sort(F.collect_list(span)).alias("spans"))
 
-    def places(kind: str, spans: Column) -> Column:
-        return F.coalesce(F.transform(spans, lambda m: F.concat_ws(":", F.lit(kind), m["start"], m["end"])), F.array().cast("array<string>"))
+    def places(spans: Column) -> Column:
+        return F.coalesce(F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","), F.lit(""))
 
-    base = F.array_join(F.concat(*[places(kind, F.col("pii")[kind]) for kind in KINDS]), ",")
-    every = F.array_join(F.concat(*[places(kind, F.col("pii")[kind]) for kind in KINDS], places("term", F.col("terms"))), ",")
     return docs.select("doc_id", text_key().alias("key")).join(found, "key", "left").select(
         "doc_id",
-        *[F.greatest(F.coalesce(F.size(F.col("pii")[kind]), F.lit(0)), F.lit(0)).cast("long").alias(f"n_{kind}") for kind in KINDS],
-        F.sha2(base, 256).alias("base_sha256"),
-        every.alias("spans"),
+        *[F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(places(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
     )
