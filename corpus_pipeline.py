@@ -20,8 +20,9 @@ from trailguard.sources.tables import read_table
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    scored = with_quality(docs, model, "_quality")
-    return scored.where(F.col("_quality") >= GOOD).drop("_quality")
+    # Longer than the name of any column, so that it replaces none.
+    score = max(docs.columns, key=len) + "_quality"
+    return with_quality(docs, model, score).where(F.col(score) >= GOOD).drop(score)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
