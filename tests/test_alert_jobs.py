@@ -1,5 +1,6 @@
 """Alert jobs against pairs found one by one."""
 
+import time
 from collections import Counter
 
 import pytest
@@ -107,6 +108,19 @@ def test_crowded_logins_are_counted_like_listed_pairs(spark):
     assert rows(travel.travel_counts(crowd), "*") == rows(listed, "*")
 
 
+def test_a_burst_of_logins_is_counted_in_proportion(spark):
+    # Made-up logins of one user within one minute, each at its own microsecond.
+    n = 80_000
+    burst = spark.range(n).selectExpr(
+        "'u' AS user_name", "'ConsoleLogin' AS event_name", "'ip' AS ip_address", "concat('e', id) AS event_id",
+        "if(id % 2 = 0, 'US', 'DE') AS country", "CAST(timestamp_micros(1700000040000000 + id) AS timestamp_ntz) AS event_time",
+    )
+    began = time.time()
+    counts = {(r.country_1, r.country_2): r.alerts for r in travel.travel_counts(burst).collect()}
+    assert counts == {("US", "DE"): n // 2 * (n // 2 + 1) // 2, ("DE", "US"): n // 2 * (n // 2 - 1) // 2}
+    assert time.time() - began < 60
+
+
 def test_users_without_a_name_never_pair(spark, tiny_dir, tmp_path):
     lake = spark.read.parquet(f"{tiny_dir}/lake_events.parquet")
     nameless = lake.selectExpr("* EXCEPT (user_name)", "CAST(NULL AS STRING) AS user_name").select(lake.columns)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trailguard.functions import minute_index
 from trailguard.schemas import ALERT_COLUMNS, PAIR_COLUMNS
@@ -24,6 +25,9 @@ LOGIN_EVENT = "ConsoleLogin"
 DEFAULT_WINDOW_MINUTES = 360
 ALERT_REASON = "Impossible Travel"
 
+# Logins are counted against those with the same values in these columns.
+COUNTED_BY = ("user_name", "one_id")
+
 # Columns every pair side carries.
 SIDE_COLUMNS = ("user_name", "event_id", "event_time", "country", "ip_address")
 
@@ -109,47 +113,48 @@ def travel_pairs(
     )
 
 
-def _count_pairs(cells: DataFrame, same: str | None, order: str, max_minutes: int) -> DataFrame:
-    """Pairs of one user's counted logins (``n`` a row) with different countries, ``order`` ascending.
-
-    With ``same``, only rows equal in this column pair.
-    """
+def _pairs_across_minutes(logins: DataFrame, max_minutes: int) -> DataFrame:
+    """Counts of the pairs from different minutes, from the number of logins in each minute and country."""
+    cells = logins.groupBy(*COUNTED_BY, "country", "minute").agg(F.count(F.lit(1)).alias("n"))
     bucket = F.floor(F.col("minute") / max_minutes)
-    keys = ["user_name", same] if same else ["user_name"]
 
     def side(number: int, buckets: F.Column) -> DataFrame:
-        values = {"country": "country", "n": "n", "at": "minute", "order": order}
-        renamed = [F.col(column).alias(f"{name}_{number}") for name, column in values.items()]
-        return cells.select(*keys, buckets.alias("bucket"), *renamed)
+        return cells.select(*COUNTED_BY, buckets.alias("bucket"), *[F.col(c).alias(f"{c}_{number}") for c in ("country", "minute", "n")])
+
+    pairs = side(1, F.explode(F.array(bucket, bucket + 1))).join(side(2, bucket), [*COUNTED_BY, "bucket"])
+    gap = F.col("minute_2") - F.col("minute_1")
+    pairs = pairs.where((gap > 0) & (gap < max_minutes) & (F.col("country_1") != F.col("country_2")))
+    return pairs.select(*COUNTED_BY, "country_1", "country_2", F.col("minute_1").alias("minute"), gap.alias("gap"), (F.col("n_1") * F.col("n_2")).alias("n"))
 
-    earlier, later = side(1, F.explode(F.array(bucket, bucket + 1))), side(2, bucket)
-    pairs = earlier.join(later, [*keys, "bucket"]).where("order_1 < order_2 AND country_1 <> country_2")
-    return pairs.where(F.col("at_2") - F.col("at_1") < max_minutes).groupBy(
-        "user_name", "country_1", "country_2",
-        F.date_from_unix_date(F.floor(F.col("at_1") / 1440).cast("int")).alias("login_date_1"),
-        (F.col("at_2") - F.col("at_1")).alias("minutes_between"),
-    ).agg(F.sum(F.col("n_1") * F.col("n_2")).alias("alerts"))
+
+def _pairs_within_minutes(logins: DataFrame) -> DataFrame:
+    """Counts of the pairs inside one minute: each login with the number of strictly earlier ones from every other country."""
+    cells = logins.groupBy(*COUNTED_BY, "minute", "country", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    countries = cells.groupBy(*COUNTED_BY, "minute").agg(F.collect_set("country").alias("countries")).where(F.size("countries") > 1)
+    cells = cells.join(countries, [*COUNTED_BY, "minute"]).withColumn("at", F.unix_micros(F.col("event_time").cast("timestamp")))
+    own = cells.select(*COUNTED_BY, "minute", F.col("country").alias("country_1"), F.lit(None).alias("country_2"), "at", F.col("n").alias("earlier"), F.lit(0).alias("n"))
+    others = F.explode(F.array_except("countries", F.array("country"))).alias("country_1")
+    asked = cells.select(*COUNTED_BY, "minute", others, F.col("country").alias("country_2"), "at", F.lit(0).alias("earlier"), "n")
+    before = Window.partitionBy(*COUNTED_BY, "minute", "country_1").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    met = own.union(asked).withColumn("earlier", F.sum("earlier").over(before)).where("country_2 IS NOT NULL AND earlier > 0")
+    return met.select(*COUNTED_BY, "country_1", "country_2", "minute", F.lit(0).alias("gap"), (F.col("earlier") * F.col("n")).alias("n"))
 
 
 def travel_counts(events: DataFrame, max_minutes: int = DEFAULT_WINDOW_MINUTES) -> DataFrame:
     """The number of ``travel_pairs`` (``alerts``) by user, countries, date of the first login and gap.
 
-    Logins are counted by user, minute and country before they are paired, so
-    twice as many logins in the same time cost no more pairs. Pairs within one
-    minute are counted by exact time, and pairs of one event id are taken off.
+    Logins are counted, not paired, so a burst of logins costs time in
+    proportion. Each login is counted twice: among all of the user's, and among
+    those of its event id, whose pairs are taken off.
     """
     usable = "user_name IS NOT NULL AND event_id IS NOT NULL AND event_time IS NOT NULL AND country IS NOT NULL"
-    logins = select_logins(events).where(usable).withColumn("minute", minute_index("event_time"))
-
-    def counted(*keys: str) -> DataFrame:
-        return logins.groupBy("user_name", "country", "minute", *keys).agg(F.count(F.lit(1)).alias("n"))
-
-    across = _count_pairs(counted(), None, "minute", max_minutes)
-    within = _count_pairs(counted("event_time"), "minute", "event_time", max_minutes)
-    one_id = _count_pairs(counted("event_time", "event_id"), "event_id", "event_time", max_minutes)
-    signed = across.union(within).union(one_id.withColumn("alerts", -F.col("alerts")))
-    keys = [c for c in signed.columns if c != "alerts"]
-    return signed.groupBy(*keys).agg(F.sum("alerts").alias("alerts")).where("alerts > 0")
+    one_id = F.explode(F.array(F.lit(""), F.concat(F.lit("id "), "event_id"))).alias("one_id")
+    logins = select_logins(events).where(usable).select("user_name", "country", "event_time", minute_index("event_time").alias("minute"), one_id)
+    counts = _pairs_across_minutes(logins, max_minutes).union(_pairs_within_minutes(logins))
+    date = F.date_from_unix_date(F.floor(F.col("minute") / 1440).cast("int")).alias("login_date_1")
+    keys = "user_name", "country_1", "country_2", date, F.col("gap").alias("minutes_between")
+    signed = F.when(F.col("one_id") == "", F.col("n")).otherwise(-F.col("n"))
+    return counts.groupBy(*keys).agg(F.sum(signed).alias("alerts")).where("alerts > 0")
 
 
 def pair_relation(pairs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailguard import session
 from trailguard.functions import minute_index
-from trailguard.operators import graph, guessing, journeys, risk, timeline
+from trailguard.operators import graph, guessing, journeys, risk, sequences, timeline
 from trailguard.operators.normalize import log_files_only, normalize_records
 from trailguard.operators.travel import (
     DEFAULT_WINDOW_MINUTES,
@@ -19,10 +19,11 @@ from trailguard.operators.travel import (
     sort_alerts,
     travel_pairs,
 )
-from trailguard.plans.lake_jobs import refreshed_lake
+from trailguard.plans.lake_jobs import ETL_RAW_TO_LAKE_SQL, refreshed_lake, seed_lake
 from trailguard.schemas import PAIR_COLUMNS
 from trailguard.sources.lake import day_keys
 from trailguard.sources.tables import lake_events, signin_records, trail_records
+from trailguard.sources.user_index import events_of_users, index_users
 
 LOGIN_SESSIONS_SQL = """
 WITH logins AS (
@@ -64,6 +65,25 @@ WHERE EXISTS (SELECT 1 FROM logins p WHERE p.user_name = l.user_name
                     AND p.event_time < l.event_time AND p.country = l.country)
 """
 
+ACTION_SEQUENCE_ALERTS_SQL = f"""
+WITH lake AS (SELECT * FROM ({ETL_RAW_TO_LAKE_SQL}) WHERE user_name IS NOT NULL AND event_time IS NOT NULL),
+starts AS ({NEW_COUNTRY_LOGINS_SQL.replace("lake_events", "lake")}),
+changes AS (
+  SELECT s.user_name, s.event_time, min(e.event_time) AS change_time
+  FROM (SELECT DISTINCT user_name, event_time FROM starts) s JOIN lake e
+    ON e.user_name = s.user_name AND e.event_time > s.event_time
+    AND e.event_name IN ('AssumeRole', 'CreateAccessKey', 'UpdateLoginProfile')
+  GROUP BY ALL
+), reads AS (
+  SELECT c.user_name, c.event_time, c.change_time, min(e.event_time) AS read_time
+  FROM changes c JOIN lake e
+    ON e.user_name = c.user_name AND e.event_time > c.change_time AND e.event_name = 'GetObject'
+  GROUP BY ALL
+)
+SELECT user_name, event_time AS login_time, country, ip_address, event_id, change_time, read_time
+FROM starts JOIN reads USING (user_name, event_time) WHERE read_time < event_time + INTERVAL 24 HOUR
+"""
+
 
 def impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cross-country login pair under 360 minutes, labelled, smallest gap first."""
@@ -387,3 +407,16 @@ def address_activity(events: DataFrame) -> DataFrame:
 def alerted_address_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
     return address_activity(lake_events(spark, tables_dir))
+
+
+def action_sequence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins from a new country that led to a change of role or credentials and then to a data read."""
+    return sequences.takeovers(refreshed_lake(spark, tables_dir, "sequences")[1])
+
+
+def guessed_users_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything the lake holds on users whose password was probably guessed, found through the user index."""
+    users = guessed_password_logins(spark, tables_dir).select("user_name").distinct()
+    lake_dir = seed_lake(spark, lake_events(spark, tables_dir), "lookup")
+    index_users(spark, lake_dir)
+    return events_of_users(spark, lake_dir, users)

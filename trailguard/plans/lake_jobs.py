@@ -48,6 +48,12 @@ COMPACT_LAKE_SQL = "SELECT * FROM lake_events"
 
 PUBLISH_EVENTS_SQL = f"SELECT * FROM lake_events UNION ALL ({REBUILD_LAKE_FROM_RAW_SQL})"
 
+LAKE_CHANGES_SQL = f"""
+SELECT * EXCLUDE (n), if(sum(n) > 0, 'added', 'removed') AS change, abs(sum(n))::BIGINT AS copies
+FROM (SELECT *, -1 AS n FROM lake_events UNION ALL SELECT *, 1 FROM ({ETL_RAW_TO_LAKE_SQL}))
+GROUP BY ALL HAVING sum(n) <> 0
+"""
+
 REPAIR_LAKE_SQL = """
 SELECT DISTINCT * REPLACE (year(event_time)::BIGINT AS year, month(event_time)::BIGINT AS month,
                            day(event_time)::BIGINT AS day)
@@ -204,6 +210,32 @@ def compact_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake_io.read_lake(spark, lake_dir)
 
 
+def lake_changes(spark: SparkSession, lake_dir: str, before: int, after: int) -> DataFrame:
+    """The distinct rows of which two versions of a lake hold different numbers of copies.
+
+    ``change`` says whether ``copies`` of the row were added or removed.
+    Version 0 is the empty lake before its first write. Folders that both
+    versions have are not read.
+    """
+    known = [lake_io.lake_version(spark, lake_dir, n) if n else lake_io.Version() for n in (before, after)]
+    if None in known:
+        raise ValueError(f"the lake at {lake_dir} has no version {(before, after)[known.index(None)]}")
+    old, new = (set(version.folders) for version in known)
+
+    def signed(folders: set[str], sign: int) -> DataFrame:
+        return lake_io.read_folders(spark, lake_dir, sorted(folders)).select(*EVENT_COLUMNS, F.lit(sign).cast("long").alias("n"))
+
+    counts = signed(old - new, -1).union(signed(new - old, 1)).groupBy(*EVENT_COLUMNS).agg(F.sum("n").alias("n")).where("n <> 0")
+    return counts.select(*EVENT_COLUMNS, F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"), F.abs("n").alias("copies"))
+
+
+def lake_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What loading the delivered batch added to the lake and removed from it."""
+    lake_dir, _ = refreshed_lake(spark, tables_dir, "feed")
+    latest = lake_io.latest_version(spark, lake_dir).number
+    return lake_changes(spark, lake_dir, latest - 1, latest)
+
+
 def export_records(events: DataFrame, raw_dir: str) -> None:
     """Write lake rows as raw JSON-lines records, ordered by event time."""
     write_json_logs(to_audit_records(events), raw_dir)

@@ -1,16 +1,20 @@
 """The day-partitioned Parquet event lake.
 
 Every write adds new day folders under ``events/`` and then publishes, as one
-small file under ``versions/``, the list of folders that make up the lake.
-Readers follow the latest list, so they see a write whole or not at all, and a
-write that stops halfway changes nothing. One writer may work at a time.
-Folders that no list names any more can be deleted once nobody reads them.
+small file under ``versions/``, which folders joined and left the lake. Readers
+follow these files, so they see a write whole or not at all, and a write that
+stops halfway changes nothing. Every tenth file lists all folders and starts a
+new block, so that reading a version takes one block, however long the lake's
+history is. Earlier versions stay readable.
+
+One writer may work at a time; a write that finds another's version published
+in the meantime fails. Folders that no version in use names can be deleted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Container, Iterable
+from collections.abc import Collection, Container, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -19,7 +23,9 @@ from pyspark.sql import functions as F
 
 from trailguard.schemas import EVENT_COLUMNS, EVENTS, PARTITION_COLUMNS
 
-VERSION_SCHEMA = "version long, folders array<string>, streams map<string, long>"
+VERSION_SCHEMA = "version long, added array<string>, removed array<string>, streams map<string, long>"
+#: Versions in a block.
+BLOCK = 10
 
 
 @dataclass(frozen=True)
@@ -31,14 +37,56 @@ class Version:
     streams: dict[str, int] = field(default_factory=dict)
 
 
-def latest_version(spark: SparkSession, lake_dir: str) -> Version | None:
-    """The published state of a lake, or None where there is none yet."""
+def _block(spark: SparkSession, lake_dir: str, block: int) -> DataFrame | None:
     try:
-        versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{lake_dir}/versions")
+        return spark.read.schema(VERSION_SCHEMA).parquet(f"{lake_dir}/versions/{block}")
     except AnalysisException:
         return None
-    row = versions.agg(F.max_by(F.struct("*"), "version").alias("last")).first()
-    return Version(*row.last) if row.last else None
+
+
+def _last_block(spark: SparkSession, lake_dir: str) -> int:
+    """The number of the newest block, -1 without any; looks at few folders, since blocks have no gaps."""
+    beyond = 1
+    while _block(spark, lake_dir, beyond - 1) is not None:
+        beyond *= 2
+    low, high = beyond // 2 - 1, beyond - 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (low, middle) if _block(spark, lake_dir, middle) is None else (middle, high)
+    return low
+
+
+def _version(files: DataFrame | None, number: int | None = None) -> Version | None:
+    """The last version of a block, or the one with a number; None if the block lacks it."""
+    entries = sorted(files.collect()) if files is not None else []
+    entries = [e for e in entries if number is None or e.version <= number]
+    if not entries or number not in (None, entries[-1].version):
+        return None
+    folders: dict[str, None] = {}
+    for entry in entries:
+        removed = set(entry.removed)
+        folders = {f: None for f in folders if f not in removed} | dict.fromkeys(entry.added)
+    return Version(entries[-1].version, list(folders), entries[-1].streams)
+
+
+def lake_version(spark: SparkSession, lake_dir: str, number: int) -> Version | None:
+    """The published state of a lake after its ``number``-th write, counted from 1; None if there was none."""
+    return _version(_block(spark, lake_dir, (number - 1) // BLOCK), number)
+
+
+def latest_version(spark: SparkSession, lake_dir: str) -> Version | None:
+    """The published state of a lake, or None where there is none yet."""
+    last = _last_block(spark, lake_dir)
+    # A write that stopped halfway may have left an empty block behind the last one.
+    return _version(_block(spark, lake_dir, last)) or _version(_block(spark, lake_dir, last - 1))
+
+
+def read_folders(spark: SparkSession, lake_dir: str, folders: Collection[str]) -> DataFrame:
+    """The rows of some of the lake's folders."""
+    if not folders:
+        return spark.createDataFrame([], EVENTS)
+    root = f"{lake_dir}/events"
+    return spark.read.schema(EVENTS).option("basePath", root).parquet(*[f"{root}/{f}" for f in folders])
 
 
 def read_lake(spark: SparkSession, lake_dir: str, days: Container[str] | None = None) -> DataFrame:
@@ -50,11 +98,7 @@ def read_lake(spark: SparkSession, lake_dir: str, days: Container[str] | None =
     if version is None:
         raise FileNotFoundError(f"no lake at {lake_dir}")
     folders = [f for f in version.folders if days is None or _day(f) in days]
-    if not folders:
-        return spark.createDataFrame([], EVENTS)
-    root = f"{lake_dir}/events"
-    reader = spark.read.schema(EVENTS).option("basePath", root)
-    return reader.parquet(*[f"{root}/{f}" for f in folders]).select(*EVENT_COLUMNS)
+    return read_folders(spark, lake_dir, folders).select(*EVENT_COLUMNS)
 
 
 def _day(folder: str) -> str:
@@ -74,11 +118,17 @@ def _write(events: DataFrame, lake_dir: str) -> list[str]:
     return sorted({"/".join([load, *f.split("/")[-depth - 1 : -1]]) for f in files})
 
 
-def _publish(spark: SparkSession, lake_dir: str, version: Version) -> None:
+def publish(spark: SparkSession, lake_dir: str, old: Version, folders: list[str], streams: dict[str, int] | None = None) -> None:
+    """Make ``folders`` the version of the lake that follows ``old``."""
+    latest = latest_version(spark, lake_dir)
+    if (latest.number if latest else 0) != old.number:
+        raise RuntimeError(f"another writer changed the lake at {lake_dir}; run this write again")
+    number = old.number + 1
+    known = set() if number % BLOCK == 1 else set(old.folders)
+    row = (number, [f for f in folders if f not in known], sorted(known - set(folders)), old.streams | (streams or {}))
     # A single file, which the commit renames into place: readers find all of it or none.
-    row = (version.number, version.folders, version.streams)
     entry = spark.createDataFrame([row], VERSION_SCHEMA).coalesce(1)
-    entry.write.mode("append").parquet(f"{lake_dir}/versions")
+    entry.write.mode("append").parquet(f"{lake_dir}/versions/{(number - 1) // BLOCK}")
 
 
 def refresh_lake(events: DataFrame, lake_dir: str, emptied: Iterable[str] = ()) -> None:
@@ -90,21 +140,21 @@ def refresh_lake(events: DataFrame, lake_dir: str, emptied: Iterable[str] = ())
     new = _write(events, lake_dir)
     replaced = {_day(f) for f in new} | set(emptied)
     kept = [f for f in old.folders if _day(f) not in replaced]
-    _publish(events.sparkSession, lake_dir, Version(old.number + 1, kept + new, old.streams))
+    publish(events.sparkSession, lake_dir, old, kept + new)
 
 
 def replace_lake(events: DataFrame, lake_dir: str) -> None:
     """Make ``events`` the whole lake; days absent from it are gone."""
     old = latest_version(events.sparkSession, lake_dir) or Version()
     new = _write(events, lake_dir)
-    _publish(events.sparkSession, lake_dir, Version(old.number + 1, new, old.streams))
+    publish(events.sparkSession, lake_dir, old, new)
 
 
 def append_lake(events: DataFrame, lake_dir: str) -> None:
     """Add rows to the lake beside those it holds."""
     old = latest_version(events.sparkSession, lake_dir) or Version()
     new = _write(events, lake_dir)
-    _publish(events.sparkSession, lake_dir, Version(old.number + 1, old.folders + new, old.streams))
+    publish(events.sparkSession, lake_dir, old, old.folders + new)
 
 
 def append_micro_batch(events: DataFrame, lake_dir: str, stream: str, batch_id: int) -> None:
@@ -117,8 +167,7 @@ def append_micro_batch(events: DataFrame, lake_dir: str, stream: str, batch_id:
     if old.streams.get(stream, -1) >= batch_id:
         return
     new = _write(events, lake_dir)
-    streams = old.streams | {stream: batch_id}
-    _publish(events.sparkSession, lake_dir, Version(old.number + 1, old.folders + new, streams))
+    publish(events.sparkSession, lake_dir, old, old.folders + new, {stream: batch_id})
 
 
 def day_name() -> F.Column:
