@@ -8,6 +8,8 @@ take them counted (column ``alerts``), as ``travel_counts`` gives them.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -222,3 +224,19 @@ def account_exposure(events: DataFrame, pairs: DataFrame) -> DataFrame:
         "account_id", "events", "users", "logins",
         F.coalesce(F.col("_alert_logins"), F.lit(0)).cast("long").alias("alert_logins"),
     )
+
+
+def activity_cube(events: DataFrame) -> DataFrame:
+    """Events and distinct users for every combination of date, account, country and action, with all subtotals.
+
+    ``grouped_by`` names the dimensions a row is grouped by; the others are
+    null. Events shrink to one row for each user and combination before they
+    are counted for the 16 groupings.
+    """
+    dimensions = ["event_date", "account_id", "country", "event_name"]
+    dated = events.withColumn("event_date", F.to_date("event_time"))
+    combined = dated.groupBy(*dimensions, "user_name").agg(F.count(F.lit(1)).alias("events"))
+    sets = [[*kept, "user_name"] for n in range(len(dimensions) + 1) for kept in combinations(dimensions, n)]
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in dimensions])
+    by_user = combined.groupingSets(sets, *dimensions, "user_name").agg(F.sum("events").alias("events"), grouped_by.alias("grouped_by"))
+    return by_user.groupBy("grouped_by", *dimensions).agg(F.sum("events").alias("events"), F.count("user_name").alias("users"))

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from trailguard import session
 from trailguard.operators import rollups, sketches
+from trailguard.operators.active_users import active_users, store_daily_users
+from trailguard.operators.guessing import login_attempts
+from trailguard.operators.networks import source_networks
 from trailguard.operators.travel import label_alerts, travel_counts, travel_pairs
-from trailguard.sources.tables import lake_events
+from trailguard.sources.tables import lake_events, signin_records
 
 USER_COUNTRY_HISTORY_SQL = """
 SELECT user_name, country, count(*) AS logins, min(event_time) AS first_seen,
@@ -38,6 +41,16 @@ SELECT CAST(event_time AS DATE) AS event_date, event_name, count(*) AS events,
 FROM lake_events WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
+ACTIVITY_CUBE_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(event_date) = 0 THEN 'event_date' END,
+                 CASE WHEN grouping(account_id) = 0 THEN 'account_id' END,
+                 CASE WHEN grouping(country) = 0 THEN 'country' END,
+                 CASE WHEN grouping(event_name) = 0 THEN 'event_name' END) AS grouped_by,
+       event_date, account_id, country, event_name, count(*) AS events, count(DISTINCT user_name) AS users
+FROM (SELECT *, CAST(event_time AS DATE) AS event_date FROM lake_events)
+GROUP BY CUBE (event_date, account_id, country, event_name)
+"""
+
 IP_COUNTRY_CONFLICTS_SQL = """
 SELECT ip_address, list_sort(list_distinct(list(country))) AS countries, count(*) AS events,
        count(DISTINCT user_name) AS users
@@ -159,3 +172,24 @@ def approx_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_alerted_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitters(_counts(spark, tables_dir))
+
+
+def activity_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event and user counts of the lake by day, account, country and action, with all subtotals."""
+    session.prepare(spark)
+    return rollups.activity_cube(lake_events(spark, tables_dir))
+
+
+def daily_user_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users, estimated from stored daily summaries."""
+    session.prepare(spark)
+    summary_dir = session.new_work_dir(spark, "daily-users")
+    store_daily_users(lake_events(spark, tables_dir), summary_dir)
+    return active_users(spark, summary_dir)
+
+
+def failed_login_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The address ranges that failed sign-ins come from."""
+    session.prepare(spark)
+    attempts = login_attempts(signin_records(spark, tables_dir))
+    return source_networks(attempts.where("outcome = 'Failure'"))
