@@ -266,3 +266,17 @@ def test_persisted_alerts_rewrite_only_their_dates(spark, sf_dir, tmp_path):
     one_day = alerts.where(F.to_date("login_time_1") == F.to_date(F.lit("2024-03-01")))
     lake_jobs.write_alert_table(one_day.limit(1), table)
     assert lake_jobs.read_alert_table(spark, table).count() == total - one_day.count() + 1
+
+
+def test_alert_table_without_alerts_is_empty(spark, tiny_dir, tmp_path):
+    lake = spark.read.parquet(f"{tiny_dir}/lake_events.parquet").where("event_name <> 'ConsoleLogin'")
+    lake.write.parquet(f"{tmp_path}/lake_events.parquet")
+    stored = lake_jobs.persist_daily_alerts(spark, str(tmp_path))
+    assert stored.count() == 0 and stored.columns[-1] == "alert_date"
+
+
+def test_lines_of_any_white_space_are_skipped(spark):
+    blanks = spark.createDataFrame([(t,) for t in ("\f", "\u00a0 \t", "\u2003", "")], "line string")
+    assert lake_jobs.parse_json_lines(blanks).count() == 0
+    (row,) = lake_jobs.parse_json_lines(spark.createDataFrame([('\u00a0{"eventID":"a"}\f',)], "line string")).collect()
+    assert row.record.eventID == "a" and row.reason is None

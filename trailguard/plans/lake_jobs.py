@@ -14,7 +14,7 @@ from trailguard.operators.normalize import (
     to_audit_records,
 )
 from trailguard.operators.travel import label_alerts, travel_pairs
-from trailguard.schemas import ALERT_COLUMNS, EVENT_COLUMNS, PARTITION_COLUMNS, RAW
+from trailguard.schemas import ALERT_TABLE, EVENT_COLUMNS, PARTITION_COLUMNS, RAW
 from trailguard.sources import lake as lake_io
 from trailguard.sources.rawjson import parse_json_lines, read_log_lines, write_json_logs
 from trailguard.sources.tables import lake_events, trail_records
@@ -262,9 +262,7 @@ def write_alert_table(alerts: DataFrame, table_dir: str) -> None:
 
 
 def read_alert_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(
-        *ALERT_COLUMNS, F.col("alert_date").cast("date").alias("alert_date")
-    )
+    return spark.read.schema(ALERT_TABLE).parquet(table_dir)
 
 
 def persist_daily_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

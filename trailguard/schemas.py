@@ -85,6 +85,12 @@ ALERT_COLUMNS = [
     "alert_reason",
 ]
 
+# Alerts as stored, partitioned by the date of the earlier login.
+ALERT_TABLE = (
+    "user_name string, country_1 string, ip_1 string, login_time_1 timestamp_ntz, country_2 string, ip_2 string, "
+    "login_time_2 timestamp_ntz, minutes_between long, alert_reason string, alert_date date"
+)
+
 # Columns of the unlabelled pair relation, in order.
 PAIR_COLUMNS = [
     "user_name",

@@ -66,3 +66,10 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/trailguard/{job}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path)

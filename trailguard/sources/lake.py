@@ -17,11 +17,11 @@ import uuid
 from collections.abc import Collection, Container, Iterable
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailguard.schemas import EVENT_COLUMNS, EVENTS, PARTITION_COLUMNS
+from trailguard.session import path_exists
 
 VERSION_SCHEMA = "version long, added array<string>, removed array<string>, streams map<string, long>"
 #: Versions in a block.
@@ -38,21 +38,19 @@ class Version:
 
 
 def _block(spark: SparkSession, lake_dir: str, block: int) -> DataFrame | None:
-    try:
-        return spark.read.schema(VERSION_SCHEMA).parquet(f"{lake_dir}/versions/{block}")
-    except AnalysisException:
-        return None
+    path = f"{lake_dir}/versions/{block}"
+    return spark.read.schema(VERSION_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
 def _last_block(spark: SparkSession, lake_dir: str) -> int:
     """The number of the newest block, -1 without any; looks at few folders, since blocks have no gaps."""
     beyond = 1
-    while _block(spark, lake_dir, beyond - 1) is not None:
+    while path_exists(spark, f"{lake_dir}/versions/{beyond - 1}"):
         beyond *= 2
     low, high = beyond // 2 - 1, beyond - 1
     while high - low > 1:
         middle = (low + high) // 2
-        low, high = (low, middle) if _block(spark, lake_dir, middle) is None else (middle, high)
+        low, high = (middle, high) if path_exists(spark, f"{lake_dir}/versions/{middle}") else (low, middle)
     return low
 
 

@@ -57,8 +57,8 @@ def write_json_logs(records: DataFrame, raw_dir: str) -> None:
     )
 
 
-# Characters a JSON text may carry around its value.
-_EDGE_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# White space of any kind around a line.
+_EDGE_BLANKS = r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 MALFORMED_JSON = "malformed_json"
 BAD_EVENT_TIME = "bad_event_time"

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailguard.session import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -26,10 +27,9 @@ def read_batches(
 ) -> DataFrame:
     """All stored batches of ``path`` (those below ``before`` if given), without the id."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(full).parquet(path)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < F.lit(before))
     return df
@@ -40,8 +40,11 @@ def latest_batch(
 ) -> tuple[int | None, Row | None]:
     """(id, row) of the stored batch with the largest id below ``before``, in one read.
 
-    Meant for one-row-per-batch tables such as a job's meta entries.
+    Meant for one-row-per-batch tables such as a job's meta entries. That of
+    the batch before is found by its name, however many there are.
     """
+    if before > 0 and (row := read_batch(spark, path, schema, before - 1).first()) is not None:
+        return before - 1, row
     rows = read_batches(spark, path, schema, before)
     if BATCH_COLUMN not in rows.columns:
         return None, None
@@ -50,7 +53,6 @@ def latest_batch(
 
 
 def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    df = read_batches(spark, path, schema)
-    if BATCH_COLUMN not in df.columns:
-        return df
-    return df.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
+    """One stored batch; no other is listed."""
+    folder = f"{path}/{BATCH_COLUMN}={batch_id}"
+    return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
