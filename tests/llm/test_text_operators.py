@@ -74,6 +74,20 @@ def test_near_duplicates_equal_brute_force(spark, docs, empty):
     assert duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_without_ids_or_with_reused_ones(spark):
+    # Made-up chain: each text is near the next one only, and the middle one has no id.
+    words = prose(1, 100).split()
+    chain = [" ".join(words[k : k + 80]) for k in (0, 8, 16)]
+    alone, nobody = prose(2, 90), prose(3, 90)
+    rows = [(1, chain[0], "s", None), (None, chain[1], "s", None), (3, chain[2], "s", None), (3, alone, "s", None), (9, alone + " end", "s", None)]
+    rows += [(None, nobody, "s", None)] * 3 + [(None, None, "s", None)] * 2 + [(5, "unique text", "s", None), (3, "also unique", "s", None)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    groups = {(r.doc_id, r.n_shingles): r.component_id for r in duplicates.near_duplicates(docs).where("n_shingles > 1").collect()}
+    assert groups == {(1, 76): 1, (None, 76): 1, (3, 76): 1, (3, 86): 3, (9, 87): 3, (None, 86): None}
+    kept = Counter((r.doc_id, r.text) for r in duplicates.without_near_duplicates(docs).collect())
+    assert kept == Counter([(1, chain[0]), (3, alone), (None, nobody), (None, None), (None, None), (5, "unique text"), (3, "also unique")])
+
+
 def test_quality_network_learns_and_scores_any_text(docs, empty):
     good, bad = [prose(k, 60) for k in range(60)], [prose(k, 60).replace(" ", "&&& ") for k in range(60)]
     model = quality.fit(good[:40] + bad[:40], [1] * 40 + [0] * 40)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from trailguard.llm.text import LOWER, Texts, mixed, ngram_hashes, texts, whole_groups
+from trailguard.llm.text import LOWER, WORD, Texts, mixed, ngram_hashes, texts, whole_groups
 from trailguard.operators.components import connected_components
 from trailguard.session import new_work_dir
 from trailguard.sources.tables import read_table
@@ -89,7 +89,7 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, name, bits) of each row, and rows (cell, n) that count shingles by cell."""
+    """(doc_id, text_hash, n_shingles, name, bits) of each row, and rows (cell, n) that count shingles by cell."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.int64)
@@ -104,17 +104,18 @@ def measure(docs: DataFrame) -> DataFrame:
                     found.append(shingles)
                 counts += np.bincount((np.concatenate(found) >> np.uint64(46)).astype(np.int64), minlength=CELLS)
             none = pa.nulls(len(batch), pa.int64())
-            columns = [batch["doc_id"], pa.array(sizes), pa.array(names, mask=sizes == 0), pa.array(bits, pa.binary()), none, none]
+            columns = [batch["doc_id"], batch["text_hash"], pa.array(sizes), pa.array(names, mask=sizes == 0), pa.array(bits, pa.binary()), none, none]
             yield pa.RecordBatch.from_arrays(columns, names=fields)
         held = np.flatnonzero(counts)
         none = pa.nulls(len(held), pa.int64())
-        columns = [pa.nulls(len(held), id_type), none, none, pa.nulls(len(held), pa.binary()), pa.array(held), pa.array(counts[held])]
+        columns = [pa.nulls(len(held), id_type), none, none, none, pa.nulls(len(held), pa.binary()), pa.array(held), pa.array(counts[held])]
         yield pa.RecordBatch.from_arrays(columns, names=fields)
 
-    fields = ["doc_id", "n_shingles", "name", "bits", "cell", "n"]
+    fields = ["doc_id", "text_hash", "n_shingles", "name", "bits", "cell", "n"]
     id_type = to_arrow_type(docs.schema["doc_id"].dataType)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, n_shingles long, name long, bits binary, cell long, n long")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return hashed.mapInArrow(rows, f"doc_id {kind}, text_hash long, n_shingles long, name long, bits binary, cell long, n long")
 
 
 def crowded_cells(cells: DataFrame) -> np.ndarray:
@@ -324,12 +325,15 @@ def tile_links(apart: DataFrame, contents: DataFrame) -> DataFrame:
     return rows.mapInArrow(connect, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs``.
+def same_text(docs: DataFrame, named: DataFrame) -> Column:
+    """Whether a document is one of ``named`` (doc_id, text_hash), also if it has no id or shares it with another text."""
+    return docs["doc_id"].eqNullSafe(named["doc_id"]) & (F.xxhash64(docs["text"]) == named["text_hash"])
 
-    ``component_id`` is the smallest id that a document reaches over links,
-    its own included. A null text or one without words has no shingles and
-    links with nothing. Rows that repeat an id are each reported.
+
+def grouped_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, component, component_id) of every row of ``docs``.
+
+    ``component`` names the group of near duplicates; a text without words has none.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "near-duplicates")
@@ -339,13 +343,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{path}/{name}")
 
     def contents_of(names: DataFrame, name: str) -> DataFrame:
-        chosen = stored(names.distinct().join(sets, "name").select(F.col("first_id").alias("doc_id")), f"{name}-chosen")
-        return stored(set_contents(docs.join(chosen, "doc_id", "left_semi")), f"{name}-contents")
+        chosen = stored(names.distinct().join(sets, "name").select("example.*"), f"{name}-chosen")
+        return stored(set_contents(docs.join(chosen, same_text(docs, chosen), "left_semi")), f"{name}-contents")
 
     measured = stored(measure(docs), "measured")
-    rows = measured.where("cell IS NULL").select("doc_id", "n_shingles", "name")
-    by_name = measured.where("name IS NOT NULL").groupBy("name")
-    sets = stored(by_name.agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")), "sets")
+    rows = measured.where("cell IS NULL").select("doc_id", "text_hash", "n_shingles", "name")
+    sets = stored(
+        measured.where("name IS NOT NULL").groupBy("name").agg(
+            F.min("doc_id").alias("first_id"),
+            F.min(F.struct("doc_id", "text_hash")).alias("example"),
+            F.first("n_shingles").alias("n"),
+            F.first("bits").alias("bits"),
+        ),
+        "sets",
+    )
     tiled = stored(tiles(docs, crowded_cells(measured.where("cell IS NOT NULL"))), "tiles")
 
     meetings = stored(tiled.groupBy("first", "name").agg(F.count("*").alias("n")), "meetings")
@@ -361,19 +372,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "name", "first_id", F.coalesce("component", "name").alias("component")
     )
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("name", "component_id")
+    named = grouped.join(smallest, "component").select("name", "component", "component_id")
     own: Column = F.coalesce("component_id", "doc_id")
-    return rows.join(named, "name", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    return rows.join(named, "name", "left").select("doc_id", "text_hash", "n_shingles", "component", own.alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of ``docs``.
+
+    ``component_id`` is the smallest id that a document reaches over links,
+    its own included. A null text or one without words has no shingles and
+    links with nothing. Rows that repeat an id are each reported. A row without
+    an id takes the smallest id it reaches, or null if there is none.
+    """
+    return grouped_texts(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs``, all columns, with one document of each group of near duplicates: that of the smallest id.
 
-    Rows that repeat an id stay together.
+    Rows that repeat both id and text stay together; of those without an id,
+    one stays. A text counts by itself if its id also belongs to another text.
     """
-    found = near_duplicates(docs)
-    dropped = found.where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "distinct-texts")
+    texts = grouped_texts(docs).where("component IS NOT NULL").select(
+        "component", F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash").alias("own")
+    )
+    kept = texts.groupBy("component").agg(F.min("own").alias("kept"))
+    texts.join(kept, "component").where("own <> kept").select("own.doc_id", "own.text_hash").distinct().write.parquet(path)
+    dropped = spark.read.parquet(path)
+    rest = docs.join(dropped, same_text(docs, dropped), "left_anti")
+    nameless = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    return rest.where(~nameless).union(rest.where(nameless).dropDuplicates(["text"]))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
