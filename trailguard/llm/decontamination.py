@@ -1,39 +1,46 @@
 """Find test items inside training documents, also when they were edited.
 
-Rare word n-grams of the items are looked up in every document. Around each
-hit, Smith-Waterman alignment scores how much of the item stands there, so
+Rare word n-grams of the items are joined with those of the documents. Around
+each hit, Smith-Waterman alignment scores how much of the item stands there, so
 replaced, dropped and added words cost a little and don't hide a copy.
 
 Words are compared without case and punctuation. An n-gram is rare if, going by
 how often its single words occur in the corpus, it would turn up less than once
 by chance. Counting the n-gram itself would call an item common because it has
 leaked into many documents.
+
+Documents and items are both distributed rows. What a text holds depends on the
+text alone, so copies are aligned once, whatever their number. Tasks hold the
+words or n-grams of the items only as a bit table of fixed size, which keeps
+most n-grams of the documents out of the shuffle; the joins are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 from trailguard.llm.text import LOWER, Texts, ngram_hashes, texts
+from trailguard.session import new_work_dir
 from trailguard.sources.tables import read_table
 
 SEED_WORDS = 3
 #: An item keeps so many of its rarest n-grams even if none of them is rare.
 LEAST_SEEDS = 8
 SIMILAR = 0.5
-#: Items are held in memory by so many; more items take more passes over the documents.
-BLOCK_ITEMS = 20_000
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-PAIRS_AT_ONCE = 512
+#: Passages are cut out and aligned in groups of about so many words.
+WORDS_AT_ONCE = 1 << 17
+
+#: A bit table has 2**TABLE_BITS bits (8 MB), whatever the number of keys.
+TABLE_BITS = 26
 
 PLAIN = LOWER.copy()
 PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = ord(" ")
@@ -45,53 +52,145 @@ def plain_words(part: Texts) -> tuple[Texts, np.ndarray]:
     return plain, plain.word_hashes()
 
 
-class Lookup:
-    """Positions of many 64-bit keys in a sorted array; most keys fail at a small bit table."""
-
-    def __init__(self, keys: np.ndarray):
-        self.keys = keys
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[keys >> np.uint64(44)] = True
-
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Indexes into ``wanted`` that are present, and where each is in ``keys``."""
-        maybe = np.flatnonzero(self.seen[wanted >> np.uint64(44)])
-        at = np.minimum(np.searchsorted(self.keys, wanted[maybe]), max(len(self.keys) - 1, 0))
-        held = self.keys[at] == wanted[maybe] if len(self.keys) else np.zeros(0, bool)
-        return maybe[held], at[held]
-
-
-class Items:
-    """Test items as word hashes, with an index of their rare n-grams."""
-
-    def __init__(self, ids: list, contents: list[str | None]):
-        part = next(texts(pa.array(contents, pa.large_string()), 1 << 62))
-        plain, self.words = plain_words(part)
-        self.ids, self.first = ids, plain.first_word
-        self.lengths = np.diff(self.first)
-        self.vocabulary = np.unique(self.words)
-
-    def index(self, counts: np.ndarray, total: int) -> None:
-        """Choose the seeds, given how often each word of the vocabulary occurs among ``total`` words."""
-        chance = np.log((counts + 1.0) / (total + 1.0))[np.searchsorted(self.vocabulary, self.words)]
-        hashes, items, offsets = [], [], []
-        for k, (begin, end) in enumerate(zip(self.first, self.first[1:])):
-            n = min(SEED_WORDS, end - begin)
-            if n:
-                found = ngram_hashes(self.words[begin:end], n)
-                expected = np.log(total + 1.0) + np.convolve(chance[begin:end], np.ones(n), "valid")
-                order = np.argsort(expected, kind="stable")
-                kept = order[: max(LEAST_SEEDS, int((expected < 0).sum()))]
-                hashes.append(found[kept])
-                items.append(np.full(len(kept), k))
-                offsets.append(kept)
-        joined = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (hashes, items, offsets)]
-        order = np.argsort(joined[0], kind="stable")
-        keys, self.at = np.unique(joined[0][order].astype(np.uint64), return_index=True)
-        self.at = np.append(self.at, len(order))
-        self.seed_item, self.seed_offset = joined[1][order], joined[2][order]
-        self.seeds = Lookup(keys)
-        self.short = sorted({int(n) for n in self.lengths if 0 < n < SEED_WORDS})
+def bit_table(keys: DataFrame, key: str) -> np.ndarray:
+    """A table with a bit for every 64-bit key, for `maybe_in`."""
+    bit = F.shiftrightunsigned(key, 64 - TABLE_BITS) + 1
+    pieces = keys.groupBy(F.bitmap_bucket_number(bit).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
+    for piece, bits in pieces.collect():
+        table[(piece - 1) * len(bits) : piece * len(bits)] = np.frombuffer(bits, np.uint8)
+    return table
+
+
+def maybe_in(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Indexes of the keys that may be in the table; no key of the table is missed."""
+    bit = keys >> np.uint64(64 - TABLE_BITS)
+    return np.flatnonzero((table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
+
+
+def spans(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All indexes of the ranges that start at ``begin``, one range after the other."""
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.view(np.int64)))
+
+
+def sizes_of(column: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def text_key(text: str = "text") -> Column:
+    """Names a text; a null text has no name and equals no other."""
+    return F.md5(text)
+
+
+def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of every item that has a word."""
+    for batch in batches:
+        for part in texts(batch["text"]):
+            plain, words = plain_words(part)
+            sizes = np.diff(plain.first_word)
+            items = batch["item"].slice(part.first_row, len(part))
+            found = pa.RecordBatch.from_arrays([items, lists(words, sizes)], names=["item", "words"])
+            yield found.filter(pa.array(sizes > 0))
+
+
+def word_counts(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """(word, n): how often the words of a bit table occur in the documents; all words together under null."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in texts(batch["text"]):
+                words = plain_words(part)[1]
+                held, n = np.unique(words[maybe_in(vocabulary, words)], return_counts=True)
+                word = pa.concat_arrays([pa.array(held.view(np.int64)), pa.nulls(1, pa.int64())])
+                yield pa.RecordBatch.from_arrays([word, pa.array(np.append(n, len(words)))], names=["word", "n"])
+
+    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def rare_ngrams(items: DataFrame, counts: DataFrame) -> DataFrame:
+    """(ngram, n_words, item, length, offset) of the n-grams by which each item is looked up.
+
+    An item shorter than `SEED_WORDS` is looked up as a whole.
+    """
+    total = counts.where(F.col("word").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    words = items.select("item", F.posexplode("words").alias("at", "word")).join(counts, "word", "left")
+    counted = words.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("at", "word", F.coalesce("n", F.lit(0)).alias("n")))).alias("words"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, words, counts in zip(*batch.columns):
+                words = words.values.to_numpy().view(np.uint64)
+                chance = np.log((counts.values.to_numpy() + 1.0) / (total + 1.0))
+                n = min(SEED_WORDS, len(words))
+                expected = np.log(total + 1.0) + np.convolve(chance, np.ones(n), "valid")
+                kept = np.argsort(expected, kind="stable")[: max(LEAST_SEEDS, int((expected < 0).sum()))]
+                same = [pa.repeat(value, len(kept)) for value in (pa.scalar(n, pa.int64()), item, pa.scalar(len(words), pa.int64()))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ngram_hashes(words, n)[kept].view(np.int64)), *same, pa.array(kept)],
+                    names=["ngram", "n_words", "item", "length", "offset"],
+                )
+
+    return counted.select("item", "words.word", "words.n").mapInArrow(choose, "ngram long, n_words long, item string, length long, offset long")
+
+
+def places(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(key, doc_id, places) of the texts that share a rare n-gram with an item, and where.
+
+    A place is an item and a band: hits whose copies would start within one
+    item's length share an alignment. Of all copies of a text, the one with the
+    smallest id is named.
+    """
+    table = bit_table(seeds, "ngram")
+    lengths = [n for (n,) in seeds.select("n_words").distinct().collect()]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in texts(batch["text"]):
+                plain, words = plain_words(part)
+                rows = plain.word_row
+                for n in lengths:
+                    ngrams = ngram_hashes(words, n)
+                    at = maybe_in(table, ngrams)
+                    at = at[rows[at] == rows[at + n - 1]]
+                    row = rows[at]
+                    whose = pa.array(row + part.first_row)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["key"].take(whose), batch["doc_id"].take(whose), pa.array(ngrams[at].view(np.int64)), pa.array(at - plain.first_word[row])],
+                        names=["key", "doc_id", "ngram", "at"],
+                    )
+
+    found = T.StructType([docs.schema["key"], docs.schema["doc_id"], T.StructField("ngram", T.LongType()), T.StructField("at", T.LongType())])
+    hits = docs.mapInArrow(find, found).join(seeds, "ngram")
+    band = F.floor((F.col("at") - F.col("offset")) / F.col("length")).alias("band")
+    hits = hits.groupBy("key", "item", "length", band).agg(F.min("doc_id").alias("doc_id"))
+    return hits.groupBy("key", "doc_id").agg(F.collect_list(F.struct("item", "length", "band")).alias("places"))
+
+
+def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words around each place of a text: up to three times the item's length."""
+    for batch in batches:
+        sizes = sizes_of(batch["places"])
+        first = np.append(0, np.cumsum(sizes))
+        item, *numbers = batch["places"].flatten().flatten()
+        lengths, bands = (x.to_numpy() for x in numbers)
+        for part in texts(batch["text"]):
+            plain, words = plain_words(part)
+            rows = slice(part.first_row, part.first_row + len(part))
+            own = slice(first[rows.start], first[rows.stop])
+            row, length, band = np.repeat(np.arange(len(part)), sizes[rows]), lengths[own], bands[own]
+            begin = np.maximum(band * length - length // 2, 0) + plain.first_word[row]
+            end = np.minimum((band + 2) * length + length // 2 + plain.first_word[row], plain.first_word[row + 1])
+            groups = np.flatnonzero(np.diff(np.cumsum(end - begin) // WORDS_AT_ONCE)) + 1
+            for k in np.split(np.arange(len(row)), groups):
+                size = (end - begin)[k]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["key"].take(pa.array(row[k] + part.first_row)), item.take(pa.array(k + own.start)), lists(words[spans(begin[k], size)], size)],
+                    names=["key", "item", "passage"],
+                )
 
 
 def alignment_scores(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -112,128 +211,75 @@ def alignment_scores(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best
 
 
-def find_items(part: Texts, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row in the slice, item, similarity) of every item that a text holds, once per text.
-
-    Similarity is the alignment's score over that of the unchanged item.
+def padded(words: np.ndarray, begin: np.ndarray, size: np.ndarray, filler: int) -> np.ndarray:
+    """One row for each range of words, filled up to the longest."""
+    table = np.full((len(size), max(size.max(), 1)), filler, np.int64)
+    table[np.arange(table.shape[1]) < size[:, None]] = words[spans(begin, size)]
+    return table
+
+
+def similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How much of the item each passage holds: the alignment's score over that of the unchanged item."""
+    for batch in batches:
+        columns = [(batch[name].flatten().to_numpy(), sizes_of(batch[name])) for name in ("words", "passage")]
+        (item, length), (passage, width) = columns
+        item_at, passage_at = np.cumsum(length) - length, np.cumsum(width) - width
+        scores = np.zeros(len(batch))
+        order = np.argsort(-length, kind="stable")
+        k = 0
+        while k < len(order):
+            # A passage is at most three times as long as its item.
+            picked = order[k : k + max(WORDS_AT_ONCE // (3 * int(length[order[k]])), 1)]
+            # The fillers of an item (0) and of a passage (1) match nothing.
+            down = padded(item, item_at[picked], length[picked], 0)
+            across = padded(passage, passage_at[picked], width[picked], 1)
+            scores[picked] = alignment_scores(down, across) / (MATCH * length[picked])
+            k += len(picked)
+        found = pa.RecordBatch.from_arrays([batch["key"], batch["item"], pa.array(scores)], names=["key", "item", "similarity"])
+        yield found.filter(pa.array(scores >= SIMILAR))
+
+
+def items_in_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(key, item, similarity) of each text of the documents and each item it holds, both named by `text_key`.
+
+    Reads the documents three times, whatever the number of items.
     """
-    plain, words = plain_words(part)
-    rows = plain.word_row
-    found = []
-    for n in [SEED_WORDS, *items.short]:
-        grams = ngram_hashes(words, n)
-        positions, seeds = items.seeds.find(grams)
-        inside = rows[positions] == rows[np.minimum(positions + n - 1, max(len(rows) - 1, 0))] if len(positions) else np.zeros(0, bool)
-        positions, seeds = positions[inside], seeds[inside]
-        many = items.at[seeds + 1] - items.at[seeds]
-        entries = np.repeat(items.at[seeds] - np.concatenate([[0], np.cumsum(many)[:-1]]) if len(seeds) else seeds, many) + np.arange(many.sum())
-        positions = np.repeat(positions, many)
-        item = items.seed_item[entries]
-        row = rows[positions]
-        start = positions - items.seed_offset[entries] - plain.first_word[row]
-        # Hits whose copies would start within one item's length share an alignment.
-        found.append(np.stack([row, item, start // np.maximum(items.lengths[item], 1)], 1))
-    hits = np.unique(np.concatenate(found), axis=0)
-    row, item, band = hits.T
-    length = items.lengths[item]
-    begin = np.maximum((band * length) - length // 2, 0) + plain.first_word[row]
-    end = np.minimum((band + 2) * length + length // 2 + plain.first_word[row], plain.first_word[row + 1])
-    scores = np.zeros(len(hits))
-    order = np.argsort(length, kind="stable")
-    for k in range(0, len(order), PAIRS_AT_ONCE):
-        picked = order[k : k + PAIRS_AT_ONCE]
-        wide, tall = int((end - begin)[picked].max()), int(length[picked].max())
-        across = begin[picked, None] + np.arange(max(wide, 1))
-        down = items.first[item[picked], None] + np.arange(tall)
-        # Padding of an item (0) and of a passage (1) match nothing.
-        passages = np.where(across < end[picked, None], words[np.minimum(across, len(words) - 1)], np.uint64(1))
-        wanted = np.where(down < items.first[item[picked] + 1, None], items.words[np.minimum(down, len(items.words) - 1)], np.uint64(0))
-        scores[picked] = alignment_scores(wanted, passages) / (MATCH * length[picked])
-    held = np.flatnonzero(scores >= SIMILAR)
-    held = held[np.lexsort([-scores[held], item[held], row[held]])]
-    first = np.ones(len(held), bool)
-    first[1:] = (row[held][1:] != row[held][:-1]) | (item[held][1:] != item[held][:-1])
-    held = held[first]
-    return row[held], item[held], scores[held]
-
-
-def word_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """How often each word of ``vocabulary`` occurs in the documents, and the number of all words."""
-    lookup = Lookup(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in batches:
-            for part in texts(batch["text"]):
-                words = plain_words(part)[1]
-                counts[:-1] += np.bincount(lookup.find(words)[1], minlength=len(vocabulary))
-                counts[-1] += len(words)
-        held = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["word", "n"])
-
-    counts = np.zeros(len(vocabulary) + 1, np.int64)
-    for word, n in docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
-        counts[word] = n
-    return counts[:-1], int(counts[-1])
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "test-items")
 
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
 
-def indexed_items(docs: DataFrame, benchmark: DataFrame) -> list[Items]:
-    """The test items in blocks of bounded size, indexed by their n-grams that are rare in ``docs``.
-
-    Items without a word match nothing and are left out.
-    """
-    benchmark = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
-    n_blocks = -(-benchmark.count() // BLOCK_ITEMS)
-    blocks = []
-    for k in range(n_blocks):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).orderBy("item_id", "text").collect()
-        items = Items([r.item_id for r in rows], [r.text for r in rows]) if rows else None
-        if items is not None and len(items.words):
-            items.index(*word_counts(docs, items.vocabulary))
-            blocks.append(items)
-    return blocks
+    docs = docs.select("doc_id", "text", text_key().alias("key")).where(F.col("text").isNotNull())
+    benchmark = benchmark.where(F.col("text").isNotNull()).select(text_key().alias("item"), "text").distinct()
+    items = stored(benchmark.mapInArrow(item_words, "item string, words array<long>"), "items")
+    vocabulary = bit_table(items.select(F.explode("words").alias("word")), "word")
+    counts = stored(word_counts(docs, vocabulary), "counts")
+    found = places(docs, stored(rare_ngrams(items, counts), "seeds")).withColumnRenamed("doc_id", "first_id")
+    around = docs.join(found, "key").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("key", "text", "places")
+    aligned = around.mapInArrow(passages, "key string, item string, passage array<long>").join(items, "item")
+    scored = aligned.mapInArrow(similarities, "key string, item string, similarity double")
+    return scored.groupBy("key", "item").agg(F.max("similarity").alias("similarity"))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, similarity) of each document and each test item it holds.
 
-    A null or empty text holds none; a repeated row is reported again.
+    A null or empty text holds none, and an item without a word is in no text.
+    A repeated document is reported again, a repeated item isn't.
     """
-    docs = docs.select("doc_id", "text")
-    items_type = to_arrow_type(benchmark.schema["item_id"].dataType)
-    schema = T.StructType([docs.schema["doc_id"], benchmark.schema["item_id"], T.StructField("similarity", T.DoubleType())])
-
-    def matches(items: Items) -> DataFrame:
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in texts(batch["text"]):
-                    row, item, score = find_items(part, items)
-                    ids = pa.array([items.ids[k] for k in item], items_type)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].take(pa.array(row + part.first_row)), ids, pa.array(score)],
-                        names=["doc_id", "item_id", "similarity"],
-                    )
-
-        return docs.mapInArrow(match, schema)
-
-    found = [matches(items) for items in indexed_items(docs, benchmark)]
-    return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
+    items = benchmark.select("item_id", text_key().alias("item")).distinct()
+    found = items_in_texts(docs, benchmark).join(items, "item")
+    return docs.select("doc_id", text_key().alias("key")).join(found, "key").select("doc_id", "item_id", "similarity")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs``, all columns, without the rows whose text holds a test item."""
-
-    def clean(items: Items, kept: DataFrame) -> DataFrame:
-        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                held = np.ones(len(batch), bool)
-                for part in texts(batch["text"]):
-                    held[find_items(part, items)[0] + part.first_row] = False
-                yield batch.filter(pa.array(held))
-
-        return kept.mapInArrow(keep, kept.schema)
-
-    return reduce(lambda kept, items: clean(items, kept), indexed_items(docs, benchmark), docs)
+    # Longer than the name of any column, so that it replaces none.
+    key = max(docs.columns, key=len) + "_key"
+    leaked = items_in_texts(docs, benchmark).select(F.col("key").alias(key)).distinct()
+    return docs.withColumn(key, text_key()).join(leaked, key, "left_anti").select(*(F.col(f"`{name}`") for name in docs.columns))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
