@@ -8,6 +8,7 @@ from trailguard.plans import detection, lake_jobs, records_jobs, reports, steps
 CASES = {
     "login_sessions": (detection.login_sessions, detection.LOGIN_SESSIONS_SQL),
     "new_country_logins": (detection.new_country_logins, detection.NEW_COUNTRY_LOGINS_SQL),
+    "seasonal_login_anomalies": (detection.seasonal_login_anomalies, detection.SEASONAL_LOGIN_ANOMALIES_SQL),
     "etl_raw_to_lake": (lake_jobs.etl_raw_to_lake, lake_jobs.ETL_RAW_TO_LAKE_SQL),
     "rebuild_lake_from_raw": (lake_jobs.rebuild_lake_from_raw, lake_jobs.REBUILD_LAKE_FROM_RAW_SQL),
     "compact_lake": (lake_jobs.compact_lake, lake_jobs.COMPACT_LAKE_SQL),

@@ -31,6 +31,7 @@ def login_attempts(records: DataFrame) -> DataFrame:
         "country",
         F.col("eventID").alias("event_id"),
         F.col("responseElements.ConsoleLogin").alias("outcome"),
+        F.col("userIdentity.accountId").alias("account_id"),
     )
 
 

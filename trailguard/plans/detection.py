@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailguard import session
 from trailguard.functions import minute_index
-from trailguard.operators import graph, guessing, journeys, risk, sequences, timeline
+from trailguard.operators import graph, guessing, journeys, risk, seasons, sequences, timeline
 from trailguard.operators.normalize import log_files_only, normalize_records
 from trailguard.operators.travel import (
     DEFAULT_WINDOW_MINUTES,
@@ -85,6 +85,37 @@ FROM starts JOIN reads USING (user_name, event_time) WHERE read_time < event_tim
 """
 
 
+SEASONAL_LOGIN_ANOMALIES_SQL = """
+WITH attempts AS (
+  SELECT DISTINCT * EXCLUDE (file_name, received_at) FROM signin_records
+  WHERE file_name LIKE '%.json' AND eventName = 'ConsoleLogin'
+    AND userIdentity.accountId IS NOT NULL AND eventTime IS NOT NULL
+), counted AS (
+  SELECT userIdentity.accountId AS account_id, count(*) AS n,
+         date_trunc('hour', CAST(CAST(eventTime AS TIMESTAMPTZ) AS TIMESTAMP)) AS hour
+  FROM attempts GROUP BY ALL
+), hours AS (
+  SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM counted
+), every AS (
+  SELECT a.account_id, h.hour, coalesce(c.n, 0) AS n
+  FROM (SELECT DISTINCT account_id FROM counted) a CROSS JOIN hours h
+  LEFT JOIN counted c ON c.account_id = a.account_id AND c.hour = h.hour
+), expected AS (
+  SELECT *, median(n) OVER (PARTITION BY account_id, dayofweek(hour), hour(hour)) AS e FROM every
+), typical AS (
+  SELECT *, median(abs(n - e)) OVER (PARTITION BY account_id) AS d FROM expected
+), marked AS (
+  SELECT *, CASE WHEN abs(n - e) > 5 * greatest(d, 1) THEN sign(n - e) ELSE 0 END AS side FROM typical
+), opened AS (
+  SELECT *, side <> coalesce(lag(side) OVER (PARTITION BY account_id ORDER BY hour), 0) AS opens FROM marked
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY account_id ORDER BY hour) AS period FROM opened
+)
+SELECT account_id, min(hour), max(hour), CASE WHEN side > 0 THEN 'high' ELSE 'low' END, sum(n), sum(e)
+FROM numbered WHERE side <> 0 GROUP BY account_id, period, side
+"""
+
+
 def impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cross-country login pair under 360 minutes, labelled, smallest gap first."""
     session.prepare(spark)
@@ -367,6 +398,12 @@ def guessed_password_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return guessing.guessed_logins(guessing.login_attempts(signin_records(spark, tables_dir)))
 
 
+def seasonal_login_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which an account had unusually many or few sign-in attempts for that hour of the week."""
+    session.prepare(spark)
+    return seasons.unusual_periods(guessing.login_attempts(signin_records(spark, tables_dir)))
+
+
 def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The distinct alerts whose number of copies differs between two states of the lake."""
     found = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from trailguard.operators.normalize import (
     normalize_records,
     to_audit_records,
 )
+from trailguard.operators.pseudonyms import pseudonymised
 from trailguard.operators.travel import label_alerts, travel_pairs
 from trailguard.schemas import ALERT_TABLE, EVENT_COLUMNS, PARTITION_COLUMNS, RAW
 from trailguard.sources import lake as lake_io
@@ -210,6 +213,19 @@ def compact_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake_io.read_lake(spark, lake_dir)
 
 
+def pseudonymise_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a copy of ``lake_events`` without names, accounts and addresses, and read it back.
+
+    The session setting ``spark.trailguard.secret`` holds the secret. Without
+    it, a new one is made up and forgotten, and no later copy fits to this one.
+    """
+    session.prepare(spark)
+    secret = spark.conf.get("spark.trailguard.secret", None) or secrets.token_hex()
+    lake_dir = session.new_work_dir(spark, "pseudonyms") + "/lake"
+    lake_io.append_lake(pseudonymised(lake_events(spark, tables_dir), secret.encode()), lake_dir)
+    return lake_io.read_lake(spark, lake_dir)
+
+
 def lake_changes(spark: SparkSession, lake_dir: str, before: int, after: int) -> DataFrame:
     """The distinct rows of which two versions of a lake hold different numbers of copies.
 
