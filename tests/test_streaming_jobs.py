@@ -101,6 +101,22 @@ def test_dedup_stream_passes_each_id_once_across_restarts(spark, tmp_path):
                       ("r4", "f2.json"), ("r5", "f3.json")]
 
 
+def test_dedup_stream_looks_ids_up_without_python_and_keeps_the_first_arrival(spark, tmp_path, capsys):
+    # Made-up records: copies of one id in one delivery, and two records without an id.
+    arrivals = [("x", "10:02", "a.json"), ("x", "10:01", "c.json"), ("x", "10:01", "b.json"), (None, "10:01", "a.json"), (None, "10:01", "a.json")]
+    rows = [record(i, "ana", "2024-05-01T10:00:00Z", "US", f"2024-05-01 {at}:00", name) for i, at, name in arrivals]
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame(rows, TRAIL_RECORDS).write.parquet(landing)
+    job = stateful.DedupStream(str(tmp_path / "out"))
+    query = job.start(sources.record_stream(spark, landing), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    passed = sorted((r.eventID or "", r.file_name) for r in job.records(spark).collect())
+    assert passed == [("", "a.json"), ("", "a.json"), ("x", "b.json")]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Pandas" not in plan
+
+
 def test_streamed_lake_loads_and_compacts_like_any_other(spark, tmp_path):
     landing, lake_dir, checkpoint = (str(tmp_path / d) for d in ("landing", "lake", "checkpoint"))
 

@@ -15,14 +15,10 @@ files gives it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trailguard.operators.normalize import log_files_only, normalize_records
 from trailguard.operators.timeline import max_of_earlier
@@ -32,7 +28,7 @@ from trailguard.operators.travel import (
     select_logins,
     travel_pairs,
 )
-from trailguard.schemas import ALERT_COLUMNS, RAW_COLUMNS, TRAIL_RECORDS
+from trailguard.schemas import ALERT_COLUMNS, TRAIL_RECORDS
 from trailguard.streaming.batches import (
     BATCH_COLUMN,
     latest_batch,
@@ -254,51 +250,40 @@ def hourly_alert_counts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _first_arrival(
-    key: tuple[str], batches: Iterator[pd.DataFrame], passed: GroupState
-) -> Iterator[pd.DataFrame]:
-    """The earliest of an id's records in this micro-batch, unless an earlier one passed a record."""
-    first = None
-    for batch in batches:
-        if not passed.exists:
-            # File names compare by code point, which is also their binary order.
-            earliest = batch.sort_values(["received_at", "file_name"], kind="stable").head(1)
-            both = earliest if first is None else pd.concat([first, earliest])
-            first = both.sort_values(["received_at", "file_name"], kind="stable").head(1)
-    if first is not None:
-        passed.update((True,))
-        yield first
-
-
 class DedupStream:
     """Pass each record id's first arrival once; records without an id all pass.
 
     Within a micro-batch the earliest arrival of an id wins (smallest file
     name on a tie); ids passed by an earlier batch are dropped. Which ids have
     passed is kept in Spark's state store, where a micro-batch looks up only its
-    own ids, however many came before. Output goes to the Parquet file sink,
-    whose log keeps a restart from passing an id twice.
+    own ids, however many came before. A batch that is replayed after a failure
+    finds the same state and overwrites its own earlier output.
     """
 
     def __init__(self, out_dir: str):
         self.path = f"{out_dir.rstrip('/')}/records"
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the first arrivals among records and, marked ``_new``, the ids seen for the first time."""
+        # Records without an id are numbered, so that each is a group of its own.
+        number = F.when(F.col("eventID").isNull(), F.monotonically_increasing_id())
+        # File names compare by code point, which is also their binary order.
+        arrival = F.when(~F.col("_new"), F.struct("received_at", "file_name"))
+        # Dealt out first, the records are sorted once and not again on the way.
+        ids = batch.withColumn("_number", number).repartition("eventID", "_number").groupBy("eventID", "_number")
+        first = ids.agg(
+            F.min_by(F.struct(*TRAIL_RECORDS.fieldNames()), arrival).alias("record"), F.max("_new").alias("_new")
+        )
+        write_batch(first.where("_new OR eventID IS NULL").select("record.*"), self.path, batch_id)
+
     def start(self, stream: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
         stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
         records = log_files_only(stream).select(*TRAIL_RECORDS.fieldNames())
-        content = T.StructType([TRAIL_RECORDS[c] for c in RAW_COLUMNS])
-        # The record itself passes through as one text, so Python handles four plain columns.
-        packed = records.where(F.col("eventID").isNotNull()).select(
-            "eventID", "received_at", "file_name", F.to_json(F.struct(*RAW_COLUMNS)).alias("content")
-        )
-        first = packed.groupBy("eventID").applyInPandasWithState(
-            _first_arrival, packed.schema, "passed boolean", "append", GroupStateTimeout.NoTimeout
-        )
-        unpacked = first.select(F.from_json("content", content).alias("content"), "file_name", "received_at")
-        passed = unpacked.select("content.*", "file_name", "received_at").unionByName(
-            records.where(F.col("eventID").isNull())
+        new_ids = records.select("eventID").where(F.col("eventID").isNotNull()).dropDuplicates(["eventID"])
+        both = records.withColumn("_new", F.lit(False)).unionByName(
+            new_ids.withColumn("_new", F.lit(True)), allowMissingColumns=True
         )
-        return start_writer(passed.writeStream.format("parquet").option("path", self.path), checkpoint, once)
+        return start_writer(both.writeStream.foreachBatch(self.process), checkpoint, once)
 
     def records(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TRAIL_RECORDS).parquet(self.path)
+        return read_batches(spark, self.path, TRAIL_RECORDS).select(*TRAIL_RECORDS.fieldNames())
