@@ -265,12 +265,13 @@ class DedupStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Write the first arrivals among records and, marked ``_new``, the ids seen for the first time."""
+        placed = batch.withColumn("_place", F.monotonically_increasing_id())
         # Records without an id are numbered, so that each is a group of its own.
-        number = F.when(F.col("eventID").isNull(), F.monotonically_increasing_id())
-        # File names compare by code point, which is also their binary order.
-        arrival = F.when(~F.col("_new"), F.struct("received_at", "file_name"))
+        numbered = placed.withColumn("_number", F.when(F.col("eventID").isNull(), F.col("_place")))
+        # File names compare by code point, which is also their binary order. Of equal arrivals the first read passes.
+        arrival = F.when(~F.col("_new"), F.struct("received_at", "file_name", "_place"))
         # Dealt out first, the records are sorted once and not again on the way.
-        ids = batch.withColumn("_number", number).repartition("eventID", "_number").groupBy("eventID", "_number")
+        ids = numbered.repartition("eventID", "_number").groupBy("eventID", "_number")
         first = ids.agg(
             F.min_by(F.struct(*TRAIL_RECORDS.fieldNames()), arrival).alias("record"), F.max("_new").alias("_new")
         )
