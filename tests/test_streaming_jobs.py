@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from trailguard.plans import lake_jobs
 from trailguard.schemas import RAW_LINES, TRAIL_RECORDS
 from trailguard.sources.lake import append_micro_batch, read_lake
@@ -101,6 +103,20 @@ def test_dedup_stream_passes_each_id_once_across_restarts(spark, tmp_path):
                       ("r4", "f2.json"), ("r5", "f3.json")]
 
 
+def test_watermarks_are_exact_and_only_records_behind_are_shuffled(spark):
+    # Made-up records that arrive within one minute; b and c are judged by what arrived strictly before them.
+    rows = [("a", "09:00", "10:00:01"), ("b", "07:30", "10:00:01"), ("c", "07:30", "10:00:02"), ("d", "12:00", "10:00:03")]
+    events = spark.createDataFrame(rows, "event_id string, at string, arrived string").selectExpr(
+        "event_id", *[f"CAST('2024-05-01 ' || {c} AS TIMESTAMP_NTZ) AS {n}" for c, n in (("at", "event_time"), ("arrived", "received_at"))]
+    )
+    minutes = events.groupBy(F.expr(stateful.ARRIVAL_MINUTE).alias("_minute")).agg(F.max("event_time").alias("_max"))
+    in_time, judged = stateful.TravelStream("unused")._judge(events, minutes.localCheckpoint(), None)
+    assert [r.event_id for r in in_time.collect()] == ["d"]
+    assert "hashpartitioning" not in in_time._jdf.queryExecution().toString()
+    marks = {r.event_id: (r.watermark and f"{r.watermark:%H:%M}", r._late) for r in judged.collect()}
+    assert marks == {"a": (None, False), "b": (None, False), "c": ("08:00", True)}
+
+
 def test_dedup_stream_looks_ids_up_without_python_and_keeps_the_first_arrival(spark, tmp_path, capsys):
     # Made-up records: copies of one id in one delivery, and two records without an id.
     arrivals = [("x", "10:02", "a.json"), ("x", "10:01", "c.json"), ("x", "10:01", "b.json"), (None, "10:01", "a.json"), (None, "10:01", "a.json")]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 from trailguard.operators.normalize import log_files_only, normalize_records
 from trailguard.operators.timeline import max_of_earlier
@@ -86,6 +87,8 @@ LOGIN_BUFFER = T.StructType(
     ]
 )
 
+ARRIVAL_MINUTE = "date_trunc('minute', received_at)"
+
 # Keeps state on disk, so that it may outgrow an executor's memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -155,33 +158,51 @@ class TravelStream(BatchJob):
         prev_id, prev = self.previous(spark, batch_id)
         prev_max = prev.max_event_time if prev is not None else None
 
-        events = normalize_records(log_files_only(batch), keep=("received_at", "file_name"))
-        events = events.persist()
+        records = normalize_records(log_files_only(batch), keep=("received_at", "file_name"))
+        events = records.select(*LOGIN_BUFFER.fieldNames(), "received_at", "file_name").persist()
         try:
             self._detect(spark, events, batch_id, prev_id, prev_max)
         finally:
             events.unpersist()
 
-    def _detect(self, spark, events, batch_id, prev_id, prev_max) -> None:
+    def _judge(self, events: DataFrame, minutes: DataFrame, prev_max) -> tuple[DataFrame, DataFrame]:
+        """(records surely in time, the others with ``watermark`` and ``_late``) of a micro-batch.
+
+        No record's watermark is above what its minute of arrival and those before
+        reached. Only records behind that need their exact watermark, so the rest
+        is never shuffled. ``minutes`` has one row per minute of arrival.
+        """
         allowance = F.expr(f"INTERVAL {int(self.allowance_minutes)} MINUTES")
+        carried = F.lit(prev_max).cast("timestamp_ntz")
+        so_far = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        reached = minutes.select("_minute", F.max("_max").over(so_far).alias("_reached"))
         timed = events.where(F.col("event_time").isNotNull())
+        behind = F.col("event_time") < F.greatest("_reached", carried) - allowance
+        compared = timed.withColumn("_minute", F.expr(ARRIVAL_MINUTE)).join(F.broadcast(reached), "_minute", "left")
+        compared = compared.withColumn("_behind", F.coalesce(behind, F.lit(False))).drop("_minute", "_reached")
         # Minute-wide buckets spread even a short micro-batch over many tasks.
-        seen_before = max_of_earlier(timed, "received_at", "event_time", "_before", bucket_minutes=1)
-        carried = F.lit(prev_max).cast("timestamp_ntz") if prev_max is not None else None
-        mark = F.greatest(F.col("_before"), carried) if carried is not None else F.col("_before")
-        is_late = F.col("watermark").isNotNull() & (F.col("event_time") < F.col("watermark"))
-        # The watermark plan feeds two outputs; compute it once per batch.
-        marked = (
-            seen_before.withColumn("watermark", mark - allowance)
-            .withColumn("_late", is_late)
-            .persist()
-        )
+        judged = max_of_earlier(
+            timed, "received_at", "event_time", "_before", bucket_minutes=1, asked=compared.where("_behind")
+        ).withColumn("watermark", F.greatest("_before", carried) - allowance)
+        late = F.col("watermark").isNotNull() & (F.col("event_time") < F.col("watermark"))
+        return compared.where("NOT _behind"), judged.withColumn("_late", late)
+
+    def _detect(self, spark, events, batch_id, prev_id, prev_max) -> None:
+        minutes = events.groupBy(F.expr(ARRIVAL_MINUTE).alias("_minute")).agg(
+            F.max("event_time").alias("_max"), F.count(F.lit(1)).alias("_n")
+        ).persist()
+        # This first pass also stores the events, which the later steps read at the same time.
+        stats = minutes.agg(F.max("_max").alias("_mx"), F.coalesce(F.sum("_n"), F.lit(0)).alias("_n")).first()
+        new_max = max([t for t in (prev_max, stats["_mx"]) if t is not None], default=None)
+        in_time, judged = self._judge(events, minutes, prev_max)
+        judged = judged.persist()
         buffer = (
             read_batch(spark, self.path("buffer"), LOGIN_BUFFER, prev_id)
             if prev_id is not None
             else spark.createDataFrame([], LOGIN_BUFFER)
         )
-        logins = select_logins(marked.where(~F.col("_late"))).select(*LOGIN_BUFFER.fieldNames())
+        columns = LOGIN_BUFFER.fieldNames()
+        logins = select_logins(in_time.select(*columns).union(judged.where("NOT _late").select(*columns)))
         both = (
             buffer.withColumn("_new", F.lit(False))
             .unionByName(logins.withColumn("_new", F.lit(True)))
@@ -189,31 +210,29 @@ class TravelStream(BatchJob):
         )
         try:
             write_batch(
-                marked.where(F.col("_late")).select(
+                judged.where(F.col("_late")).select(
                     F.col("event_id").alias("eventID"), "file_name", "received_at",
                     "event_time", "watermark",
                 ),
                 self.path("late"),
                 batch_id,
             )
-            pairs = travel_pairs(both, self.max_minutes, carry=("_new",))
-            alerts = label_alerts(pairs.where(F.col("_new_1") | F.col("_new_2")))
-            write_batch(alerts, self.path("alerts"), batch_id)
-
-            stats = events.agg(
-                F.max("event_time").alias("_mx"), F.count(F.lit(1)).alias("_n")
-            ).first()
-            new_max = max([t for t in (prev_max, stats["_mx"]) if t is not None], default=None)
             kept = both
             if new_max is not None:
                 keep_from = F.lit(new_max).cast("timestamp_ntz") - F.expr(
                     f"INTERVAL {int(self.allowance_minutes + self.max_minutes + 1)} MINUTES"
                 )
                 kept = both.where(F.col("event_time") >= keep_from)
+            # Before the pairs, whose joins read the stored logins several times at once.
             write_batch(kept.drop("_new"), self.path("buffer"), batch_id)
+
+            pairs = travel_pairs(both, self.max_minutes, carry=("_new",))
+            alerts = label_alerts(pairs.where(F.col("_new_1") | F.col("_new_2")))
+            write_batch(alerts, self.path("alerts"), batch_id)
         finally:
             both.unpersist()
-            marked.unpersist()
+            judged.unpersist()
+            minutes.unpersist()
         meta = spark.createDataFrame([(new_max, int(stats["_n"]))], TRAVEL_META)
         write_batch(meta, self.path("meta"), batch_id)
 
