@@ -80,6 +80,20 @@ def test_activity_after_an_alert(spark, tables):
     assert set(rows(detection.alerted_address_activity(spark, folder), *columns)) == want
 
 
+def test_what_happened_between_two_logins_comes_in_order(spark):
+    # Made-up logins of one user from two countries, one a minute, stored in no order.
+    logins = spark.range(200).selectExpr(
+        "'ana' AS user_name", "'ConsoleLogin' AS event_name", "'192.0.2.1' AS ip_address", "CAST(id AS STRING) AS event_id",
+        "TIMESTAMP_NTZ '2024-05-01 00:00:00' + make_dt_interval(0, 0, id) AS event_time", "IF(id % 40 = 0, 'FR', 'DE') AS country",
+    ).orderBy(F.xxhash64("event_id")).localCheckpoint()
+    found = detection.alert_context(logins, travel.travel_pairs(logins)).select("event_time", "login_time_1", "login_time_2").collect()
+    minutes = {(i, j) for i in range(200) for j in range(i + 1, 200) if (i % 40 == 0) != (j % 40 == 0)}
+    assert len(found) == sum(j - i + 1 for i, j in minutes)
+    # Rows that follow each other share their event, so that the stored result stays small.
+    assert sum(a[0] != b[0] for a, b in zip(found, found[1:])) == 199
+    assert [r[0] for r in found] == sorted(r[0] for r in found)
+
+
 def test_alert_changes_are_the_difference_of_both_listings(spark, tables):
     folder, found = tables
     lake = lake_events(spark, folder)
