@@ -6,6 +6,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from trailguard.operators.timeline import max_of_earlier
 from trailguard.plans import lake_jobs
 from trailguard.schemas import RAW_LINES, TRAIL_RECORDS
 from trailguard.sources.lake import append_micro_batch, read_lake
@@ -117,6 +118,32 @@ def test_watermarks_are_exact_and_only_records_behind_are_shuffled(spark):
     assert marks == {"a": (None, False), "b": (None, False), "c": ("08:00", True)}
 
 
+def test_only_records_that_raise_or_need_a_watermark_are_compared(spark, monkeypatch):
+    # Made-up records, one a second for three minutes; every 20th is an old one and every 50th is ahead of its time.
+    events = spark.range(180).selectExpr(
+        "CAST(id AS STRING) AS event_id", "TIMESTAMP_NTZ '2024-05-01 10:00:00' + make_dt_interval(0, 0, 0, id) AS received_at"
+    ).withColumn("event_time", F.expr("received_at - make_dt_interval(0, CASE WHEN event_id % 20 = 7 THEN 2 ELSE 0 END, CASE WHEN event_id % 50 = 9 THEN -5 ELSE 5 END)"))
+    minutes = events.groupBy(F.expr(stateful.ARRIVAL_MINUTE).alias("_minute")).agg(F.max("event_time").alias("_max"))
+    compared = []
+
+    def spy(rows, *args, **kwargs):
+        compared.append(rows.count())
+        return max_of_earlier(rows, *args, **kwargs)
+
+    monkeypatch.setattr(stateful, "max_of_earlier", spy)
+    _, judged = stateful.TravelStream("unused")._judge(events, minutes.localCheckpoint(), None)
+    rows = [(r.event_id, r.received_at, r.event_time) for r in events.collect()]
+    expected = {}
+    for event_id, arrived, at in rows:
+        earlier = [t for _, a, t in rows if a < arrived]
+        if earlier and at < max(earlier) - dt.timedelta(minutes=60):
+            expected[event_id] = max(earlier) - dt.timedelta(minutes=60)
+    assert len(expected) == 9
+    assert {r.event_id: r.watermark for r in judged.where("_late").collect()} == expected
+    # The first minute's records and the two later ones that are ahead of every minute before.
+    assert compared == [62]
+
+
 def test_dedup_stream_looks_ids_up_without_python_and_keeps_the_first_arrival(spark, tmp_path, capsys):
     # Made-up records: copies of one id in one delivery, and two records without an id.
     arrivals = [("x", "10:02", "a.json"), ("x", "10:01", "c.json"), ("x", "10:01", "b.json"), (None, "10:01", "a.json"), (None, "10:01", "a.json")]

@@ -169,21 +169,24 @@ class TravelStream(BatchJob):
         """(records surely in time, the others with ``watermark`` and ``_late``) of a micro-batch.
 
         No record's watermark is above what its minute of arrival and those before
-        reached. Only records behind that need their exact watermark, so the rest
-        is never shuffled. ``minutes`` has one row per minute of arrival.
+        reached. Only records behind that need their exact watermark, and within
+        their minute only records ahead of all earlier minutes can raise it. The
+        rest is never shuffled. ``minutes`` has one row per minute of arrival.
         """
         allowance = F.expr(f"INTERVAL {int(self.allowance_minutes)} MINUTES")
         carried = F.lit(prev_max).cast("timestamp_ntz")
-        so_far = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        reached = minutes.select("_minute", F.max("_max").over(so_far).alias("_reached"))
+        before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+        reached = minutes.select("_minute", "_max", F.greatest(F.max("_max").over(before), carried).alias("_reached"))
         timed = events.where(F.col("event_time").isNotNull())
-        behind = F.col("event_time") < F.greatest("_reached", carried) - allowance
         compared = timed.withColumn("_minute", F.expr(ARRIVAL_MINUTE)).join(F.broadcast(reached), "_minute", "left")
-        compared = compared.withColumn("_behind", F.coalesce(behind, F.lit(False))).drop("_minute", "_reached")
+        behind = F.col("event_time") < F.greatest("_reached", "_max") - allowance
+        ahead = F.col("_reached").isNull() | (F.col("event_time") > F.col("_reached"))
+        compared = compared.withColumn("_behind", F.coalesce(behind, F.lit(False))).drop("_minute", "_max")
         # Minute-wide buckets spread even a short micro-batch over many tasks.
         judged = max_of_earlier(
-            timed, "received_at", "event_time", "_before", bucket_minutes=1, asked=compared.where("_behind")
-        ).withColumn("watermark", F.greatest("_before", carried) - allowance)
+            compared.where(ahead), "received_at", "event_time", "_before", bucket_minutes=1,
+            asked=compared.where("_behind"),
+        ).withColumn("watermark", F.greatest("_before", "_reached") - allowance)
         late = F.col("watermark").isNotNull() & (F.col("event_time") < F.col("watermark"))
         return compared.where("NOT _behind"), judged.withColumn("_late", late)
 
