@@ -2,10 +2,12 @@
 
 import datetime as dt
 import os
+import re
 import shutil
 
 from pyspark.sql import functions as F
 
+from trailguard.operators import travel
 from trailguard.operators.timeline import max_of_earlier
 from trailguard.plans import lake_jobs
 from trailguard.schemas import RAW_LINES, TRAIL_RECORDS
@@ -144,6 +146,31 @@ def test_only_records_that_raise_or_need_a_watermark_are_compared(spark, monkeyp
     assert compared == [62]
 
 
+def test_stored_logins_are_not_shuffled_again_for_their_pairs(spark, capsys):
+    # Made-up logins: every user logs in from two countries, five minutes apart.
+    logins = spark.range(400).selectExpr(
+        "concat('user', id % 200) AS user_name", "CAST(id AS STRING) AS event_id", "'192.0.2.1' AS ip_address",
+        "TIMESTAMP_NTZ '2024-05-01 10:00:00' + make_dt_interval(0, 0, 5 * (id div 200)) AS event_time",
+        "IF(id < 200, 'US', 'DE') AS country", "'ConsoleLogin' AS event_name",
+    )
+    stored = travel.deal_out(logins, 4).persist()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # As with more logins than a broadcast holds.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert stored.count() == 400
+        pairs = travel.travel_pairs(stored)
+        assert pairs.count() == 200
+        pairs.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        stored.unpersist()
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(.*ENSURE_REQUIREMENTS", plan)
+    # Only cells, cells that meet, and these with their first login.
+    assert len(shuffled) == 4 and sum("event_id" in columns for columns in shuffled) == 1
+
+
 def test_dedup_stream_looks_ids_up_without_python_and_keeps_the_first_arrival(spark, tmp_path, capsys):
     # Made-up records: copies of one id in one delivery, and two records without an id.
     arrivals = [("x", "10:02", "a.json"), ("x", "10:01", "c.json"), ("x", "10:01", "b.json"), (None, "10:01", "a.json"), (None, "10:01", "a.json")]

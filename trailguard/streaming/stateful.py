@@ -25,6 +25,7 @@ from trailguard.operators.normalize import log_files_only, normalize_records
 from trailguard.operators.timeline import max_of_earlier
 from trailguard.operators.travel import (
     DEFAULT_WINDOW_MINUTES,
+    deal_out,
     label_alerts,
     select_logins,
     travel_pairs,
@@ -206,11 +207,8 @@ class TravelStream(BatchJob):
         )
         columns = LOGIN_BUFFER.fieldNames()
         logins = select_logins(in_time.select(*columns).union(judged.where("NOT _late").select(*columns)))
-        both = (
-            buffer.withColumn("_new", F.lit(False))
-            .unionByName(logins.withColumn("_new", F.lit(True)))
-            .persist()
-        )
+        both = buffer.withColumn("_new", F.lit(False)).unionByName(logins.withColumn("_new", F.lit(True)))
+        both = deal_out(both, int(spark.conf.get("spark.sql.shuffle.partitions"))).persist()
         try:
             write_batch(
                 judged.where(F.col("_late")).select(
@@ -226,8 +224,9 @@ class TravelStream(BatchJob):
                     f"INTERVAL {int(self.allowance_minutes + self.max_minutes + 1)} MINUTES"
                 )
                 kept = both.where(F.col("event_time") >= keep_from)
-            # Before the pairs, whose joins read the stored logins several times at once.
-            write_batch(kept.drop("_new"), self.path("buffer"), batch_id)
+            # Before the pairs, whose joins need the logins stored to find them dealt out.
+            # The few that are kept go to few files.
+            write_batch(kept.select(*columns).hint("rebalance"), self.path("buffer"), batch_id)
 
             pairs = travel_pairs(both, self.max_minutes, carry=("_new",))
             alerts = label_alerts(pairs.where(F.col("_new_1") | F.col("_new_2")))
