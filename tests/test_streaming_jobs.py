@@ -12,7 +12,7 @@ from trailguard.operators.timeline import max_of_earlier
 from trailguard.plans import lake_jobs
 from trailguard.schemas import RAW_LINES, TRAIL_RECORDS
 from trailguard.sources.lake import append_micro_batch, read_lake
-from trailguard.streaming import ingest, sources, stateful
+from trailguard.streaming import batches, ingest, sources, stateful
 
 
 def record(event_id, user, when, country, arrived, file_name, name="ConsoleLogin"):
@@ -171,6 +171,20 @@ def test_stored_logins_are_not_shuffled_again_for_their_pairs(spark, capsys):
     assert len(shuffled) == 4 and sum("event_id" in columns for columns in shuffled) == 1
 
 
+def test_writing_a_batch_keeps_what_is_stored_of_earlier_ones(spark, tmp_path):
+    path, schema = str(tmp_path / "numbers"), spark.range(1).schema
+    batches.write_batch(spark.range(3), path, 0)
+    stored = batches.read_batch(spark, path, schema, 0).persist()
+    assert stored.count() == 3
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    batches.write_batch(stored.where("id > 0"), path, 1)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) == before
+    stored.unpersist()
+    # An attempt that is repeated replaces the first one, also without rows.
+    batches.write_batch(spark.range(0), path, 1)
+    assert sorted(map(tuple, batches.read_batches(spark, path, schema).collect())) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_dedup_stream_looks_ids_up_without_python_and_keeps_the_first_arrival(spark, tmp_path, capsys):
     # Made-up records: copies of one id in one delivery, and two records without an id.
     arrivals = [("x", "10:02", "a.json"), ("x", "10:01", "c.json"), ("x", "10:01", "b.json"), (None, "10:01", "a.json"), (None, "10:01", "a.json")]

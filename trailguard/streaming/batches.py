@@ -12,14 +12,12 @@ BATCH_COLUMN = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as the ``batch_id`` partition of ``path``, replacing an earlier attempt."""
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
+    """Write ``df`` as the ``batch_id`` partition of ``path``, replacing an earlier attempt.
+
+    Only that folder is written to. Writing to ``path`` itself would make Spark
+    compute anew whatever it has stored that was read from earlier batches.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
 
 
 def read_batches(
